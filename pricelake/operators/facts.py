@@ -10,7 +10,7 @@ from pricelake.operators.changes import detect_changes
 from pricelake.schemas import READING_MEASURES
 
 
-def version_bounds(history: DataFrame, key: str = "product_id") -> DataFrame:
+def version_bounds(history: DataFrame, key: str = "product_id", carry=()) -> DataFrame:
     """Per version: key, product_key, day bounds and whether it is the key's first version.
 
     The first version (earliest ``valid_from_ts``, before bounds are cut to
@@ -23,6 +23,7 @@ def version_bounds(history: DataFrame, key: str = "product_id") -> DataFrame:
         F.to_date("valid_from_ts").alias("__v_from"),
         F.to_date("valid_to_ts").alias("__v_to"),
         (F.row_number().over(w) == 1).alias("__v_first"),
+        *[F.col(c).alias(f"version_{c}") for c in carry],
     )
 
 
@@ -52,10 +53,19 @@ def in_calendar(rows: DataFrame, dates: DataFrame, day: str = "dt") -> DataFrame
     return rows.join(cal, F.col(day) == F.col("__cal_day"), "inner").drop("__cal_day")
 
 
+def readings_in_force(readings: DataFrame, dates: DataFrame, history: DataFrame, carry=()) -> DataFrame:
+    """Readings in the calendar with their date key and the version in force.
+
+    ``carry`` names version columns to bring along as ``version_<name>``,
+    which saves joining the fact back to the product dimension.
+    """
+    r = in_calendar(readings, dates)
+    return point_in_time_join(r, version_bounds(history, carry=carry))
+
+
 def fact_price_daily(readings: DataFrame, dates: DataFrame, history: DataFrame) -> DataFrame:
     """Every reading in the calendar with its date key, hour and version key."""
-    r = in_calendar(readings, dates)
-    r = point_in_time_join(r, version_bounds(history))
+    r = readings_in_force(readings, dates, history)
     return r.select("date_key", "hour", "product_key", *READING_MEASURES)
 
 

@@ -11,7 +11,7 @@ from pricelake.operators.dedupe import ascending, first_per_key
 from pricelake.schemas import READING_COLUMNS
 
 
-def price_readings(typed: DataFrame) -> DataFrame:
+def price_readings(typed: DataFrame, extra=()) -> DataFrame:
     """One reading per product, day and hour: the alphabetically first category wins.
 
     Works on typed listings before or after the per-category dedupe: ordering
@@ -20,7 +20,8 @@ def price_readings(typed: DataFrame) -> DataFrame:
     """
     order = [F.col("category_slug").asc_nulls_last(), F.col("page").asc_nulls_last()]
     order += ascending(TYPED_TIE_BREAK)
-    return first_per_key(typed, ["product_id", "dt", "hour"], order).select(*READING_COLUMNS)
+    cols = list(READING_COLUMNS) + [c for c in extra if c not in READING_COLUMNS]
+    return first_per_key(typed, ["product_id", "dt", "hour"], order).select(*cols)
 
 
 def state_order():

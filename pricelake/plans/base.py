@@ -25,14 +25,14 @@ def typed(spark: SparkSession, root: str, base_url: str = DEFAULT_BASE_URL) -> D
     return typed_listings(cleaned(spark, root, base_url))
 
 
-def readings(spark: SparkSession, root: str, base_url: str = DEFAULT_BASE_URL) -> DataFrame:
+def readings(spark: SparkSession, root: str, base_url: str = DEFAULT_BASE_URL, extra=()) -> DataFrame:
     """One reading per product, day and hour.
 
     Computed straight from the raw rows: one top-1 window picks the same row
     as cleaning followed by the category choice, so the raw data is shuffled
     once.
     """
-    return price_readings(typed_listings(cleaned_rows(raw_listings(spark, root), base_url)))
+    return price_readings(typed_listings(cleaned_rows(raw_listings(spark, root), base_url)), extra)
 
 
 def state(spark: SparkSession, root: str, until=None, base_url: str = DEFAULT_BASE_URL, extra=()):
