@@ -354,3 +354,64 @@ def history_violations(history: DataFrame, key: str = "product_id") -> DataFrame
         .select(F.lit("overlap").alias("rule"), key, F.col("b_scd").alias("scd_id"))
     )
     return many_open.unionByName(overlap).unionByName(bad).unionByName(null_key)
+
+
+def latest_state_at(events: DataFrame, at, key: Sequence[str] = ("product_id",)) -> DataFrame:
+    """Each key's state as of time ``at``: its latest state change at or before it."""
+    w = Window.partitionBy(*key).orderBy(F.col(VIS).desc())
+    e = events.where(F.col(VIS) <= F.lit(at).cast("timestamp_ntz"))
+    return e.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn", VIS)
+
+
+def apply_snapshot_tombstones(
+    history: DataFrame,
+    source: DataFrame,
+    as_of,
+    key: Sequence[str] = ("product_id",),
+    tracked: Sequence[str] = TRACKED_COLUMNS,
+) -> DataFrame:
+    """Apply a snapshot that records departures as tombstone versions.
+
+    ``history`` carries ``is_deleted``. A key with an open live version that
+    is absent from ``source`` closes it at ``as_of`` and opens a tombstone
+    with the same attributes; a key already tombstoned gets no second one. A
+    tombstoned key that returns closes the tombstone and opens a live version
+    even when its attributes did not change. Otherwise as
+    :func:`apply_snapshot`.
+    """
+    key = list(key)
+    as_of_col = F.lit(as_of).cast("timestamp_ntz")
+    cols = history.columns
+    is_open = F.col("valid_to_ts").isNull()
+    closed = history.where(~is_open)
+    t = history.where(is_open).select(F.lit(True).alias("__t"), *[F.col(c).alias(f"t__{c}") for c in cols])
+    src_cols = [c for c in source.columns]
+    s = _checked_key(source, key).select(F.lit(True).alias("__s"), *[F.col(c).alias(f"s__{c}") for c in src_cols])
+    j = t.join(s, [F.col(f"t__{k}") == F.col(f"s__{k}") for k in key], "full_outer")
+    in_t, in_s = F.col("__t").isNotNull(), F.col("__s").isNotNull()
+    dead = F.coalesce(F.col("t__is_deleted"), F.lit(False))
+    changed = F.lit(False)
+    for c in tracked:
+        changed = changed | ~F.col(f"t__{c}").eqNullSafe(F.col(f"s__{c}"))
+    departs = in_t & ~in_s & ~dead
+    returns = in_t & in_s & dead
+    updates = in_t & in_s & ~dead & changed
+    close_t = departs | returns | updates
+    open_live = in_s & (~in_t | returns | updates)
+    vid = version_id(*[F.col(f"t__{k}") for k in key], ts_text(as_of_col))
+    kept_t = F.struct(
+        *[(F.when(close_t, as_of_col).otherwise(F.col("t__valid_to_ts")) if c == "valid_to_ts" else F.col(f"t__{c}")).alias(c) for c in cols]
+    )
+    meta_tomb = {"scd_id": vid, "updated_at": as_of_col, "valid_from_ts": as_of_col, "valid_to_ts": F.lit(None).cast("timestamp_ntz"), "is_deleted": F.lit(True)}
+    tomb = F.struct(*[(meta_tomb[c] if c in meta_tomb else F.col(f"t__{c}")).alias(c) for c in cols])
+    meta_live = {
+        "scd_id": version_id(*[F.col(f"s__{k}") for k in key], ts_text(as_of_col)),
+        "updated_at": as_of_col,
+        "valid_from_ts": as_of_col,
+        "valid_to_ts": F.lit(None).cast("timestamp_ntz"),
+        "is_deleted": F.lit(False),
+    }
+    live = F.struct(*[(meta_live[c] if c in meta_live else F.col(f"s__{c}")).alias(c) for c in cols])
+    actions = F.filter(F.array(F.when(in_t, kept_t), F.when(departs, tomb), F.when(open_live, live)), lambda x: x.isNotNull())
+    touched = j.select(F.explode(actions).alias("r")).select("r.*")
+    return closed.select(*cols).unionByName(touched)
