@@ -415,3 +415,10 @@ def apply_snapshot_tombstones(
     actions = F.filter(F.array(F.when(in_t, kept_t), F.when(departs, tomb), F.when(open_live, live)), lambda x: x.isNotNull())
     touched = j.select(F.explode(actions).alias("r")).select("r.*")
     return closed.select(*cols).unionByName(touched)
+
+
+def product_state_source(typed: DataFrame) -> DataFrame:
+    """The snapshot source: current attributes per product over the given listings."""
+    from pricelake.operators.selection import product_state
+
+    return product_state(typed)

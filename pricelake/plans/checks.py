@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from pricelake.config import INVENTORY_STATES
 from pricelake.operators import quality as q
-from pricelake.operators.cleaning import clean_listings
+from pricelake.operators.cleaning import clean_listings, typed_listings
 from pricelake.operators.dimensions import dim_date, dim_product, latest_name_dimension
 from pricelake.operators.enrich import enrich_from_detail
 from pricelake.operators.facts import fact_price_change, fact_price_daily
 from pricelake.operators.history import replay_history
 from pricelake.operators.selection import price_readings
-from pricelake.operators.cleaning import typed_listings
 from pricelake.sources import tables
+from pricelake.sources.files import swap_publish
 from pricelake.session import work_dir
 
 LISTING_KEY = ["id", "dt", "hour", "category"]
@@ -73,25 +73,37 @@ SUITE = (
 )
 
 
-def build_warehouse(spark: SparkSession, root: str, out_dir: str) -> dict[str, str]:
+def build_warehouse(
+    spark: SparkSession,
+    root: str,
+    out_dir: str,
+    until: str | None = None,
+    history: DataFrame | None = None,
+) -> dict[str, str]:
     """Build and publish every relation the suite checks; returns their paths.
 
+    ``until`` limits the listings to days up to it; ``history`` replaces the
+    replayed product history (a daily run passes the history it maintains).
     Readings and history are written once and read back for the facts, so
     the raw listings are not recomputed for each consumer.
     """
     paths = {name: os.path.join(out_dir, name) for name, _, _ in SUITE}
 
     def publish(name: str, df: DataFrame) -> DataFrame:
-        df.write.mode("overwrite").parquet(paths[name])
+        swap_publish(spark, df, paths[name])
         return spark.read.parquet(paths[name])
 
     raw = tables.listings(spark, root)
+    if until is not None:
+        raw = raw.where(F.col("dt") <= F.lit(until))
     cleaned_path = os.path.join(out_dir, "cleaned")
-    clean_listings(raw).write.mode("overwrite").parquet(cleaned_path)
+    swap_publish(spark, clean_listings(raw), cleaned_path)
     cleaned = spark.read.parquet(cleaned_path)
     typed = typed_listings(cleaned)
     readings = publish("price_readings", price_readings(typed))
-    history = publish("scd2_replay", replay_history(typed, tables.snapshot_runs(spark, root)))
+    if history is None:
+        history = replay_history(typed, tables.snapshot_runs(spark, root))
+    history = publish("scd2_replay", history)
     dates = publish("dim_date", dim_date(spark))
     enriched = enrich_from_detail(cleaned, tables.detail_responses(spark, root)).withColumn(
         "crawled_at", F.substring("crawled_at", 1, 19).cast("timestamp_ntz")
