@@ -19,8 +19,12 @@ def list_price_fallback(list_price: Column, original_price: Column) -> Column:
 
 
 def has_badge(badges: Column, code: str = AUTHENTIC_BADGE) -> Column:
-    """True when some badge carries exactly ``code``; never NULL."""
-    return F.coalesce(F.exists(badges, lambda b: b["code"] == F.lit(code)), F.lit(False))
+    """True when some badge carries exactly ``code``; never NULL.
+
+    ``array_contains`` over the extracted codes stays in generated code,
+    unlike a lambda.
+    """
+    return F.coalesce(F.array_contains(badges.getField("code"), F.lit(code)), F.lit(False))
 
 
 def badge_count(badges: Column) -> Column:

@@ -40,14 +40,18 @@ def snapshot_schedule(snapshot_runs: DataFrame, as_of: str = "as_of") -> DataFra
     )
 
 
-def visible_from(df: DataFrame, schedule: DataFrame, dt: str = "dt") -> DataFrame:
+def visible_from(df: DataFrame, schedule: DataFrame, dt: str = "dt", days: DataFrame | None = None) -> DataFrame:
     """Tag each row with the first snapshot time whose day is on or after the row's day.
 
-    The lookup table is built from the distinct days of ``df`` and the
-    snapshot days, so it is as small as the calendar. Rows after the last
-    snapshot have no time and are dropped: no snapshot has seen them yet.
+    The lookup table is built from the distinct days of the rows (or the
+    given ``days``, a superset, which can come from a cheaper column-pruned
+    scan) and the snapshot days, so it is as small as the calendar. Rows
+    after the last snapshot have no time and are dropped: no snapshot has
+    seen them yet.
     """
-    days = df.select(F.col(dt).alias("d")).distinct()
+    if days is None:
+        days = df.select(dt)
+    days = days.select(F.col(days.columns[0]).alias("d")).distinct()
     cal = days.select("d", F.lit(0).alias("is_snap"), F.lit(None).cast("timestamp_ntz").alias("ts"))
     cal = cal.unionByName(
         schedule.select(F.col("snap_date").alias("d"), F.lit(1).alias("is_snap"), F.col("snap_ts").alias("ts"))
@@ -77,6 +81,7 @@ def state_changes(
     schedule: DataFrame,
     key: Sequence[str] = ("product_id",),
     payload: Sequence[str] = STATE_COLUMNS,
+    days: DataFrame | None = None,
 ) -> DataFrame:
     """Per key, the snapshot times at which its state may have changed, with that state.
 
@@ -89,7 +94,7 @@ def state_changes(
     """
     key = list(key)
     payload = [c for c in payload if c not in key]
-    rows = visible_from(typed, schedule)
+    rows = visible_from(typed, schedule, days=days)
     per_group = rows.groupBy(*key, "category_slug", VIS).agg(
         F.max(latest_in_category(key, payload)).alias("best")
     )
@@ -114,6 +119,7 @@ def replay_history(
     columns: Sequence[str] = STATE_COLUMNS,
     tracked: Sequence[str] = TRACKED_COLUMNS,
     open_end: str | None = None,
+    days: DataFrame | None = None,
 ) -> DataFrame:
     """The history a snapshot after each recorded snapshot time would build.
 
@@ -125,7 +131,7 @@ def replay_history(
     key = list(key)
     for k in key:
         typed = typed.where(F.col(k).isNotNull())
-    events = state_changes(typed, snapshot_schedule(snapshot_runs), key, columns)
+    events = state_changes(typed, snapshot_schedule(snapshot_runs), key, columns, days)
     w = Window.partitionBy(*key).orderBy(VIS)
     kept = events.withColumn(
         "__keep", (F.row_number().over(w) == 1) | differs_from_previous(tracked, w)

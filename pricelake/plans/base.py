@@ -41,3 +41,8 @@ def state(spark: SparkSession, root: str, until=None, base_url: str = DEFAULT_BA
     if until is not None:
         t = t.where(F.col("dt") <= F.to_date(F.lit(until)))
     return product_state(t, extra)
+
+
+def listing_days(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct listing days as dates, from a scan of the ``dt`` column alone."""
+    return raw_listings(spark, root).select(F.col("dt").cast("date").alias("dt")).distinct()

@@ -23,7 +23,9 @@ DEFAULT_AS_OF = "2026-08-01 23:59:59"
 
 def scd2_replay(spark: SparkSession, root: str) -> DataFrame:
     """Product history as a snapshot after each recorded snapshot time would build it."""
-    return hist.replay_history(base.typed(spark, root), tables.snapshot_runs(spark, root))
+    return hist.replay_history(
+        base.typed(spark, root), tables.snapshot_runs(spark, root), days=base.listing_days(spark, root)
+    )
 
 
 def enriched(spark: SparkSession, root: str) -> DataFrame:
@@ -148,6 +150,7 @@ def scd2_composite_key(spark: SparkSession, root: str) -> DataFrame:
         columns=cols,
         tracked=("name", "price_band", "thumbnail_url"),
         open_end=FAR_FUTURE,
+        days=base.listing_days(spark, root),
     )
     return out.select(*cols, "scd_id", "valid_from_ts", "valid_to_ts")
 
