@@ -104,10 +104,11 @@ def incremental_schema_change(spark: SparkSession, root: str) -> DataFrame:
     readings = base.readings(spark, root)
     target = readings.where(F.col("dt") < _day(BATCH_DAY)).drop("badge_count")
     target.write.parquet(out)
+    # The stored table no longer carries badge_count, so the drifted batch does not either.
     batch = (
         readings.where(F.col("dt") >= _day(BATCH_DAY))
         .withColumn("effective_price", F.when(F.col("price") != 0, F.col("price")))
-        .drop("page")
+        .drop("page", "badge_count")
     )
     stored = spark.read.parquet(out)
     _, aligned = inc.align_schema(stored, batch, "append_new_columns")
