@@ -164,6 +164,39 @@ def latest_start(history: DataFrame):
     return history.agg(F.max("valid_from_ts").alias("m")).first()["m"]
 
 
+def _open_by_key(open_versions: DataFrame, key: Sequence[str], cols: Sequence[str]) -> DataFrame:
+    """A key's open versions as one array (one element in a sound history).
+
+    Deciding per key rather than per open version keeps a corrupt history
+    with several open versions from opening the same new version twice.
+    """
+    return open_versions.groupBy(*[F.col(k).alias(f"t__{k}") for k in key]).agg(
+        F.collect_list(F.struct(*[F.col(c) for c in cols])).alias("__open")
+    )
+
+
+def _keyed_join(history: DataFrame, source: DataFrame, key: Sequence[str], cols, src_cols, is_open) -> tuple[DataFrame, DataFrame]:
+    closed = history.where(~is_open).select(*cols)
+    t = _open_by_key(history.where(is_open), key, cols)
+    s = _checked_key(source, key).select(F.lit(True).alias("__s"), *[F.col(c).alias(f"s__{c}") for c in src_cols])
+    j = t.join(s, [F.col(f"t__{k}") == F.col(f"s__{k}") for k in key], "full_outer")
+    return closed, j
+
+
+def _differs(o: Column, columns: Sequence[str]) -> Column:
+    out = F.lit(False)
+    for c in columns:
+        out = out | ~o[c].eqNullSafe(F.col(f"s__{c}"))
+    return out
+
+
+def _emit(j: DataFrame, kept: Column, new_row: Column) -> DataFrame:
+    """The kept (possibly closed) open versions of each key, then its new version if any."""
+    none = F.filter(F.array(new_row), lambda x: F.lit(False))
+    actions = F.concat(F.coalesce(kept, none), F.filter(F.array(new_row), lambda x: x.isNotNull()))
+    return j.select(F.explode(actions).alias("r")).select("r.*")
+
+
 def apply_snapshot(
     history: DataFrame,
     source: DataFrame,
@@ -195,54 +228,39 @@ def apply_snapshot(
     hist_cols = history.columns
     src_cols = [c for c in source.columns if c in hist_cols or c not in HISTORY_META_COLUMNS]
     out_cols = hist_cols + [c for c in src_cols if c not in hist_cols]
-    history = history.select(*hist_cols, *[F.lit(None).cast(source.schema[c].dataType).alias(c) for c in out_cols if c not in hist_cols])
-
+    history = history.select(
+        *hist_cols, *[F.lit(None).cast(source.schema[c].dataType).alias(c) for c in out_cols if c not in hist_cols]
+    )
     if open_end is None:
         is_open = F.col("valid_to_ts").isNull()
+        new_end = F.lit(None).cast("timestamp_ntz")
     else:
         is_open = F.col("valid_to_ts") == F.lit(open_end).cast("timestamp_ntz")
-    closed = history.where(~is_open)
-    open_versions = history.where(is_open)
-    src = _checked_key(source, key).select(*src_cols)
+        new_end = F.lit(open_end).cast("timestamp_ntz")
+    closed, j = _keyed_join(history, source, key, out_cols, src_cols, is_open)
 
-    t = open_versions.select(F.lit(True).alias("__t"), *[F.col(c).alias(f"t__{c}") for c in out_cols])
-    s = src.select(F.lit(True).alias("__s"), *[F.col(c).alias(f"s__{c}") for c in src_cols])
-    cond = [F.col(f"t__{k}") == F.col(f"s__{k}") for k in key]
-    j = t.join(s, cond, "full_outer")
-
-    in_t = F.col("__t").isNotNull()
+    in_t = F.col("__open").isNotNull()
     in_s = F.col("__s").isNotNull()
-    changed = F.lit(False)
-    for c in tracked:
-        changed = changed | ~F.col(f"t__{c}").eqNullSafe(F.col(f"s__{c}"))
-    close_t = in_t & ((in_s & changed) | (~in_s & F.lit(hard_deletes == "invalidate")))
-    open_s = in_s & (~in_t | changed)
-
-    end_value = as_of_col
-    kept_t = F.struct(
-        *[
-            (F.when(close_t, end_value).otherwise(F.col("t__valid_to_ts")) if c == "valid_to_ts" else F.col(f"t__{c}")).alias(c)
-            for c in out_cols
-        ]
-    )
-    new_end = F.lit(None).cast("timestamp_ntz") if open_end is None else F.lit(open_end).cast("timestamp_ntz")
+    changed = F.exists("__open", lambda o: _differs(o, tracked))
+    close_all = in_t & ((in_s & changed) | (~in_s & F.lit(hard_deletes == "invalidate")))
+    open_new = in_s & (~in_t | changed)
+    kept = F.transform("__open", lambda o: o.withField("valid_to_ts", F.when(close_all, as_of_col).otherwise(o["valid_to_ts"])))
     meta = {
         "scd_id": version_id(*[F.col(f"s__{k}") for k in key], ts_text(as_of_col)),
         "updated_at": as_of_col,
         "valid_from_ts": as_of_col,
         "valid_to_ts": new_end,
     }
-    new_s = F.struct(
-        *[
-            (meta[c] if c in meta else (F.col(f"s__{c}") if c in src_cols else F.lit(None).cast(history.schema[c].dataType))).alias(c)
-            for c in out_cols
-        ]
-    )
-    actions = F.filter(
-        F.array(F.when(in_t, kept_t), F.when(open_s, new_s)), lambda x: x.isNotNull()
+    new_s = F.when(
+        open_new,
+        F.struct(
+            *[
+                (meta[c] if c in meta else (F.col(f"s__{c}") if c in src_cols else F.lit(None).cast(history.schema[c].dataType))).alias(c)
+                for c in out_cols
+            ]
+        ),
     )
-    touched = j.select(F.explode(actions).alias("r")).select("r.*")
-    return closed.select(*out_cols).unionByName(touched)
+    return closed.unionByName(_emit(j, kept, new_s))
 
 
 def timestamp_snapshot(
@@ -258,34 +276,20 @@ def timestamp_snapshot(
     """
     key = list(key)
     hist_cols = history.columns
-    is_open = F.col("valid_to_ts").isNull()
-    closed = history.where(~is_open)
-    t = history.where(is_open).select(F.lit(True).alias("__t"), *[F.col(c).alias(f"t__{c}") for c in hist_cols])
-    src_cols = [c for c in source.columns]
-    s = _checked_key(source, key).select(F.lit(True).alias("__s"), *[F.col(c).alias(f"s__{c}") for c in src_cols])
-    j = t.join(s, [F.col(f"t__{k}") == F.col(f"s__{k}") for k in key], "full_outer")
-    in_t = F.col("__t").isNotNull()
+    closed, j = _keyed_join(history, source, key, hist_cols, list(source.columns), F.col("valid_to_ts").isNull())
+    in_t = F.col("__open").isNotNull()
     in_s = F.col("__s").isNotNull()
     upd = F.col(f"s__{updated_at}").cast("timestamp_ntz")
-    newer = in_s & (~in_t | (upd > F.col("t__valid_from_ts")))
-    kept_t = F.struct(
-        *[
-            (F.when(in_t & newer, upd).otherwise(F.col("t__valid_to_ts")) if c == "valid_to_ts" else F.col(f"t__{c}")).alias(c)
-            for c in hist_cols
-        ]
-    )
+    newer = in_s & (~in_t | F.exists("__open", lambda o: upd > o["valid_from_ts"]))
+    kept = F.transform("__open", lambda o: o.withField("valid_to_ts", F.when(newer, upd).otherwise(o["valid_to_ts"])))
     meta = {
         "scd_id": version_id(*[F.col(f"s__{k}") for k in key], ts_text(upd)),
         "updated_at": upd,
         "valid_from_ts": upd,
         "valid_to_ts": F.lit(None).cast("timestamp_ntz"),
     }
-    new_s = F.struct(
-        *[(meta[c] if c in meta else F.col(f"s__{c}")).alias(c) for c in hist_cols]
-    )
-    actions = F.filter(F.array(F.when(in_t, kept_t), F.when(newer, new_s)), lambda x: x.isNotNull())
-    touched = j.select(F.explode(actions).alias("r")).select("r.*")
-    return closed.select(*hist_cols).unionByName(touched)
+    new_s = F.when(newer, F.struct(*[(meta[c] if c in meta else F.col(f"s__{c}")).alias(c) for c in hist_cols]))
+    return closed.unionByName(_emit(j, kept, new_s))
 
 
 def attribute_changes(history: DataFrame, tracked: Sequence[str] = TRACKED_COLUMNS, key: str = "product_id") -> DataFrame:
@@ -352,11 +356,15 @@ def history_violations(history: DataFrame, key: str = "product_id") -> DataFrame
         .distinct()
     )
     cand = valid.join(flagged, key, "left_semi").withColumn("__end", end).withColumn("__pos", F.row_number().over(order))
-    a = cand.select(key, F.col("__pos").alias("a_pos"), F.col("__end").alias("a_end"))
+    a = cand.select(key, F.col("__pos").alias("a_pos"), F.col("valid_from_ts").alias("a_from"), F.col("__end").alias("a_end"))
     b = cand.select(key, F.col("__pos").alias("b_pos"), F.col("valid_from_ts").alias("b_from"), F.col("__end").alias("b_end"), F.col("scd_id").alias("b_scd"))
     overlap = (
         a.join(b, key)
-        .where((F.col("a_pos") < F.col("b_pos")) & (F.col("a_end") > F.col("b_from")))
+        .where(
+            (F.col("a_pos") < F.col("b_pos"))
+            & (F.col("a_end") > F.col("b_from"))
+            & (F.col("a_from") < F.col("b_end"))
+        )
         .select(F.lit("overlap").alias("rule"), key, F.col("b_scd").alias("scd_id"))
     )
     return many_open.unionByName(overlap).unionByName(bad).unionByName(null_key)
@@ -388,28 +396,27 @@ def apply_snapshot_tombstones(
     key = list(key)
     as_of_col = F.lit(as_of).cast("timestamp_ntz")
     cols = history.columns
-    is_open = F.col("valid_to_ts").isNull()
-    closed = history.where(~is_open)
-    t = history.where(is_open).select(F.lit(True).alias("__t"), *[F.col(c).alias(f"t__{c}") for c in cols])
-    src_cols = [c for c in source.columns]
-    s = _checked_key(source, key).select(F.lit(True).alias("__s"), *[F.col(c).alias(f"s__{c}") for c in src_cols])
-    j = t.join(s, [F.col(f"t__{k}") == F.col(f"s__{k}") for k in key], "full_outer")
-    in_t, in_s = F.col("__t").isNotNull(), F.col("__s").isNotNull()
-    dead = F.coalesce(F.col("t__is_deleted"), F.lit(False))
-    changed = F.lit(False)
-    for c in tracked:
-        changed = changed | ~F.col(f"t__{c}").eqNullSafe(F.col(f"s__{c}"))
-    departs = in_t & ~in_s & ~dead
-    returns = in_t & in_s & dead
-    updates = in_t & in_s & ~dead & changed
-    close_t = departs | returns | updates
+    closed, j = _keyed_join(history, source, key, cols, list(source.columns), F.col("valid_to_ts").isNull())
+    in_t = F.col("__open").isNotNull()
+    in_s = F.col("__s").isNotNull()
+    live = F.filter("__open", lambda o: ~F.coalesce(o["is_deleted"], F.lit(False)))
+    has_live = F.size(live) > 0
+    changed = F.exists(live, lambda o: _differs(o, tracked))
+    departs = in_t & ~in_s & has_live
+    returns = in_t & in_s & ~has_live
+    updates = in_t & in_s & has_live & changed
+    close_all = departs | returns | updates
     open_live = in_s & (~in_t | returns | updates)
-    vid = version_id(*[F.col(f"t__{k}") for k in key], ts_text(as_of_col))
-    kept_t = F.struct(
-        *[(F.when(close_t, as_of_col).otherwise(F.col("t__valid_to_ts")) if c == "valid_to_ts" else F.col(f"t__{c}")).alias(c) for c in cols]
+    kept = F.transform("__open", lambda o: o.withField("valid_to_ts", F.when(close_all, as_of_col).otherwise(o["valid_to_ts"])))
+    last_live = F.array_max(F.transform(live, lambda o: F.struct(o["valid_from_ts"].alias("k"), o.alias("v"))))["v"]
+    tomb = F.when(
+        departs,
+        last_live.withField("scd_id", version_id(*[F.col(f"t__{k}") for k in key], ts_text(as_of_col)))
+        .withField("updated_at", as_of_col)
+        .withField("valid_from_ts", as_of_col)
+        .withField("valid_to_ts", F.lit(None).cast("timestamp_ntz"))
+        .withField("is_deleted", F.lit(True)),
     )
-    meta_tomb = {"scd_id": vid, "updated_at": as_of_col, "valid_from_ts": as_of_col, "valid_to_ts": F.lit(None).cast("timestamp_ntz"), "is_deleted": F.lit(True)}
-    tomb = F.struct(*[(meta_tomb[c] if c in meta_tomb else F.col(f"t__{c}")).alias(c) for c in cols])
     meta_live = {
         "scd_id": version_id(*[F.col(f"s__{k}") for k in key], ts_text(as_of_col)),
         "updated_at": as_of_col,
@@ -417,10 +424,13 @@ def apply_snapshot_tombstones(
         "valid_to_ts": F.lit(None).cast("timestamp_ntz"),
         "is_deleted": F.lit(False),
     }
-    live = F.struct(*[(meta_live[c] if c in meta_live else F.col(f"s__{c}")).alias(c) for c in cols])
-    actions = F.filter(F.array(F.when(in_t, kept_t), F.when(departs, tomb), F.when(open_live, live)), lambda x: x.isNotNull())
+    new_live = F.when(open_live, F.struct(*[(meta_live[c] if c in meta_live else F.col(f"s__{c}")).alias(c) for c in cols]))
+    actions = F.concat(
+        F.coalesce(kept, F.filter(F.array(new_live), lambda x: F.lit(False))),
+        F.filter(F.array(tomb, new_live), lambda x: x.isNotNull()),
+    )
     touched = j.select(F.explode(actions).alias("r")).select("r.*")
-    return closed.select(*cols).unionByName(touched)
+    return closed.unionByName(touched)
 
 
 def product_state_source(typed: DataFrame) -> DataFrame:
