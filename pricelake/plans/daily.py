@@ -50,8 +50,8 @@ def run_day(
         min_rows,
         max_empty,
     )
-    verdict = gate.agg(F.count(F.lit(1)).alias("runs"), F.bool_and("passed").alias("ok")).first()
-    passed = bool(verdict["runs"]) and bool(verdict["ok"])
+    summary = gate.agg(F.count(F.lit(1)).alias("runs"), F.bool_and("passed").alias("ok")).first()
+    passed = bool(summary["runs"]) and bool(summary["ok"])
     if not passed:
         return spark.createDataFrame([(day, False, None, None, None, None, None, None)], REPORT)
 
