@@ -66,8 +66,15 @@ def run_loop(
     times = times if times is not None else snapshot_times(snapshot_runs)
     events_path = os.path.join(loop_dir, "state_changes")
     if not path_exists(spark, os.path.join(events_path, DONE)):
-        hist.state_changes(typed, hist.snapshot_schedule(snapshot_runs)).write.mode("overwrite").parquet(events_path)
-    events = spark.read.parquet(events_path)
+        # Stored by snapshot time, so each step reads only its own changes.
+        (
+            hist.state_changes(typed, hist.snapshot_schedule(snapshot_runs))
+            .repartition(hist.VIS)
+            .write.mode("overwrite")
+            .partitionBy(hist.VIS)
+            .parquet(events_path)
+        )
+    events = spark.read.parquet(events_path).withColumn(hist.VIS, F.col(hist.VIS).cast("timestamp_ntz"))
     if tombstones:
         days_path = os.path.join(loop_dir, "product_days")
         if not path_exists(spark, os.path.join(days_path, DONE)):
@@ -78,13 +85,16 @@ def run_loop(
     steps = 0
     for i in range(done + 1, len(times)):
         t = times[i]
-        source = hist.latest_state_at(events, t)
         if tombstones:
+            source = hist.latest_state_at(events, t)
             day = F.lit(t.date())
             present = product_days.where((F.col("dt") <= day) & (F.col("dt") > F.date_sub(day, window_days))).select("product_id").distinct()
             source = source.join(present, "product_id", "left_semi")
             nxt = hist.apply_snapshot_tombstones(current, source, t)
         else:
+            # A key's state changes only at its state-change times, so the keys
+            # changing at t are the whole effective source of this step.
+            source = events.where(F.col(hist.VIS) == F.lit(t).cast("timestamp_ntz")).drop(hist.VIS)
             nxt = hist.apply_snapshot(current, source, t, check_as_of=False)
         nxt.write.mode("overwrite").parquet(_step_dir(loop_dir, i))
         current = spark.read.parquet(_step_dir(loop_dir, i))
