@@ -221,3 +221,41 @@ def approx_price_quantiles(rows: DataFrame, accuracy: int = 10000) -> DataFrame:
     return out.select(
         "category_id", "week_start", "readings", F.col("__q")[0].alias("p50"), F.col("__q")[1].alias("p90")
     )
+
+
+def category_price_index(readings: DataFrame, base: float = 100.0) -> DataFrame:
+    """Chained daily price index per category from day-over-day price relatives.
+
+    A product's daily price is the mean of its positive readings that day
+    (in the category of those readings). Its relative is that price over its
+    price on the day before, when it was priced then. A category's daily
+    change is the geometric mean of its relatives (a Jevons index), and the
+    index chains the changes from ``base`` on the category's first day.
+    Both windows run on aggregated rows: per product over its days, per
+    category over its days.
+    """
+    daily = (
+        readings.where(F.col("price") > 0)
+        .groupBy("category_id", "product_id", "dt")
+        .agg(F.avg("price").alias("p"))
+    )
+    w = Window.partitionBy("category_id", "product_id").orderBy("dt")
+    rel = daily.withColumn("__prev_dt", F.lag("dt").over(w)).withColumn("__prev_p", F.lag("p").over(w))
+    rel = rel.withColumn(
+        "__log_rel",
+        F.when(F.col("__prev_dt") == F.date_sub(F.col("dt"), 1), F.log(F.col("p") / F.col("__prev_p"))),
+    )
+    per_day = rel.groupBy("category_id", "dt").agg(
+        F.count(F.lit(1)).alias("products"),
+        F.count("__log_rel").alias("pairs"),
+        F.avg("__log_rel").alias("__avg_log"),
+    )
+    wc = Window.partitionBy("category_id").orderBy("dt").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return per_day.select(
+        "category_id",
+        "dt",
+        "products",
+        "pairs",
+        F.exp("__avg_log").alias("day_change"),
+        (F.lit(base) * F.exp(F.coalesce(F.sum("__avg_log").over(wc), F.lit(0.0)))).alias("price_index"),
+    )

@@ -96,6 +96,11 @@ def approx_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return an.approx_price_quantiles(base.readings(spark, root, extra=("category_id",)))
 
 
+def category_price_index(spark: SparkSession, root: str) -> DataFrame:
+    """Chained daily price index per category (geometric mean of day-over-day price relatives)."""
+    return an.category_price_index(base.readings(spark, root, extra=("category_id",)))
+
+
 def headline_counts(spark: SparkSession, root: str) -> DataFrame:
     """Observations, price changes, products, categories and days of the collected history.
 

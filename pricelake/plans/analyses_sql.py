@@ -198,3 +198,24 @@ SELECT (SELECT count(*) FROM in_force) AS observations,
     (SELECT count(DISTINCT category_id) FROM typed) AS categories,
     (SELECT count(DISTINCT dt) FROM readings) AS days"""
 )
+
+CATEGORY_PRICE_INDEX_SQL = (
+    "WITH "
+    + READINGS_CTE
+    + """,
+daily AS (
+    SELECT category_id, product_id, dt, avg(price) AS p FROM readings WHERE price > 0 GROUP BY 1, 2, 3
+),
+rel AS (
+    SELECT *, CASE WHEN lag(dt) OVER w = dt - INTERVAL 1 DAY THEN ln(p / lag(p) OVER w) END AS log_rel
+    FROM daily WINDOW w AS (PARTITION BY category_id, product_id ORDER BY dt)
+),
+per_day AS (
+    SELECT category_id, dt, count(*) AS products, count(log_rel) AS pairs, avg(log_rel) AS avg_log
+    FROM rel GROUP BY 1, 2
+)
+SELECT category_id, dt, products, pairs, exp(avg_log) AS day_change,
+    100.0 * exp(COALESCE(sum(avg_log) OVER (PARTITION BY category_id ORDER BY dt
+        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 0.0)) AS price_index
+FROM per_day"""
+)

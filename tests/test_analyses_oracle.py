@@ -23,6 +23,7 @@ CASES = [
     ("weekday_price_profile", analyses.weekday_price_profile, sql.WEEKDAY_PRICE_PROFILE_SQL),
     ("promotion_summary", analyses.promotion_summary, sql.PROMOTION_SUMMARY_SQL),
     ("headline_counts", analyses.headline_counts, sql.HEADLINE_COUNTS_SQL),
+    ("category_price_index", analyses.category_price_index, sql.CATEGORY_PRICE_INDEX_SQL),
 ]
 
 
