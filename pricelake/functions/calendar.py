@@ -55,3 +55,56 @@ def months_crossed(start: Column, end: Column) -> Column:
     return (
         (F.year(end) * 12 + F.month(end)) - (F.year(start) * 12 + F.month(start))
     ).cast("int")
+
+
+_PART_MICROS = {
+    "hour": 3_600_000_000,
+    "minute": 60_000_000,
+    "second": 1_000_000,
+    "millisecond": 1_000,
+    "microsecond": 1,
+}
+
+
+def periods_crossed(start: Column, end: Column, part: str) -> Column:
+    """Boundaries of ``part`` crossed from ``start`` to ``end``; antisymmetric.
+
+    Both sides are truncated to the period first, so 2026-01-31 to
+    2026-02-01 crosses one month. Weeks start on Sunday.
+    """
+    part = part.lower()
+    if part == "year":
+        return (F.year(end) - F.year(start)).cast("long")
+    if part == "quarter":
+        return ((F.year(end) * 4 + F.quarter(end)) - (F.year(start) * 4 + F.quarter(start))).cast("long")
+    if part == "month":
+        return months_crossed(start, end).cast("long")
+    if part == "week":
+        return weeks_crossed(start, end).cast("long")
+    if part == "day":
+        return days_crossed(start, end).cast("long")
+    if part in _PART_MICROS:
+        unit = _PART_MICROS[part]
+        s = F.unix_micros(start.cast("timestamp"))
+        e = F.unix_micros(end.cast("timestamp"))
+        return (F.floor(e / unit) - F.floor(s / unit)).cast("long")
+    raise ValueError(f"unknown date part {part}")
+
+
+def add_periods(start: Column, n: Column, part: str) -> Column:
+    """``start`` moved by ``n`` periods of ``part``."""
+    part = part.lower()
+    if part in _PART_MICROS:
+        return F.timestamp_micros(F.unix_micros(start.cast("timestamp")) + n.cast("long") * _PART_MICROS[part])
+    n = n.cast("int")
+    if part == "year":
+        return F.add_months(start, n * 12)
+    if part == "quarter":
+        return F.add_months(start, n * 3)
+    if part == "month":
+        return F.add_months(start, n)
+    if part == "week":
+        return F.date_add(start, n * 7)
+    if part == "day":
+        return F.date_add(start, n)
+    raise ValueError(f"unknown date part {part}")

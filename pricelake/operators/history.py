@@ -438,3 +438,11 @@ def product_state_source(typed: DataFrame) -> DataFrame:
     from pricelake.operators.selection import product_state
 
     return product_state(typed)
+
+
+def rename_history_columns(history: DataFrame, names: dict[str, str]) -> DataFrame:
+    """Give the history's bookkeeping columns other names, e.g. ``{"valid_to_ts": "valid_to"}``."""
+    out = history
+    for old, new in names.items():
+        out = out.withColumnRenamed(old, new)
+    return out

@@ -86,3 +86,9 @@ def swap_publish(spark: SparkSession, df: DataFrame, target: str, fmt: str = "pa
         # The backup was made by this call; it is removed once the swap is done.
         fs.delete(backup, True)
     return target
+
+
+def publish_view(df: DataFrame, name: str) -> DataFrame:
+    """Publish a query by name without storing rows (a session view)."""
+    df.createOrReplaceTempView(name)
+    return df
