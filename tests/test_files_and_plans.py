@@ -27,6 +27,8 @@ def test_clean_day_rerun_and_other_days_untouched(spark):
     after = cleaning.read_cleaned(spark, out)
     assert sorted(map(repr, after.collect())) == rows_before
     assert report.rows_in - report.rows_out == report.removed
+    stored = spark.read.parquet(cleaning.report_dir(out)).where("dt = '2026-08-15'").collect()
+    assert [(r["rows_in"], r["rows_out"]) for r in stored] == [(report.rows_in, report.rows_out)]
     assert {r["dt"] for r in after.select("dt").distinct().collect()} == {"2026-08-15", "2026-08-16"}
 
 
