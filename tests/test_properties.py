@@ -60,3 +60,57 @@ def test_first_per_key_takes_the_smallest_with_nulls_last(spark, rows):
         if k not in best or key < best[k][0]:
             best[k] = (key, (k, page, name))
     assert got == {v for _, v in best.values()}
+
+
+# Random listings: product, day, hour, category, name and seller (values made up for the test).
+LISTINGS = st.lists(
+    st.tuples(
+        st.integers(1, 3),
+        st.integers(1, 5),
+        st.sampled_from(["00", "06", "12"]),
+        st.sampled_from(["a", "b", "c"]),
+        st.sampled_from(["x", "y", None]),
+        st.one_of(st.none(), st.integers(1, 2)),
+        st.integers(0, 1),
+    ),
+    min_size=1,
+    max_size=25,
+)
+SNAP_TIMES = st.lists(st.tuples(st.integers(1, 6), st.integers(0, 1)), min_size=1, max_size=6, unique=True)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(LISTINGS, SNAP_TIMES)
+def test_replay_equals_snapshot_loop(spark, listings, snaps):
+    import datetime as dt
+
+    from rows import base_row, raw_frame
+
+    from pricelake.operators.cleaning import clean_listings, typed_listings
+    from pricelake.operators.history import apply_snapshot, replay_history
+    from pricelake.operators.selection import product_state
+    from pricelake.schemas import HISTORY
+
+    raw = [
+        base_row(
+            id=p,
+            dt=f"2026-08-0{d}",
+            hour=h,
+            category=c,
+            name=n,
+            seller_id=s,
+            # A rerun lands two hours after its run.
+            _crawled_at=f"2026-08-0{d}T{int(h) + 2 * late:02d}:00:00+00:00",
+        )
+        for p, d, h, c, n, s, late in listings
+    ]
+    typed = typed_listings(clean_listings(raw_frame(spark, raw))).cache()
+    times = sorted(dt.datetime(2026, 8, d, 22 + extra, 0, 0) for d, extra in snaps)
+    runs = spark.createDataFrame([(i, t) for i, t in enumerate(times)], "snapshot_id bigint, as_of timestamp_ntz")
+    history = spark.createDataFrame([], HISTORY)
+    for t in times:
+        source = product_state(typed.where(F.col("dt") <= F.lit(t.date())))
+        history = apply_snapshot(history, source, t, check_as_of=False)
+    replay = replay_history(typed, runs)
+    assert sorted(map(repr, history.collect())) == sorted(map(repr, replay.collect()))
+    typed.unpersist()
