@@ -446,3 +446,15 @@ def rename_history_columns(history: DataFrame, names: dict[str, str]) -> DataFra
     for old, new in names.items():
         out = out.withColumnRenamed(old, new)
     return out
+
+
+def initial_history(source: DataFrame, as_of, key: Sequence[str] = ("product_id",)) -> DataFrame:
+    """First run: every source row opens a version at ``as_of`` with no end."""
+    as_of_col = F.lit(as_of).cast("timestamp_ntz")
+    return _checked_key(source, key).select(
+        *source.columns,
+        version_id(*[F.col(k) for k in key], ts_text(as_of_col)).alias("scd_id"),
+        as_of_col.alias("updated_at"),
+        as_of_col.alias("valid_from_ts"),
+        F.lit(None).cast("timestamp_ntz").alias("valid_to_ts"),
+    )

@@ -52,16 +52,20 @@ def merge(
     key: Sequence[str],
     update_columns: Sequence[str] | None = None,
     exclude_columns: Sequence[str] | None = None,
+    null_safe: bool = False,
 ) -> DataFrame:
     """Upsert: known keys get the chosen batch columns (even NULL), new keys are inserted whole.
 
-    Target-only rows are kept. Giving both column lists is an error, and a
-    batch with repeated keys is rejected.
+    Target-only rows are kept. Giving both column lists is an error, a batch
+    with repeated keys is rejected, and no key means a plain append. With
+    ``null_safe`` a NULL key matches a NULL key.
     """
     if update_columns is not None and exclude_columns is not None:
         raise ValueError("give update_columns or exclude_columns, not both")
     if target is None:
         return batch
+    if not key:
+        return append(target, batch)
     assert_unique(batch, key)
     cols = target.columns
     if update_columns is None:
@@ -69,7 +73,8 @@ def merge(
         update_columns = [c for c in cols if c not in excl]
     t = target.select(F.lit(True).alias("__t"), *[F.col(c).alias(f"t__{c}") for c in cols])
     b = batch.select(F.lit(True).alias("__b"), *[F.col(c).alias(f"b__{c}") for c in cols])
-    j = t.join(b, [F.col(f"t__{k}") == F.col(f"b__{k}") for k in key], "full_outer")
+    match = [F.col(f"t__{k}").eqNullSafe(F.col(f"b__{k}")) if null_safe else F.col(f"t__{k}") == F.col(f"b__{k}") for k in key]
+    j = t.join(b, match, "full_outer")
     in_t, in_b = F.col("__t").isNotNull(), F.col("__b").isNotNull()
     out = []
     for c in cols:

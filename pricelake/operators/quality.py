@@ -75,9 +75,21 @@ def unique_check(relation: str, df: DataFrame, column: str) -> DataFrame:
     )
 
 
-def failing_rows(df: DataFrame, check_name: str, column: str) -> DataFrame:
-    """The rows behind a failed check, to be stored for inspection."""
+def failing_rows(df: DataFrame, check_name: str, column: str, limit: int | None = None) -> DataFrame:
+    """The rows behind a failed check, to be stored for inspection (optionally only the first ``limit``)."""
     if check_name == "not_null":
-        return df.where(F.col(column).isNull())
-    dup = duplicate_keys(df.select(column), [column]).select(column)
-    return df.join(dup, column, "left_semi")
+        out = df.where(F.col(column).isNull())
+    else:
+        dup = duplicate_keys(df.select(column), [column]).select(column)
+        out = df.join(dup, column, "left_semi")
+    return out.limit(limit) if limit is not None else out
+
+
+def grade_checks(report: DataFrame, warn_over: int = 0, error_over: int = 0) -> DataFrame:
+    """Add warn and error flags: a check warns above ``warn_over`` failures and errors above ``error_over``."""
+    return report.withColumn("warn", F.col("failures") > warn_over).withColumn("error", F.col("failures") > error_over)
+
+
+def filtered(df: DataFrame, where: str | None) -> DataFrame:
+    """A check's rows after its optional row filter (SQL text)."""
+    return df.where(where) if where else df

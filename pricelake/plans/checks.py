@@ -117,11 +117,22 @@ def build_warehouse(
     return paths
 
 
-def run_suite(spark: SparkSession, paths: dict[str, str], failures_dir: str) -> DataFrame:
-    """Run the checks on published relations; store the failing rows of each failed check."""
+def run_suite(
+    spark: SparkSession,
+    paths: dict[str, str],
+    failures_dir: str,
+    where: dict[str, str] | None = None,
+    store_limit: int | None = None,
+) -> DataFrame:
+    """Run the checks on published relations; store the failing rows of each failed check.
+
+    ``where`` gives a relation's checks a row filter (SQL text) and
+    ``store_limit`` caps how many failing rows are stored per check.
+    """
+    where = where or {}
     parts = []
     for name, not_null, unique in SUITE:
-        rel = spark.read.parquet(paths[name])
+        rel = q.filtered(spark.read.parquet(paths[name]), where.get(name))
         parts.append(q.not_null_check(name, rel, not_null))
         for c in unique:
             parts.append(q.unique_check(name, rel, c))
@@ -133,8 +144,8 @@ def run_suite(spark: SparkSession, paths: dict[str, str], failures_dir: str) ->
     report.write.mode("overwrite").parquet(report_path)
     report = spark.read.parquet(report_path)
     for r in report.where(~F.col("passed")).collect():
-        rel = spark.read.parquet(paths[r["relation"]])
-        q.failing_rows(rel, r["check_name"], r["column_name"]).write.mode("overwrite").parquet(
+        rel = q.filtered(spark.read.parquet(paths[r["relation"]]), where.get(r["relation"]))
+        q.failing_rows(rel, r["check_name"], r["column_name"], store_limit).write.mode("overwrite").parquet(
             os.path.join(failures_dir, f"{r['relation']}.{r['column_name']}.{r['check_name']}")
         )
     return report
