@@ -15,6 +15,7 @@ snapshots, not by how many raw rows the key has.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -40,7 +41,7 @@ def snapshot_schedule(snapshot_runs: DataFrame, as_of: str = "as_of") -> DataFra
     )
 
 
-def visible_from(df: DataFrame, schedule: DataFrame, dt: str = "dt", days: DataFrame | None = None) -> DataFrame:
+def visible_from(df: DataFrame, schedule: DataFrame, day_col: str = "dt", days: DataFrame | None = None) -> DataFrame:
     """Tag each row with the first snapshot time whose day is on or after the row's day.
 
     The lookup table is built from the distinct days of the rows (or the
@@ -50,7 +51,7 @@ def visible_from(df: DataFrame, schedule: DataFrame, dt: str = "dt", days: DataF
     seen them yet.
     """
     if days is None:
-        days = df.select(dt)
+        days = df.select(day_col)
     days = days.select(F.col(days.columns[0]).alias("d")).distinct()
     cal = days.select("d", F.lit(0).alias("is_snap"), F.lit(None).cast("timestamp_ntz").alias("ts"))
     cal = cal.unionByName(
@@ -61,12 +62,12 @@ def visible_from(df: DataFrame, schedule: DataFrame, dt: str = "dt", days: DataF
     mapping = (
         cal.withColumn(VIS, F.first("ts", ignorenulls=True).over(w))
         .where((F.col("is_snap") == 0) & F.col(VIS).isNotNull())
-        .select(F.col("d").alias(dt), VIS)
+        .select(F.col("d").alias(day_col), VIS)
     )
-    return df.join(mapping, dt)
+    return df.join(mapping, day_col)
 
 
-def latest_in_category(key: Sequence[str], payload: Sequence[str]) -> Column:
+def latest_in_category(payload: Sequence[str]) -> Column:
     """Struct whose maximum is the latest row: crawled_at, then dt, then hour."""
     return F.struct(
         F.col("crawled_at").alias("o1"),
@@ -96,7 +97,7 @@ def state_changes(
     payload = [c for c in payload if c not in key]
     rows = visible_from(typed, schedule, days=days)
     per_group = rows.groupBy(*key, "category_slug", VIS).agg(
-        F.max(latest_in_category(key, payload)).alias("best")
+        F.max(latest_in_category(payload)).alias("best")
     )
     by_key = Window.partitionBy(*key).orderBy(VIS).rangeBetween(Window.unboundedPreceding, Window.currentRow)
     by_cat = (
@@ -176,6 +177,7 @@ def _open_by_key(open_versions: DataFrame, key: Sequence[str], cols: Sequence[st
 
 
 def _keyed_join(history: DataFrame, source: DataFrame, key: Sequence[str], cols, src_cols, is_open) -> tuple[DataFrame, DataFrame]:
+    """Closed versions as they are, and each key's open versions outer-joined to its source row."""
     closed = history.where(~is_open).select(*cols)
     t = _open_by_key(history.where(is_open), key, cols)
     s = _checked_key(source, key).select(F.lit(True).alias("__s"), *[F.col(c).alias(f"s__{c}") for c in src_cols])
@@ -184,6 +186,7 @@ def _keyed_join(history: DataFrame, source: DataFrame, key: Sequence[str], cols,
 
 
 def _differs(o: Column, columns: Sequence[str]) -> Column:
+    """True when a version differs NULL-safely from the source row in any of ``columns``."""
     out = F.lit(False)
     for c in columns:
         out = out | ~o[c].eqNullSafe(F.col(f"s__{c}"))
@@ -192,6 +195,7 @@ def _differs(o: Column, columns: Sequence[str]) -> Column:
 
 def _emit(j: DataFrame, kept: Column, new_row: Column) -> DataFrame:
     """The kept (possibly closed) open versions of each key, then its new version if any."""
+    # An empty array of the version type, for keys without open versions.
     none = F.filter(F.array(new_row), lambda x: F.lit(False))
     actions = F.concat(F.coalesce(kept, none), F.filter(F.array(new_row), lambda x: x.isNotNull()))
     return j.select(F.explode(actions).alias("r")).select("r.*")
@@ -219,9 +223,7 @@ def apply_snapshot(
     as_of_col = F.lit(as_of).cast("timestamp_ntz")
     if check_as_of:
         latest = latest_start(history)
-        import datetime as _dt
-
-        as_of_value = as_of if isinstance(as_of, _dt.datetime) else _dt.datetime.fromisoformat(str(as_of))
+        as_of_value = as_of if isinstance(as_of, dt.datetime) else dt.datetime.fromisoformat(str(as_of))
         if latest is not None and as_of_value < latest:
             raise ValueError(f"snapshot time {as_of} is earlier than the latest version start {latest}")
 
