@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelake.config import DEFAULT_BASE_URL
+from pricelake.config import DEFAULT_BASE_URL, STATE_COLUMNS
 from pricelake.operators.cleaning import clean_listings, cleaned_rows, typed_listings
 from pricelake.operators.selection import price_readings, product_state
+from pricelake.schemas import READING_COLUMNS
 from pricelake.sources import tables
 
 
@@ -25,19 +26,33 @@ def typed(spark: SparkSession, root: str, base_url: str = DEFAULT_BASE_URL) -> D
     return typed_listings(cleaned(spark, root, base_url))
 
 
-def readings(spark: SparkSession, root: str, base_url: str = DEFAULT_BASE_URL, extra=()) -> DataFrame:
-    """One reading per product, day and hour.
+# Columns a reading carries so that product state and history can be derived from it.
+STATE_CARRY = tuple(c for c in STATE_COLUMNS if c != "product_id") + ("category_slug", "badge_count")
+
+
+def wide_readings(spark: SparkSession, root: str, base_url: str = DEFAULT_BASE_URL) -> DataFrame:
+    """Readings that also carry the product's attributes and category slug.
 
     Computed straight from the raw rows: one top-1 window picks the same row
     as cleaning followed by the category choice, so the raw data is shuffled
-    once.
+    once. A product's state row (first category, then latest) is always one
+    of its readings: the first category's row at any day and hour is the
+    reading of that day and hour. So product state and the type-2 history
+    can be built from these rows too, and readings, facts and history share
+    the one shuffle of the raw rows.
     """
-    return price_readings(typed_listings(cleaned_rows(raw_listings(spark, root), base_url)), extra)
+    return price_readings(typed_listings(cleaned_rows(raw_listings(spark, root), base_url)), STATE_CARRY)
+
+
+def readings(spark: SparkSession, root: str, base_url: str = DEFAULT_BASE_URL, extra=()) -> DataFrame:
+    """One reading per product, day and hour."""
+    cols = list(READING_COLUMNS) + [c for c in extra if c not in READING_COLUMNS]
+    return wide_readings(spark, root, base_url).select(*cols)
 
 
 def state(spark: SparkSession, root: str, until=None, base_url: str = DEFAULT_BASE_URL, extra=()):
-    """Product state over typed listings, optionally only days up to ``until``."""
-    t = typed(spark, root, base_url)
+    """Product state (from readings, see :func:`wide_readings`), optionally only days up to ``until``."""
+    t = wide_readings(spark, root, base_url)
     if until is not None:
         t = t.where(F.col("dt") <= F.to_date(F.lit(until)))
     return product_state(t, extra)

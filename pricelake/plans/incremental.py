@@ -67,7 +67,7 @@ def incremental_delete_insert(spark: SparkSession, root: str) -> DataFrame:
 def incremental_merge(spark: SparkSession, root: str) -> DataFrame:
     """Upsert product state: known products take the batch's name, seller and thumbnail."""
     out = os.path.join(work_dir(spark, "incremental_merge"), "product_state")
-    t = base.typed(spark, root)
+    t = base.wide_readings(spark, root)
     from pricelake.operators.selection import product_state
 
     target = product_state(t.where(F.col("dt") < _day(MERGE_DAY)))

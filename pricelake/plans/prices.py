@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pricelake.operators.changes import price_changes as detect_price_changes
-from pricelake.operators.selection import product_state as state_of
 from pricelake.plans import base
 
 
@@ -26,4 +25,4 @@ def price_changes(spark: SparkSession, root: str) -> DataFrame:
 
 def product_state(spark: SparkSession, root: str) -> DataFrame:
     """Current tracked attributes per product over all history."""
-    return state_of(base.typed(spark, root))
+    return base.state(spark, root)

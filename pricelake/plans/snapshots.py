@@ -114,12 +114,19 @@ def _start(spark: SparkSession, root: str, tombstones: bool) -> DataFrame:
 def snapshot_loop(spark: SparkSession, root: str, loop_dir: str | None = None) -> DataFrame:
     """The stored history brought up to date by the snapshot at every recorded time."""
     loop_dir = loop_dir or work_dir(spark, "snapshot_loop")
-    return run_loop(spark, _start(spark, root, False), base.typed(spark, root), tables.snapshot_runs(spark, root), loop_dir)
+    return run_loop(
+        spark, _start(spark, root, False), base.wide_readings(spark, root), tables.snapshot_runs(spark, root), loop_dir
+    )
 
 
 def scd2_hard_deletes_new_record(spark: SparkSession, root: str, loop_dir: str | None = None) -> DataFrame:
     """The snapshot loop recording departures as tombstones and reopening returning products."""
     loop_dir = loop_dir or work_dir(spark, "scd2_hard_deletes_new_record")
     return run_loop(
-        spark, _start(spark, root, True), base.typed(spark, root), tables.snapshot_runs(spark, root), loop_dir, tombstones=True
+        spark,
+        _start(spark, root, True),
+        base.wide_readings(spark, root),
+        tables.snapshot_runs(spark, root),
+        loop_dir,
+        tombstones=True,
     )

@@ -24,7 +24,7 @@ DEFAULT_AS_OF = "2026-08-01 23:59:59"
 def scd2_replay(spark: SparkSession, root: str) -> DataFrame:
     """Product history as a snapshot after each recorded snapshot time would build it."""
     return hist.replay_history(
-        base.typed(spark, root), tables.snapshot_runs(spark, root), days=base.listing_days(spark, root)
+        base.wide_readings(spark, root), tables.snapshot_runs(spark, root), days=base.listing_days(spark, root)
     )
 
 
@@ -133,7 +133,7 @@ def scd2_new_columns(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF)
 
 def scd2_timestamp(spark: SparkSession, root: str) -> DataFrame:
     """History by timestamp strategy: a later observation time opens a version."""
-    src = product_state(base.typed(spark, root), extra_columns=("crawled_at",)).withColumnRenamed(
+    src = product_state(base.wide_readings(spark, root), extra_columns=("crawled_at",)).withColumnRenamed(
         "crawled_at", "updated_at"
     )
     return hist.timestamp_snapshot(_stored_history(spark, root), src)
