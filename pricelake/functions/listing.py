@@ -38,7 +38,16 @@ def crawl_time(text: Column) -> Column:
 
 
 def try_crawl_time(text: Column) -> Column:
-    """As :func:`crawl_time`, but NULL for text that does not parse."""
+    """As :func:`crawl_time`, but NULL for text that does not parse.
+
+    Parsing and converting back to a zoneless value both use the session
+    zone, so the wall-clock time is kept as written.
+    """
     return F.try_to_timestamp(F.substring(text, 1, 19), F.lit("yyyy-MM-dd'T'HH:mm:ss")).cast(
         "timestamp_ntz"
     )
+
+
+def utc_instant(text: str):
+    """A fixed UTC instant from ``YYYY-MM-DD HH:MM:SS`` text, whatever the session time zone."""
+    return F.lit(text.replace(" ", "T") + "Z").cast("timestamp")

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricelake.functions.listing import utc_instant
 from pricelake.operators import incremental as inc
 from pricelake.operators.changes import price_changes
 from pricelake.operators.enrich import parse_details
@@ -60,7 +61,7 @@ def _details(spark: SparkSession, root: str) -> DataFrame:
 def incremental_delete_insert(spark: SparkSession, root: str) -> DataFrame:
     """Refresh stored product details: drop every stored row of a product in the batch, insert the batch."""
     d = _details(spark, root)
-    cut = F.to_timestamp(F.lit(DETAIL_CUTOFF))
+    cut = utc_instant(DETAIL_CUTOFF)
     return inc.delete_insert(d.where(F.col("fetched_at") < cut), d.where(F.col("fetched_at") >= cut), ["product_id"])
 
 
