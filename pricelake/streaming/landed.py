@@ -110,8 +110,9 @@ class StreamIngest:
         if keys.isEmpty():
             cached.unpersist()
             return
-        # Touched partitions of one micro-batch: a small set, broadcast to prune the bronze scan.
-        raw = self.bronze_rows().join(F.broadcast(keys), LABELS, "left_semi")
+        # A backfill batch can touch every partition, so the key set has no fixed bound:
+        # AQE broadcasts it (and prunes the bronze scan) only when it measures it small.
+        raw = self.bronze_rows().join(keys, LABELS, "left_semi")
         cleaned = first_per_key(cleaned_rows(raw), ["product_id", *LABELS], cleaned_order())
         (
             cleaned.repartition(*LABELS)
