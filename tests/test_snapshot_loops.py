@@ -1,4 +1,4 @@
-"""The tombstone snapshot loop against a plain pandas simulation of its rules."""
+"""The snapshot loops (plain and with tombstones) against a plain pandas simulation of their rules."""
 
 from __future__ import annotations
 
@@ -31,7 +31,7 @@ def _state(typed: pd.DataFrame) -> pd.DataFrame:
     return t.groupby("product_id", as_index=False).first()
 
 
-def simulate(history: pd.DataFrame, typed: pd.DataFrame, times: list) -> list[tuple]:
+def simulate(history: pd.DataFrame, typed: pd.DataFrame, times: list, tombstones: bool = True) -> list[tuple]:
     rows = [dict(r) for r in history.to_dict("records")]
     for r in rows:
         r["is_deleted"] = False
@@ -39,7 +39,10 @@ def simulate(history: pd.DataFrame, typed: pd.DataFrame, times: list) -> list[tu
         day = t.date()
         seen = typed[typed["dt"] <= day]
         state = {r["product_id"]: r for r in _state(seen).to_dict("records")} if len(seen) else {}
-        recent = set(typed[(typed["dt"] <= day) & (typed["dt"] > day - dt.timedelta(days=7))]["product_id"])
+        if tombstones:
+            recent = set(typed[(typed["dt"] <= day) & (typed["dt"] > day - dt.timedelta(days=7))]["product_id"])
+        else:
+            recent = set(state)
         by_key = {}
         for r in rows:
             if r["valid_to_ts"] is None or pd.isna(r["valid_to_ts"]):
@@ -51,7 +54,7 @@ def simulate(history: pd.DataFrame, typed: pd.DataFrame, times: list) -> list[tu
             opened = by_key.get(p, [])
             live = [r for r in opened if not r["is_deleted"]]
             present = p in recent
-            if opened and not present and live:
+            if tombstones and opened and not present and live:
                 last = max(live, key=lambda r: r["valid_from_ts"])
                 for r in opened:
                     r["valid_to_ts"] = t
@@ -83,3 +86,18 @@ def test_tombstone_loop_matches_simulation(spark):
         for r in got.collect()
     )
     assert actual == expected
+
+
+def test_snapshot_loop_matches_simulation(spark):
+    root = data_dir("sf0.001")
+    typed = base.typed(spark, root).toPandas()
+    history = tables.product_history(spark, root).select(*HISTORY_COLUMNS).toPandas()
+    history = history.astype(object).where(history.notna(), None)
+    times = snapshots.snapshot_times(tables.snapshot_runs(spark, root))
+    expected = simulate(history, typed, times, tombstones=False)
+    got = snapshots.snapshot_loop(spark, root, loop_dir=tempfile.mkdtemp(prefix="loop-"))
+    actual = sorted(
+        (r["product_id"], r["scd_id"], str(r["valid_to_ts"]) if r["valid_to_ts"] is not None else None, False, r["name"])
+        for r in got.collect()
+    )
+    assert actual == expected
