@@ -134,13 +134,33 @@ class StreamIngest:
         return df.select("product_id", "dt", "hour", "category", "price", "list_price", "page", "crawled_at")
 
 
+READING_ORDER = ("category", "_page", "price", "_crawled_at", "file_name", "line_no")
+READINGS = T.StructType(
+    [
+        T.StructField("product_id", T.LongType()),
+        T.StructField("dt", T.StringType()),
+        T.StructField("hour", T.StringType()),
+        T.StructField("category", T.StringType()),
+        T.StructField("_page", T.IntegerType()),
+        T.StructField("price", T.LongType()),
+        T.StructField("_crawled_at", T.StringType()),
+        T.StructField("file_name", T.StringType()),
+        T.StructField("line_no", T.IntegerType()),
+        T.StructField("bucket", T.IntegerType()),
+    ]
+)
+
+
 class StreamPriceChanges:
     """Price changes kept up to date as raw lines land, late files included.
 
-    Ok lines are stored by product bucket; each micro-batch recomputes the
-    readings and changes of every bucket it touched from all stored lines of
-    those buckets and replaces those buckets' rows, so a late reading also
-    corrects its successor's previous price.
+    Each micro-batch keeps its ok lines (bronze) and reduces them to one
+    reading per product, day and hour; the readings are merged into a stored
+    readings table partitioned by product bucket, and the changes of every
+    bucket the batch touched are recomputed from those readings and replace
+    that bucket's rows. A late reading therefore also corrects its
+    successor's previous price, and a hot product costs its readings (one per
+    run), never a rescan of its raw lines.
     """
 
     def __init__(self, spark: SparkSession, out_dir: str, buckets: int = 64):
@@ -148,29 +168,55 @@ class StreamPriceChanges:
         self.buckets = buckets
         self.bronze = os.path.join(out_dir, "bronze")
         self.quarantine = os.path.join(out_dir, "quarantine")
+        self.readings = os.path.join(out_dir, "readings")
         self.changes = os.path.join(out_dir, "changes")
         self.checkpoint = os.path.join(out_dir, "checkpoint")
 
+    def _best(self, rows: DataFrame) -> DataFrame:
+        return first_per_key(rows, ["product_id", "dt", "hour"], ascending(list(READING_ORDER)))
+
+    def _stored_readings(self, keys: DataFrame) -> DataFrame:
+        from pricelake.sources.files import path_exists
+
+        if not path_exists(self.spark, self.readings):
+            return self.spark.createDataFrame([], READINGS)
+        stored = self.spark.read.schema(READINGS).parquet(self.readings)
+        # Touched buckets of one micro-batch: at most ``buckets`` keys, broadcast to prune the scan.
+        return stored.join(F.broadcast(keys), "bucket", "left_semi")
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        from pricelake.session import ensure_spark_checkpoint
+
         bucket = F.pmod(F.xxhash64(F.get_json_object("line", "$.id")), F.lit(self.buckets)).cast("int")
         keys, cached = _write_bronze(batch.withColumn("bucket", bucket), batch_id, self.bronze, self.quarantine, ["bucket"])
         if keys.isEmpty():
             cached.unpersist()
             return
-        schema = T.StructType(
-            [f for f in BRONZE.fields if f.name != "batch"]
-            + [T.StructField("batch", T.LongType()), T.StructField("bucket", T.IntegerType())]
+        ok = cached.where(F.col("status") == "ok").select(
+            F.col("__item.id").alias("product_id"),
+            "dt",
+            "hour",
+            "category",
+            F.col("__item._page").alias("_page"),
+            F.col("__item.price").alias("price"),
+            F.col("__item._crawled_at").alias("_crawled_at"),
+            "file_name",
+            "line_no",
+            "bucket",
         )
-        lines = self.spark.read.schema(schema).option("basePath", self.bronze).parquet(self.bronze)
-        # Touched buckets of one micro-batch: at most ``buckets`` keys, broadcast to prune the scan.
-        lines = lines.join(F.broadcast(keys), "bucket", "left_semi")
-        readings = first_per_key(
-            lines.withColumnRenamed("id", "product_id"),
-            ["product_id", "dt", "hour"],
-            [F.col("category").asc_nulls_last(), F.col("_page").asc_nulls_last()]
-            + ascending(["price", "_crawled_at", "file_name", "line_no"]),
+        merged = self._best(self._stored_readings(keys).unionByName(self._best(ok)))
+        # Materialise the merged readings in the shared checkpoint folder before
+        # their buckets are replaced, as the plan reads the table it rewrites.
+        ensure_spark_checkpoint(self.spark)
+        merged = merged.checkpoint(eager=True)
+        (
+            merged.repartition("bucket")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("bucket")
+            .parquet(self.readings)
         )
-        ch = detect_changes(readings).select(
+        ch = detect_changes(merged).select(
             "product_id", "dt", "hour", "old_price", F.col("price").alias("new_price"), "bucket"
         )
         # One marker row per touched bucket, so a bucket left without changes is still replaced.
