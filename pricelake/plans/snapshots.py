@@ -1,10 +1,11 @@
 """Snapshot loops: bring a stored history up to date one recorded snapshot time at a time.
 
-Each applied snapshot is written to the shared folder before the next one
-starts, so the lineage of the loop never grows and a stopped loop resumes
-from its last finished snapshot. The per-snapshot sources are derived once:
-a key's state changes only at the snapshot times computed by
-:func:`pricelake.operators.history.state_changes`.
+Each applied snapshot writes its change rows (the versions it closed or
+opened) to the shared folder before the next one starts, so the lineage of
+the loop never grows, a step costs its changes rather than a copy of the
+history, and a stopped loop resumes from its last finished snapshot. The
+per-snapshot sources are derived once: a key's state changes only at the
+snapshot times computed by :func:`pricelake.operators.history.state_changes`.
 """
 
 from __future__ import annotations
@@ -14,9 +15,11 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pricelake.config import HISTORY_COLUMNS
 from pricelake.operators import history as hist
+from pricelake.operators.dedupe import first_per_key
 from pricelake.plans import base
 from pricelake.sources import tables
 from pricelake.sources.files import path_exists
@@ -26,7 +29,7 @@ DONE = "_SUCCESS"
 
 
 def _step_dir(loop_dir: str, i: int) -> str:
-    return os.path.join(loop_dir, f"step={i:06d}")
+    return os.path.join(loop_dir, "steps", f"step={i}")
 
 
 def last_finished_step(spark: SparkSession, loop_dir: str, n_steps: int) -> int:
@@ -81,27 +84,54 @@ def run_loop(
             typed.select("product_id", "dt").distinct().write.mode("overwrite").parquet(days_path)
         product_days = spark.read.parquet(days_path)
     done = last_finished_step(spark, loop_dir, len(times))
-    current = start if done < 0 else spark.read.parquet(_step_dir(loop_dir, done))
     steps = 0
     for i in range(done + 1, len(times)):
         t = times[i]
+        at = F.lit(t).cast("timestamp_ntz")
         if tombstones:
             source = hist.latest_state_at(events, t)
             day = F.lit(t.date())
             present = product_days.where((F.col("dt") <= day) & (F.col("dt") > F.date_sub(day, window_days))).select("product_id").distinct()
             source = source.join(present, "product_id", "left_semi")
-            nxt = hist.apply_snapshot_tombstones(current, source, t)
+            # Any open live version may depart, so the step sees every open version.
+            opened = current_history(spark, start, loop_dir, i - 1).where(F.col("valid_to_ts").isNull())
+            nxt = hist.apply_snapshot_tombstones(opened, source, t)
         else:
             # A key's state changes only at its state-change times, so the keys
-            # changing at t are the whole effective source of this step.
-            source = events.where(F.col(hist.VIS) == F.lit(t).cast("timestamp_ntz")).drop(hist.VIS)
-            nxt = hist.apply_snapshot(current, source, t, check_as_of=False)
-        nxt.write.mode("overwrite").parquet(_step_dir(loop_dir, i))
-        current = spark.read.parquet(_step_dir(loop_dir, i))
+            # changing at t are the whole effective source of this step, and
+            # only their open versions can change.
+            source = events.where(F.col(hist.VIS) == at).drop(hist.VIS)
+            touched = current_history(spark, start, loop_dir, i - 1, keys=source.select("product_id"))
+            nxt = hist.apply_snapshot(touched.where(F.col("valid_to_ts").isNull()), source, t, check_as_of=False)
+        # The step's change rows: versions it closed or opened.
+        delta = nxt.where((F.col("valid_to_ts") == at) | (F.col("valid_from_ts") == at))
+        delta.write.mode("overwrite").parquet(_step_dir(loop_dir, i))
         steps += 1
         if stop_after is not None and steps >= stop_after:
             break
-    return current
+    return current_history(spark, start, loop_dir, len(times) - 1)
+
+
+def current_history(
+    spark: SparkSession, start: DataFrame, loop_dir: str, upto: int, keys: DataFrame | None = None
+) -> DataFrame:
+    """The history after step ``upto``: the stored history with every finished step's change rows.
+
+    Each step writes only the versions it closed or opened, so a step costs
+    its changes, not a copy of the whole history. A version's current row is
+    its row from the latest step that wrote it. ``keys`` restricts the result
+    to some products (a semi-join applied before the fold).
+    """
+    rows = start.withColumn("__step", F.lit(-1))
+    steps_dir = os.path.join(loop_dir, "steps")
+    if upto >= 0 and path_exists(spark, steps_dir):
+        schema = T.StructType(start.schema.fields + [T.StructField("step", T.IntegerType())])
+        written = spark.read.schema(schema).option("basePath", steps_dir).parquet(steps_dir)
+        rows = rows.unionByName(written.where(F.col("step") <= upto).withColumnRenamed("step", "__step"))
+    if keys is not None:
+        rows = rows.join(keys.distinct(), "product_id", "left_semi")
+    latest = first_per_key(rows, ["scd_id"], [F.col("__step").desc()])
+    return latest.drop("__step")
 
 
 def _start(spark: SparkSession, root: str, tombstones: bool) -> DataFrame:
