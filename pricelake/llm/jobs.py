@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pricelake.llm import packing
+from pricelake.llm import lines, packing, toxicity
 from pricelake.sources.tables import read_table
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -19,3 +20,26 @@ def word_tokenizer_path() -> str:
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     """All documents packed into sequences of 2048 tokens: where each piece lies, without its ids."""
     return packing.pack(read_table(spark, root, "documents"), word_tokenizer_path(), keep_ids=False).drop("ids")
+
+
+def fold(doc_id: str | Column, folds: int) -> Column:
+    """The number from 0 to ``folds - 1`` that decides whether a document is held out."""
+    return F.pmod(F.crc32(F.col(doc_id).cast("string").cast("binary")), F.lit(folds))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """A toxicity score per document, learned from four fifths of the labels."""
+    docs, labels = read_table(spark, root, "documents"), read_table(spark, root, "labels")
+    model = toxicity.train_toxicity(docs, labels, fold("doc_id", 5) != 0)
+    return toxicity.score_toxicity(docs, model, ["doc_id"]).select(
+        "doc_id",
+        F.coalesce(fold("doc_id", 5) == 0, F.lit(False)).alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
+def lines_without_boilerplate(spark: SparkSession, root: str) -> DataFrame:
+    """All documents without the lines that ten or more sites share."""
+    docs = read_table(spark, root, "documents")
+    return lines.drop_boilerplate(docs).select("doc_id", "source", "line_count", "lines_removed", "text")
