@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelake.llm import lines, packing, toxicity
+from pricelake.llm import language, lines, packing, toxicity
 from pricelake.sources.tables import read_table
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -43,3 +43,16 @@ def lines_without_boilerplate(spark: SparkSession, root: str) -> DataFrame:
     """All documents without the lines that ten or more sites share."""
     docs = read_table(spark, root, "documents")
     return lines.drop_boilerplate(docs).select("doc_id", "source", "line_count", "lines_removed", "text")
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document, learned from two thirds of the labelled ones."""
+    docs = read_table(spark, root, "documents")
+    known = language.learn_languages(docs, fold("doc_id", 3) != 1)
+    return language.identify_language(docs, known).select(
+        "doc_id",
+        F.coalesce(fold("doc_id", 3) == 1, F.lit(False)).alias("held_out"),
+        "lang_pred",
+        "score",
+        "sure",
+    )
