@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelake.llm import language, lines, neighbours, packing, toxicity
+from pricelake.llm import language, lines, neighbours, packing, tiling, toxicity
 from pricelake.sources.tables import read_table
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -61,3 +61,8 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth vector."""
     return neighbours.nearest_vectors(read_table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Every document that contains most of a benchmark item, with the item."""
+    return tiling.find_leaks(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
