@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelake.llm import language, lines, neighbours, packing, tiling, toxicity
+from pricelake.llm import language, lines, near_duplicates, neighbours, packing, tiling, toxicity
 from pricelake.sources.tables import read_table
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -66,3 +66,9 @@ def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Every document that contains most of a benchmark item, with the item."""
     return tiling.find_leaks(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's group of near duplicates by pairs of neighbouring words."""
+    docs = read_table(spark, root, "documents")
+    return near_duplicates.near_duplicates(docs, shingle_words=2).drop("text_hash")
