@@ -107,7 +107,9 @@ def train_toxicity(
         return nothing
     texts = docs.where(learnable & F.col("text").isNotNull()).select("doc_id", "text")
     draw = F.pmod(F.xxhash64(F.col("doc_id"), F.lit("toxicity")), F.lit(1 << 30)) / float(1 << 30)
-    examples = texts.join(marked.where("marked_toxic = 1").where(draw < max_examples / toxic), "doc_id", "left_semi")
+    # The ids drawn number about ``max_examples``, so every task can hold them.
+    drawn = marked.where("marked_toxic = 1").where(draw < max_examples / toxic).select("doc_id")
+    examples = texts.join(F.broadcast(drawn), "doc_id", "left_semi")
     others = texts.where(draw < max_unlabelled / max(docs.count(), 1))
     sample = examples.select("text", F.lit(1).alias("example")).unionByName(others.select("text", F.lit(0).alias("example")))
 
