@@ -80,6 +80,8 @@ def drop_boilerplate(
         found.join(boilerplate, "line", "left_semi")
         .groupBy(F.col("doc_id").alias("boilerplate_doc"))
         .agg(F.collect_set("line").alias("boilerplate_lines"))
+        # These documents are a share of the corpus, so they are never few enough to broadcast.
+        .hint("merge")
     )
     kept = F.filter(
         F.arrays_zip(F.split("text", "\n").alias("line"), _line_keys(F.col("text")).alias("key")),
