@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelake.llm import language, lines, near_duplicates, neighbours, packing, tiling, toxicity
+from pricelake.llm import hidden_markov, language, lines, near_duplicates, neighbours, packing, tiling, toxicity
 from pricelake.sources.tables import read_table
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -72,3 +72,11 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Every document's group of near duplicates by pairs of neighbouring words."""
     docs = read_table(spark, root, "documents")
     return near_duplicates.near_duplicates(docs, shingle_words=2).drop("text_hash")
+
+
+def text_likelihoods(spark: SparkSession, root: str) -> DataFrame:
+    """How likely a language model finds every document, learned from six sevenths of them."""
+    docs = read_table(spark, root, "documents")
+    held_out = F.coalesce(fold("doc_id", 7) == 2, F.lit(False))
+    scores = hidden_markov.score_texts(docs, ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
