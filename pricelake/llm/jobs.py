@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelake.llm import hidden_markov, language, lines, near_duplicates, neighbours, packing, tiling, toxicity
+from pricelake.llm import hidden_markov, kneser_ney, language, lines, near_duplicates, neighbours, packing, tiling, toxicity
 from pricelake.sources.tables import read_table
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -80,3 +80,9 @@ def text_likelihoods(spark: SparkSession, root: str) -> DataFrame:
     held_out = F.coalesce(fold("doc_id", 7) == 2, F.lit(False))
     scores = hidden_markov.score_texts(docs, ~held_out)
     return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's perplexity under a model of the well-rated ones, and whether to keep it."""
+    rated = read_table(spark, root, "labels").groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    return kneser_ney.judge_quality(read_table(spark, root, "documents"), rated.where("quality = 1"))
