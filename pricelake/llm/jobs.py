@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelake.llm import hidden_markov, kneser_ney, language, lines, near_duplicates, neighbours, packing, tiling, toxicity
+from pricelake.llm import hidden_markov, kneser_ney, language, lines, near_duplicates, neighbours, packing, repeats, tiling, toxicity
 from pricelake.sources.tables import read_table
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -86,3 +86,8 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Every document's perplexity under a model of the well-rated ones, and whether to keep it."""
     rated = read_table(spark, root, "labels").groupBy("doc_id").agg(F.min("quality").alias("quality"))
     return kneser_ney.judge_quality(read_table(spark, root, "documents"), rated.where("quality = 1"))
+
+
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """What stays of every document without passages of 200 bytes that occur twice."""
+    return repeats.remove_repeats(read_table(spark, root, "documents"), keep_bytes=False).drop("kept")
