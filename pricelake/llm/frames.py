@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pricelake.session import work_dir
 
@@ -46,6 +48,20 @@ def map_texts(
     return rows.select(*columns).mapInArrow(run, schema)
 
 
+def text_column(function: Callable[[pa.Array], np.ndarray], kind: str) -> Callable[[Column], Column]:
+    """A column function that applies ``function`` to bounded batches of texts.
+
+    Only the texts leave the JVM; the other columns of a row stay where they are.
+    """
+
+    def run(texts: pa.Array) -> pa.Array:
+        batch = pa.RecordBatch.from_arrays([texts], names=["text"])
+        parts = [pa.array(function(part["text"])) for part in slices(batch, "text")]
+        return pa.concat_arrays(parts) if parts else pa.array(function(texts))
+
+    return F.arrow_udf(run, kind)
+
+
 def stored(rows: DataFrame, job: str) -> DataFrame:
     """Write ``rows`` to a new table in the shared work folder and read it back.
 

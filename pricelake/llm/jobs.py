@@ -31,7 +31,8 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     """A toxicity score per document, learned from four fifths of the labels."""
     docs, labels = read_table(spark, root, "documents"), read_table(spark, root, "labels")
     model = toxicity.train_toxicity(docs, labels, fold("doc_id", 5) != 0)
-    return toxicity.score_toxicity(docs, model, ["doc_id"]).select(
+    scored = docs.select("doc_id", toxicity.toxicity_score(F.col("text"), model).alias("score"))
+    return scored.select(
         "doc_id",
         F.coalesce(fold("doc_id", 5) == 0, F.lit(False)).alias("held_out"),
         "score",

@@ -271,3 +271,17 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         .withColumn("component_id", component)
         .select("doc_id", "text_hash", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
     )
+
+
+def one_of_each_group(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one document of each near-duplicate group, the one with the smallest ``doc_id``.
+
+    Texts without words belong to no group and all stay. Of repeated rows with
+    the same id and text one stays.
+    """
+    groups = near_duplicates(docs, shingle_words, percent).where("kept").select("doc_id", "text_hash").distinct()
+    groups = groups.select(F.col("doc_id").alias("kept_id"), F.col("text_hash").alias("kept_hash"))
+    same = F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.xxhash64("text") == F.col("kept_hash"))
+    # Most documents are kept, so their ids are never few enough to broadcast.
+    kept = docs.join(groups.hint("merge"), same, "left_semi")
+    return kept.dropDuplicates(["doc_id", "text"])

@@ -13,13 +13,14 @@ share enough of them are tiled.
 from __future__ import annotations
 
 import heapq
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricelake.llm.frames import map_texts
+from pricelake.llm.frames import map_texts, text_column
 from pricelake.llm.spans import BASE, IS_PUNCTUATION, Pieces, mix, words
 
 # Benchmark text that tasks hold at once; a larger benchmark is compared in several scans.
@@ -113,6 +114,16 @@ class Benchmark:
         return out
 
 
+def read_benchmark(benchmark: DataFrame, least_words: int) -> Iterator[Benchmark]:
+    """The benchmark in parts that a task can hold."""
+    items = benchmark.where(F.col("text").isNotNull() & F.col("item_id").isNotNull())
+    size = items.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
+    blocks = -(-size // BLOCK_CHARS) or 1
+    for block in range(blocks):
+        held = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).select("item_id", "text").toArrow()
+        yield Benchmark(held["item_id"].to_pylist(), held["text"], least_words)
+
+
 def find_leaks(
     docs: DataFrame, benchmark: DataFrame, min_coverage: float = 0.5, least_words: int = 5
 ) -> DataFrame:
@@ -123,13 +134,8 @@ def find_leaks(
     nothing; nor do items of fewer than ``least_words`` words, which turn up in
     any text. Repeated rows give repeated results.
     """
-    items = benchmark.where(F.col("text").isNotNull() & F.col("item_id").isNotNull())
-    size = items.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
-    blocks = -(-size // BLOCK_CHARS) or 1
     out = None
-    for block in range(blocks):
-        held = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).select("item_id", "text").toArrow()
-        known = Benchmark(held["item_id"].to_pylist(), held["text"], least_words)
+    for known in read_benchmark(benchmark, least_words):
 
         def run(part: pa.RecordBatch, known: Benchmark = known) -> pa.RecordBatch | None:
             leaks = known.leaks(part["text"], min_coverage)
@@ -143,3 +149,18 @@ def find_leaks(
         found = map_texts(docs.select(F.col("doc_id").cast("long"), "text"), ["doc_id", "text"], run, LEAKS)
         out = found if out is None else out.unionByName(found)
     return out
+
+
+def without_leaks(
+    docs: DataFrame, benchmark: DataFrame, min_coverage: float = 0.5, least_words: int = 5
+) -> DataFrame:
+    """``docs`` without the rows in which :func:`find_leaks` finds an item."""
+    for known in read_benchmark(benchmark, least_words):
+
+        def leaks(texts: pa.Array, known: Benchmark = known) -> np.ndarray:
+            out = np.zeros(len(texts), bool)
+            out[[row for row, *_ in known.leaks(texts, min_coverage)]] = True
+            return out
+
+        docs = docs.where(~text_column(leaks, "boolean")("text"))
+    return docs

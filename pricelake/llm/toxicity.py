@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricelake.llm.frames import map_texts
+from pricelake.llm.frames import map_texts, text_column
 from pricelake.llm.spans import IS_PUNCTUATION, words
 
 
@@ -166,12 +166,6 @@ def train_toxicity(
     return WordModel(vocabulary, weight, bias)
 
 
-def score_toxicity(docs: DataFrame, model: WordModel, columns: list[str]) -> DataFrame:
-    """The named columns of every document with ``score``, from 0 to 1; a null text counts as empty."""
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*columns).schema)
-
-    def run(part: pa.RecordBatch) -> pa.RecordBatch:
-        arrays = [part[c] for c in columns] + [pa.array(model.score(part["text"]))]
-        return pa.RecordBatch.from_arrays(arrays, names=[*columns, "score"])
-
-    return map_texts(docs, list(dict.fromkeys([*columns, "text"])), run, f"{schema}, score double")
+def toxicity_score(text: Column, model: WordModel) -> Column:
+    """A text's score from 0 to 1; a null text counts as empty."""
+    return text_column(model.score, "double")(text)
