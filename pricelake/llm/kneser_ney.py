@@ -129,22 +129,23 @@ def perplexities(docs: DataFrame, table: np.ndarray, columns: list[str]) -> Data
     return map_texts(docs, list(dict.fromkeys([*columns, "text"])), run, f"{fields}, perplexity double")
 
 
-def judge_quality(docs: DataFrame, trusted: DataFrame, quantile: float = 0.99) -> DataFrame:
+def judge_quality(docs: DataFrame, trusted: DataFrame, quantile: float = 0.99, slack: float = 1.1) -> DataFrame:
     """``doc_id``, ``lang``, ``perplexity``, ``threshold`` and ``keep`` of every document.
 
     ``docs`` has ``doc_id``, ``text`` and ``lang``; the model learns from the
     texts whose ``doc_id`` is in ``trusted``. A document is kept if its
     perplexity is at most the ``quantile`` of the trusted documents in its
-    language, or of all trusted ones if its language is null or has none. Empty
-    and null texts have no perplexity and are not kept. Without trusted texts
-    there is no threshold, and every text is kept.
+    language, or of all trusted ones if its language is null or has none, times
+    ``slack``, as the model knows the texts that it was trained on a little
+    better than others. Empty and null texts have no perplexity and are not
+    kept. Without trusted texts there is no threshold, and every text is kept.
     """
     ids = trusted.select("doc_id").where(F.col("doc_id").isNotNull()).distinct()
     # Trusted documents are a share of the corpus, so they are never few enough to broadcast.
     texts = docs.select("doc_id", "text").join(ids.hint("merge"), "doc_id", "left_semi")
     table = model_table(stored(count_grams(texts), "kneser_ney"))
     scored = stored(perplexities(docs, table, ["doc_id", "lang"]), "kneser_ney")
-    at = F.percentile_approx("perplexity", quantile, 10_000).alias("threshold")
+    at = (F.percentile_approx("perplexity", quantile, 10_000) * slack).alias("threshold")
     good = scored.join(ids, "doc_id", "left_semi")
     by_language = good.where(F.col("lang").isNotNull()).groupBy("lang").agg(at)
     overall = good.agg(at).first()["threshold"]
