@@ -31,15 +31,6 @@ def version_id(*parts: Column) -> Column:
     return F.md5(F.concat_ws("|", *[F.coalesce(p.cast("string"), F.lit("")) for p in parts]))
 
 
-def row_changed(old: str, new: str, columns: Iterable[str]) -> Column:
-    """True when any of ``columns`` differs between two aliased sides, NULL-safely."""
-    tests = [~F.col(f"{old}.{c}").eqNullSafe(F.col(f"{new}.{c}")) for c in columns]
-    out = F.lit(False)
-    for t in tests:
-        out = out | t
-    return out
-
-
 def differs_from_previous(columns: Iterable[str], window) -> Column:
     """True when any column differs NULL-safely from the previous row of ``window``."""
     out = F.lit(False)

@@ -60,8 +60,12 @@ def dim_product(history: DataFrame, brands: DataFrame, sellers: DataFrame, cats:
         F.to_date("valid_to_ts").alias("valid_to"),
         F.col("valid_to_ts").isNull().alias("is_current"),
     )
+    # Most versions have no brand id. A NULL matches nothing, so its rows may go anywhere:
+    # the second key spreads them over all tasks.
+    spread = F.when(F.col("brand_id").isNull(), F.pmod(F.xxhash64("product_key"), F.lit(1024))).otherwise(F.lit(0))
     out = (
-        h.join(brands.select("brand_id", "brand_key"), "brand_id", "left")
+        h.withColumn("spread", spread)
+        .join(brands.select("brand_id", "brand_key", F.lit(0).cast("long").alias("spread")), ["brand_id", "spread"], "left")
         .join(sellers.select("seller_id", "seller_key"), "seller_id", "left")
         .join(cats.select("category_id", "category_key"), "category_id", "left")
     )

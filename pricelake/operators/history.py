@@ -364,8 +364,7 @@ def history_violations(history: DataFrame, key: str = "product_id") -> DataFrame
         a.join(b, key)
         .where(
             (F.col("a_pos") < F.col("b_pos"))
-            & (F.col("a_end") > F.col("b_from"))
-            & (F.col("a_from") < F.col("b_end"))
+            & (F.greatest("a_from", "b_from") < F.least("a_end", "b_end"))
         )
         .select(F.lit("overlap").alias("rule"), key, F.col("b_scd").alias("scd_id"))
     )

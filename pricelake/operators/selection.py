@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.config import STATE_COLUMNS
-from pricelake.operators.cleaning import TYPED_TIE_BREAK
+from pricelake.operators.cleaning import TYPED_TIE_BREAK, typed_listings
 from pricelake.operators.dedupe import ascending, first_per_key
 from pricelake.schemas import READING_COLUMNS
 
@@ -24,6 +24,16 @@ def price_readings(typed: DataFrame, extra=()) -> DataFrame:
     return first_per_key(typed, ["product_id", "dt", "hour"], order).select(*cols)
 
 
+def chosen_listings(cleaned: DataFrame) -> DataFrame:
+    """The cleaned row behind each reading, typed.
+
+    The row is chosen before it is cast, so a value that does not fit its type
+    fails the job only in a row that is used.
+    """
+    order = ["category", "page"] + ["primary_category_name" if c == "category_name" else c for c in TYPED_TIE_BREAK]
+    return typed_listings(first_per_key(cleaned, ["product_id", "dt", "hour"], ascending(order)))
+
+
 def state_order():
     """Which row describes a product: first category alphabetically, then the latest."""
     return [

@@ -2,18 +2,33 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelake.config import DEFAULT_BASE_URL, STATE_COLUMNS
 from pricelake.operators.cleaning import clean_listings, cleaned_rows, typed_listings
-from pricelake.operators.selection import price_readings, product_state
+from pricelake.operators.selection import chosen_listings, product_state
 from pricelake.schemas import READING_COLUMNS
 from pricelake.sources import tables
 
 
-def raw_listings(spark: SparkSession, root: str) -> DataFrame:
-    return tables.listings(spark, root)
+def next_day(day: str) -> str:
+    return (dt.date.fromisoformat(day) + dt.timedelta(days=1)).isoformat()
+
+
+def raw_listings(spark: SparkSession, root: str, since: str | None = None, before: str | None = None) -> DataFrame:
+    """Raw listings, optionally of the days from ``since`` up to but not including ``before``.
+
+    Days are compared with the text labels, so the scan skips other days.
+    """
+    raw = tables.listings(spark, root)
+    if since is not None:
+        raw = raw.where(F.col("dt") >= since)
+    if before is not None:
+        raw = raw.where(F.col("dt") < before)
+    return raw
 
 
 def cleaned(spark: SparkSession, root: str, base_url: str = DEFAULT_BASE_URL) -> DataFrame:
@@ -30,7 +45,13 @@ def typed(spark: SparkSession, root: str, base_url: str = DEFAULT_BASE_URL) -> D
 STATE_CARRY = tuple(c for c in STATE_COLUMNS if c != "product_id") + ("category_slug", "badge_count")
 
 
-def wide_readings(spark: SparkSession, root: str, base_url: str = DEFAULT_BASE_URL) -> DataFrame:
+def wide_readings(
+    spark: SparkSession,
+    root: str,
+    base_url: str = DEFAULT_BASE_URL,
+    since: str | None = None,
+    before: str | None = None,
+) -> DataFrame:
     """Readings that also carry the product's attributes and category slug.
 
     Computed straight from the raw rows: one top-1 window picks the same row
@@ -41,21 +62,27 @@ def wide_readings(spark: SparkSession, root: str, base_url: str = DEFAULT_BASE_U
     can be built from these rows too, and readings, facts and history share
     the one shuffle of the raw rows.
     """
-    return price_readings(typed_listings(cleaned_rows(raw_listings(spark, root), base_url)), STATE_CARRY)
-
-
-def readings(spark: SparkSession, root: str, base_url: str = DEFAULT_BASE_URL, extra=()) -> DataFrame:
+    chosen = chosen_listings(cleaned_rows(raw_listings(spark, root, since, before), base_url))
+    return chosen.select(*READING_COLUMNS, *(c for c in STATE_CARRY if c not in READING_COLUMNS))
+
+
+def readings(
+    spark: SparkSession,
+    root: str,
+    base_url: str = DEFAULT_BASE_URL,
+    extra=(),
+    since: str | None = None,
+    before: str | None = None,
+) -> DataFrame:
     """One reading per product, day and hour."""
     cols = list(READING_COLUMNS) + [c for c in extra if c not in READING_COLUMNS]
-    return wide_readings(spark, root, base_url).select(*cols)
+    return wide_readings(spark, root, base_url, since, before).select(*cols)
 
 
 def state(spark: SparkSession, root: str, until=None, base_url: str = DEFAULT_BASE_URL, extra=()):
     """Product state (from readings, see :func:`wide_readings`), optionally only days up to ``until``."""
-    t = wide_readings(spark, root, base_url)
-    if until is not None:
-        t = t.where(F.col("dt") <= F.to_date(F.lit(until)))
-    return product_state(t, extra)
+    before = next_day(until) if until is not None else None
+    return product_state(wide_readings(spark, root, base_url, before=before), extra)
 
 
 def listing_days(spark: SparkSession, root: str) -> DataFrame:

@@ -122,12 +122,10 @@ def run_suite(
     paths: dict[str, str],
     failures_dir: str,
     where: dict[str, str] | None = None,
-    store_limit: int | None = None,
 ) -> DataFrame:
-    """Run the checks on published relations; store the failing rows of each failed check.
+    """Run the checks on published relations; store all failing rows of each failed check.
 
-    ``where`` gives a relation's checks a row filter (SQL text) and
-    ``store_limit`` caps how many failing rows are stored per check.
+    ``where`` gives a relation's checks a row filter (SQL text).
     """
     where = where or {}
     parts = []
@@ -145,7 +143,7 @@ def run_suite(
     report = spark.read.parquet(report_path)
     for r in report.where(~F.col("passed")).collect():
         rel = q.filtered(spark.read.parquet(paths[r["relation"]]), where.get(r["relation"]))
-        q.failing_rows(rel, r["check_name"], r["column_name"], store_limit).write.mode("overwrite").parquet(
+        q.failing_rows(rel, r["check_name"], r["column_name"]).write.mode("overwrite").parquet(
             os.path.join(failures_dir, f"{r['relation']}.{r['column_name']}.{r['check_name']}")
         )
     return report

@@ -61,7 +61,7 @@ def run_day(
     compact_cleaned(spark, read_cleaned(spark, cleaned_dir), day[:7], os.path.join(wh, "compacted"))
 
     # Snapshot before the marts: bring the history up to the day, then apply the day's snapshot.
-    typed = base.wide_readings(spark, root).where(F.col("dt") <= F.to_date(F.lit(day)))
+    typed = base.wide_readings(spark, root, before=base.next_day(day))
     runs = tables.snapshot_runs(spark, root)
     before = [t for t in snapshot_times(runs) if t.date() < dt.date.fromisoformat(day)]
     history = run_loop(spark, _start(spark, root, False), typed, runs, os.path.join(wh, "snapshot_loop"), times=before)

@@ -11,6 +11,7 @@ from pricelake.functions.listing import utc_instant
 from pricelake.operators import incremental as inc
 from pricelake.operators.changes import price_changes
 from pricelake.operators.enrich import parse_details
+from pricelake.operators.selection import product_state
 from pricelake.plans import base
 from pricelake.sources import tables
 from pricelake.sources.files import path_exists, swap_publish
@@ -40,9 +41,8 @@ def append_batch(spark: SparkSession, batch: DataFrame, target_path: str) -> Dat
 def incremental_append(spark: SparkSession, root: str) -> DataFrame:
     """Append a new day's readings to the stored readings table."""
     target_path = os.path.join(work_dir(spark, "incremental_append"), "price_readings")
-    readings = base.readings(spark, root)
-    append_batch(spark, readings.where(F.col("dt") < _day(BATCH_DAY)), target_path)
-    batch = readings.where(F.col("dt") == _day(BATCH_DAY))
+    append_batch(spark, base.readings(spark, root, before=BATCH_DAY), target_path)
+    batch = base.readings(spark, root, since=BATCH_DAY, before=base.next_day(BATCH_DAY))
     shuffled = batch.select(*reversed(batch.columns))
     return append_batch(spark, shuffled, target_path)
 
@@ -68,12 +68,9 @@ def incremental_delete_insert(spark: SparkSession, root: str) -> DataFrame:
 def incremental_merge(spark: SparkSession, root: str) -> DataFrame:
     """Upsert product state: known products take the batch's name, seller and thumbnail."""
     out = os.path.join(work_dir(spark, "incremental_merge"), "product_state")
-    t = base.wide_readings(spark, root)
-    from pricelake.operators.selection import product_state
-
-    target = product_state(t.where(F.col("dt") < _day(MERGE_DAY)))
+    target = product_state(base.wide_readings(spark, root, before=MERGE_DAY))
     target.write.parquet(out)
-    batch = product_state(t.where(F.col("dt") >= _day(MERGE_DAY)))
+    batch = product_state(base.wide_readings(spark, root, since=MERGE_DAY))
     merged = inc.merge(spark.read.parquet(out), batch, ["product_id"], update_columns=["name", "seller_id", "thumbnail_url"])
     swap_publish(spark, merged, out)
     return spark.read.parquet(out)
@@ -86,10 +83,10 @@ def incremental_overwrite(spark: SparkSession, root: str) -> DataFrame:
     days = [_day(d) for d in OVERWRITE_DAYS]
     in_days = F.col("dt").isin(*days)
     stale = readings.where(~in_days | (F.col("hour") == 0))
-    stale.repartition("dt").write.partitionBy("dt").parquet(out)
-    batch = readings.where(in_days)
+    stale.hint("rebalance", "dt").write.partitionBy("dt").parquet(out)
+    batch = base.readings(spark, root, since=min(OVERWRITE_DAYS), before=base.next_day(max(OVERWRITE_DAYS))).where(in_days)
     (
-        batch.repartition("dt")
+        batch.hint("rebalance", "dt")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("dt")
@@ -102,12 +99,11 @@ def incremental_overwrite(spark: SparkSession, root: str) -> DataFrame:
 def incremental_schema_change(spark: SparkSession, root: str) -> DataFrame:
     """Append a drifted batch, adding its new columns to the stored table."""
     out = os.path.join(work_dir(spark, "incremental_schema_change"), "price_readings")
-    readings = base.readings(spark, root)
-    target = readings.where(F.col("dt") < _day(BATCH_DAY)).drop("badge_count")
+    target = base.readings(spark, root, before=BATCH_DAY).drop("badge_count")
     target.write.parquet(out)
     # The stored table no longer carries badge_count, so the drifted batch does not either.
     batch = (
-        readings.where(F.col("dt") >= _day(BATCH_DAY))
+        base.readings(spark, root, since=BATCH_DAY)
         .withColumn("effective_price", F.when(F.col("price") != 0, F.col("price")))
         .drop("page", "badge_count")
     )
@@ -121,11 +117,10 @@ def incremental_schema_change(spark: SparkSession, root: str) -> DataFrame:
 def incremental_price_changes(spark: SparkSession, root: str) -> DataFrame:
     """Price changes of a new batch against each product's stored last reading."""
     state_dir = work_dir(spark, "incremental_price_changes")
-    readings = base.readings(spark, root)
     carried_path = os.path.join(state_dir, "last_reading_before")
-    inc.last_reading(readings.where(F.col("dt") < _day(BATCH_DAY))).write.parquet(carried_path)
+    inc.last_reading(base.readings(spark, root, before=BATCH_DAY)).write.parquet(carried_path)
     carried = spark.read.parquet(carried_path)
-    batch = readings.where(F.col("dt") >= _day(BATCH_DAY))
+    batch = base.readings(spark, root, since=BATCH_DAY)
     inc.last_reading(carried.unionByName(batch)).write.parquet(os.path.join(state_dir, "last_reading_after"))
     return inc.changes_since(carried, batch)
 
@@ -136,7 +131,8 @@ def late_reading_repair(spark: SparkSession, root: str) -> DataFrame:
     readings = base.readings(spark, root)
     late = _day(LATE_DAY)
     price_changes(readings.where(F.col("dt") != late)).write.parquet(out)
-    affected = readings.where(F.col("dt") == late).select("product_id").distinct()
+    late_batch = base.readings(spark, root, since=LATE_DAY, before=base.next_day(LATE_DAY))
+    affected = late_batch.select("product_id").distinct()
     repaired = price_changes(readings.join(affected, "product_id", "left_semi"))
     stored = spark.read.parquet(out)
     patched = stored.join(affected, "product_id", "left_anti").unionByName(repaired)

@@ -11,11 +11,12 @@ snapshot times computed by :func:`pricelake.operators.history.state_changes`.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from pricelake.config import HISTORY_COLUMNS
 from pricelake.operators import history as hist
@@ -28,19 +29,25 @@ from pricelake.session import work_dir
 DONE = "_SUCCESS"
 
 
-def _step_dir(loop_dir: str, i: int) -> str:
-    return os.path.join(loop_dir, "steps", f"step={i}")
+def step_dirs(loop_dir: str, times: list[dt.datetime]) -> list[str]:
+    """A folder per snapshot time, named for the time and for all times before it.
 
+    A snapshot builds on those before it. One that is recorded late therefore
+    gives every later step a new folder, and they are applied again.
+    """
+    out, chain = [], ""
+    for t in times:
+        chain = hashlib.md5(f"{chain}|{t.isoformat()}".encode()).hexdigest()
+        out.append(os.path.join(loop_dir, "steps", f"{t:%Y%m%dT%H%M%S}-{chain[:12]}"))
+    return out
 
-def last_finished_step(spark: SparkSession, loop_dir: str, n_steps: int) -> int:
-    """Index of the last snapshot whose history was written completely (-1 if none)."""
-    last = -1
-    for i in range(n_steps):
-        if path_exists(spark, os.path.join(_step_dir(loop_dir, i), DONE)):
-            last = i
-        else:
-            break
-    return last
+
+def finished_steps(spark: SparkSession, steps: list[str]) -> int:
+    """How many steps, from the first on, were written completely."""
+    for i, step in enumerate(steps):
+        if not path_exists(spark, os.path.join(step, DONE)):
+            return i
+    return len(steps)
 
 
 def snapshot_times(snapshot_runs: DataFrame) -> list[dt.datetime]:
@@ -56,36 +63,35 @@ def run_loop(
     loop_dir: str,
     tombstones: bool = False,
     window_days: int = 7,
-    stop_after: int | None = None,
     times: list | None = None,
 ) -> DataFrame:
     """Apply the snapshot at every recorded time in order, persisting after each one.
 
-    With ``tombstones`` a key counts as absent at time t when it has no
-    listing in the ``window_days`` days ending on t's day. Returns the final
-    history; ``stop_after`` stops early (as a crash would) after that many
-    steps of this call.
+    Called again with the same ``loop_dir``, it continues after the last
+    finished snapshot, on the listings given now. With ``tombstones`` a key
+    counts as absent at time t when it has no listing in the ``window_days``
+    days ending on t's day. Returns the history after the last time.
     """
     times = times if times is not None else snapshot_times(snapshot_runs)
-    events_path = os.path.join(loop_dir, "state_changes")
-    if not path_exists(spark, os.path.join(events_path, DONE)):
-        # Stored by snapshot time, so each step reads only its own changes.
-        (
-            hist.state_changes(typed, hist.snapshot_schedule(snapshot_runs))
-            .repartition(hist.VIS)
-            .write.mode("overwrite")
-            .partitionBy(hist.VIS)
-            .parquet(events_path)
-        )
+    steps = step_dirs(loop_dir, times)
+    done = finished_steps(spark, steps)
+    if done == len(times):
+        return current_history(spark, start, steps)
+    # What the listings given now say about each snapshot time, stored for this call only.
+    inputs = os.path.join(loop_dir, "inputs", uuid.uuid4().hex)
+    events_path = os.path.join(inputs, "state_changes")
+    (
+        hist.state_changes(typed, hist.snapshot_schedule(snapshot_runs))
+        .hint("rebalance", hist.VIS)
+        .write.partitionBy(hist.VIS)
+        .parquet(events_path)
+    )
     events = spark.read.parquet(events_path).withColumn(hist.VIS, F.col(hist.VIS).cast("timestamp_ntz"))
     if tombstones:
-        days_path = os.path.join(loop_dir, "product_days")
-        if not path_exists(spark, os.path.join(days_path, DONE)):
-            typed.select("product_id", "dt").distinct().write.mode("overwrite").parquet(days_path)
+        days_path = os.path.join(inputs, "product_days")
+        typed.select("product_id", "dt").distinct().write.parquet(days_path)
         product_days = spark.read.parquet(days_path)
-    done = last_finished_step(spark, loop_dir, len(times))
-    steps = 0
-    for i in range(done + 1, len(times)):
+    for i in range(done, len(times)):
         t = times[i]
         at = F.lit(t).cast("timestamp_ntz")
         if tombstones:
@@ -94,40 +100,37 @@ def run_loop(
             present = product_days.where((F.col("dt") <= day) & (F.col("dt") > F.date_sub(day, window_days))).select("product_id").distinct()
             source = source.join(present, "product_id", "left_semi")
             # Any open live version may depart, so the step sees every open version.
-            opened = current_history(spark, start, loop_dir, i - 1).where(F.col("valid_to_ts").isNull())
+            opened = current_history(spark, start, steps[:i]).where(F.col("valid_to_ts").isNull())
             nxt = hist.apply_snapshot_tombstones(opened, source, t)
         else:
             # A key's state changes only at its state-change times, so the keys
             # changing at t are the whole effective source of this step, and
             # only their open versions can change.
             source = events.where(F.col(hist.VIS) == at).drop(hist.VIS)
-            touched = current_history(spark, start, loop_dir, i - 1, keys=source.select("product_id"))
+            touched = current_history(spark, start, steps[:i], keys=source.select("product_id"))
             nxt = hist.apply_snapshot(touched.where(F.col("valid_to_ts").isNull()), source, t, check_as_of=False)
         # The step's change rows: versions it closed or opened.
         delta = nxt.where((F.col("valid_to_ts") == at) | (F.col("valid_from_ts") == at))
-        delta.write.mode("overwrite").parquet(_step_dir(loop_dir, i))
-        steps += 1
-        if stop_after is not None and steps >= stop_after:
-            break
-    return current_history(spark, start, loop_dir, len(times) - 1)
+        delta.write.mode("overwrite").parquet(steps[i])
+    return current_history(spark, start, steps)
 
 
 def current_history(
-    spark: SparkSession, start: DataFrame, loop_dir: str, upto: int, keys: DataFrame | None = None
+    spark: SparkSession, start: DataFrame, steps: list[str], keys: DataFrame | None = None
 ) -> DataFrame:
-    """The history after step ``upto``: the stored history with every finished step's change rows.
+    """The stored history with the change rows of the given steps, which are in order.
 
     Each step writes only the versions it closed or opened, so a step costs
     its changes, not a copy of the whole history. A version's current row is
     its row from the latest step that wrote it. ``keys`` restricts the result
     to some products (a semi-join applied before the fold).
     """
-    rows = start.withColumn("__step", F.lit(-1))
-    steps_dir = os.path.join(loop_dir, "steps")
-    if upto >= 0 and path_exists(spark, steps_dir):
-        schema = T.StructType(start.schema.fields + [T.StructField("step", T.IntegerType())])
-        written = spark.read.schema(schema).option("basePath", steps_dir).parquet(steps_dir)
-        rows = rows.unionByName(written.where(F.col("step") <= upto).withColumnRenamed("step", "__step"))
+    rows = start.withColumn("__step", F.lit(""))
+    if steps:
+        written = spark.read.schema(start.schema).parquet(*steps)
+        # Folder names start with the snapshot time, so they sort by it.
+        step = F.element_at(F.split(F.col("_metadata.file_path"), "/"), -2)
+        rows = rows.unionByName(written.withColumn("__step", step))
     if keys is not None:
         rows = rows.join(keys.distinct(), "product_id", "left_semi")
     latest = first_per_key(rows, ["scd_id"], [F.col("__step").desc()])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,11 +12,12 @@ from pricelake.config import FAR_FUTURE, HISTORY_COLUMNS, TRACKED_COLUMNS
 from pricelake.operators import dimensions as dims
 from pricelake.operators import facts
 from pricelake.operators import history as hist
+from pricelake.operators.cleaning import typed_listings
 from pricelake.operators.enrich import enrich_from_detail as enrich
 from pricelake.operators.selection import product_state
 from pricelake.plans import base
 from pricelake.sources import tables
-from pricelake.sources.files import swap_publish
+from pricelake.sources.files import path_exists, swap_publish
 from pricelake.session import work_dir
 
 DEFAULT_AS_OF = "2026-08-01 23:59:59"
@@ -60,8 +62,19 @@ def dim_seller(spark: SparkSession, root: str) -> DataFrame:
 
 def dim_product(spark: SparkSession, root: str) -> DataFrame:
     """One row per product version with keys to brand, seller and category."""
+    # History and dimensions all start from the cleaned listings, which are made once.
+    path = os.path.join(work_dir(spark, "dim_product"), "cleaned")
+    base.cleaned(spark, root).write.parquet(path)
+    cleaned = spark.read.parquet(path)
+    typed = typed_listings(cleaned)
+    details = enrich(cleaned, tables.detail_responses(spark, root)).withColumn(
+        "crawled_at", F.substring("crawled_at", 1, 19).cast("timestamp_ntz")
+    )
     return dims.dim_product(
-        scd2_replay(spark, root), dim_brand(spark, root), dim_seller(spark, root), dim_category(spark, root)
+        hist.replay_history(typed, tables.snapshot_runs(spark, root), days=base.listing_days(spark, root)),
+        dims.latest_name_dimension(details, "brand_id", "brand_name", "brand_key"),
+        dims.latest_name_dimension(details, "seller_id", "seller_name", "seller_key"),
+        dims.latest_name_dimension(typed, "category_id", "category_name", "category_key"),
     )
 
 
@@ -109,11 +122,19 @@ def publish_history(spark: SparkSession, history: DataFrame, target: str) -> Dat
     return spark.read.parquet(target)
 
 
-def daily_snapshot(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Apply one snapshot of current attributes to the stored history and publish the result."""
-    stored = _stored_history(spark, root)
+def daily_snapshot(
+    spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, target: str | None = None
+) -> DataFrame:
+    """Apply one snapshot of current attributes to the stored history and publish the result.
+
+    ``target`` is the history that is read and then replaced; the first run
+    starts it from the folder's ``product_history``. Without a target the result
+    goes to a new folder. A failed run leaves the target as it was.
+    """
+    target = target or os.path.join(work_dir(spark, "daily_snapshot"), "product_history")
+    stored = spark.read.parquet(target) if path_exists(spark, target) else _stored_history(spark, root)
     nxt = hist.apply_snapshot(stored, _source_at(spark, root, as_of), as_of)
-    return publish_history(spark, nxt, work_dir(spark, "daily_snapshot") + "/product_history")
+    return publish_history(spark, nxt, target)
 
 
 def scd2_hard_deletes_invalidate(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:

@@ -184,6 +184,3 @@ DETAIL_PAYLOAD = T.StructType(
         ),
     ]
 )
-
-# One stored listing-page response: {"data": [items], "paging": {...}}.
-PAGE_PAYLOAD = T.StructType([T.StructField("data", T.ArrayType(RAW_LISTING))])

@@ -19,21 +19,9 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def list_files(spark: SparkSession, path: str, suffix: str = "") -> list[str]:
-    """Data files under ``path`` (recursively), for reports on written output."""
+def is_folder(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return []
-    it = fs.listFiles(p, True)
-    out = []
-    while it.hasNext():
-        name = it.next().getPath().toString()
-        base = name.rsplit("/", 1)[-1]
-        if base.startswith(("_", ".")):
-            continue
-        if name.endswith(suffix):
-            out.append(name)
-    return out
+    return bool(fs.getFileStatus(p).isDirectory())
 
 
 def write_partitions(
@@ -45,11 +33,11 @@ def write_partitions(
 ) -> None:
     """Write ``df`` partitioned by ``partition_by``, replacing only the partitions it holds.
 
-    Rows are first clustered by the partition columns so each partition is
-    written by one task as one file, not one small file per task.
+    Rows are first clustered by the partition columns, so that small partitions
+    become one file each and large ones are split over several tasks.
     """
     writer = (
-        df.repartition(*partition_by)
+        df.hint("rebalance", *partition_by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)

@@ -20,6 +20,7 @@ from pricelake.operators.cleaning import cleaned_order, cleaned_rows
 from pricelake.operators.dedupe import ascending, first_per_key
 from pricelake.operators.ingest import classify_lines
 from pricelake.schemas import RAW_LISTING
+from pricelake.sources.files import path_exists, swap_publish
 
 LANDED_LINES = T.StructType(
     [
@@ -115,7 +116,7 @@ class StreamIngest:
         raw = self.bronze_rows().join(keys, LABELS, "left_semi")
         cleaned = first_per_key(cleaned_rows(raw), ["product_id", *LABELS], cleaned_order())
         (
-            cleaned.repartition(*LABELS)
+            cleaned.hint("rebalance", *LABELS)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*LABELS)
@@ -176,8 +177,6 @@ class StreamPriceChanges:
         return first_per_key(rows, ["product_id", "dt", "hour"], ascending(list(READING_ORDER)))
 
     def _stored_readings(self, keys: DataFrame) -> DataFrame:
-        from pricelake.sources.files import path_exists
-
         if not path_exists(self.spark, self.readings):
             return self.spark.createDataFrame([], READINGS)
         stored = self.spark.read.schema(READINGS).parquet(self.readings)
@@ -210,7 +209,7 @@ class StreamPriceChanges:
         ensure_spark_checkpoint(self.spark)
         merged = merged.checkpoint(eager=True)
         (
-            merged.repartition("bucket")
+            merged.hint("rebalance", "bucket")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("bucket")
@@ -230,7 +229,7 @@ class StreamPriceChanges:
         )
         (
             ch.unionByName(markers)
-            .repartition("bucket")
+            .hint("rebalance", "bucket")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("bucket")
@@ -244,10 +243,10 @@ class StreamPriceChanges:
 
     def result(self) -> DataFrame:
         schema = "product_id bigint, dt string, hour string, old_price bigint, new_price bigint, bucket int"
-        try:
-            df = self.spark.read.schema(schema).parquet(self.changes)
-        except Exception:
-            df = self.spark.createDataFrame([], schema)
+        if not path_exists(self.spark, self.changes):
+            # No line has landed yet.
+            return self.spark.createDataFrame([], schema).drop("bucket")
+        df = self.spark.read.schema(schema).parquet(self.changes)
         return df.where(F.col("product_id").isNotNull()).drop("bucket")
 
 
@@ -270,7 +269,8 @@ class StreamGateCounts:
         )
 
         def publish(df: DataFrame, batch_id: int) -> None:
-            df.write.mode("overwrite").parquet(self.table)
+            # Readers see the counts before or after this batch, never a half-written table.
+            swap_publish(self.spark, df, self.table)
 
         _run(counts.writeStream.outputMode("complete").foreachBatch(publish), self.checkpoint)
 

@@ -5,19 +5,11 @@ import sys
 import tempfile
 
 import pytest
+from datasets import data_dir
 
 ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 if ROOT not in sys.path:
     sys.path.insert(0, ROOT)
-TESTS = os.path.dirname(os.path.abspath(__file__))
-if TESTS not in sys.path:
-    sys.path.insert(0, TESTS)
-
-
-def data_dir(scale: str) -> str:
-    """A stored-table folder under ``TEST_DATA_DIR`` (sf0.001, sf0.01, sf0.1 or odd)."""
-    base = os.environ["TEST_DATA_DIR"]
-    return os.path.join(base, scale)
 
 
 @pytest.fixture(scope="session")

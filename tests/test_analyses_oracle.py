@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import data_dir
+from datasets import data_dir
 from oracle import assert_same_rows, duck
 
 from pricelake.plans import analyses

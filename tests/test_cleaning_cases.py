@@ -1,99 +1,72 @@
-"""The cleaning behaviours, each on one base row with some fields overridden."""
+"""Each cleaning rule on the fewest fields that show it."""
 
 from __future__ import annotations
 
-from rows import base_row, raw_frame
-
-from pricelake.config import DEFAULT_BASE_URL
-from pricelake.operators.cleaning import clean_listings, typed_listings
-
-
-def clean(spark, *rows):
-    return clean_listings(raw_frame(spark, list(rows))).collect()
-
-
-def test_list_price_falls_back_on_zero(spark):
-    (r,) = clean(spark, base_row(list_price=0, original_price=999000))
-    assert r["list_price"] == 999000
-
-
-def test_list_price_kept_when_set(spark):
-    (r,) = clean(spark, base_row(list_price=150000, original_price=999000))
-    assert r["list_price"] == 150000
-
-
-def test_list_price_null_falls_back_then_zero(spark):
-    (a,) = clean(spark, base_row(list_price=None, original_price=5))
-    (b,) = clean(spark, base_row(list_price=None, original_price=None))
-    assert (a["list_price"], b["list_price"]) == (5, 0)
-
-
-def test_authentic_badge(spark):
-    (r,) = clean(spark, base_row(badges_new=[{"code": "authentic_brand", "text": None}]))
-    assert r["is_authentic"] is True and r["badge_count"] == 1
-
-
-def test_delivery_badge_only_is_not_authentic_despite_tracking_flag(spark):
-    (r,) = clean(spark, base_row(badges_new=[{"code": "fast_delivery", "text": "2h"}]))
-    assert r["is_authentic"] is False
-
-
-def test_null_badges(spark):
-    (r,) = clean(spark, base_row(badges_new=None))
-    assert r["is_authentic"] is False and r["badge_count"] == 0
-
-
-def test_badge_with_null_code_and_empty_list(spark):
-    (a,) = clean(spark, base_row(badges_new=[{"code": None, "text": "x"}]))
-    (b,) = clean(spark, base_row(badges_new=[]))
-    assert (a["is_authentic"], a["badge_count"]) == (False, 1)
-    assert (b["is_authentic"], b["badge_count"]) == (False, 0)
-
-
-def test_url(spark):
-    (r,) = clean(spark, base_row(id=279225805, url_key="ao-so-mi"))
-    assert r["url"] == f"{DEFAULT_BASE_URL}ao-so-mi-p279225805.html"
-    (n,) = clean(spark, base_row(url_key=None))
-    assert n["url"] is None
-
-
-def test_identical_rows_collapse(spark):
-    assert len(clean(spark, base_row(), base_row())) == 1
-
-
-def test_same_product_other_hour_kept(spark):
-    assert len(clean(spark, base_row(hour="06"), base_row(hour="12"))) == 2
-
-
-def test_repeat_on_later_page_keeps_smallest_page(spark):
-    rows = clean(spark, base_row(_page=3, price=1), base_row(_page=2, price=2))
-    assert [(r["page"], r["price"]) for r in rows] == [(2, 2)]
-
-
-def test_metadata_passed_through(spark):
-    (r,) = clean(spark, base_row(_category_id=1846, _page=3))
-    assert (r["category_id"], r["page"], r["crawled_at"]) == (1846, 3, "2026-08-22T06:00:02+00:00")
-
-
-def test_unknown_fields_are_null_placeholders(spark):
-    (r,) = clean(spark, base_row())
-    assert r["brand_id"] is None and r["seller_name"] is None
-
-
-def test_nested_category_lifted(spark):
-    (r,) = clean(spark, base_row())
-    assert r["primary_category_name"] == "Laptops"
-    (n,) = clean(spark, base_row(visible_impression_info=None))
-    assert n["primary_category_name"] is None
-
-
-def test_zero_price_stays(spark):
-    (r,) = clean(spark, base_row(price=0))
-    assert r["price"] == 0
-
-
-def test_typed_casts(spark):
-    (r,) = typed_listings(clean_listings(raw_frame(spark, [base_row()]))).collect()
-    assert r["hour"] == 6 and str(r["dt"]) == "2026-08-22"
-    assert str(r["crawled_at"]) == "2026-08-22 06:00:02"
-    assert r["category_slug"] == "laptop" and r["category_name"] == "Laptops"
+import datetime as dt
+
+import pytest
+from rows import item, raw_frame
+
+from pricelake.operators.cleaning import clean_listings, cleaned_rows, typed_listings
+from pricelake.operators.selection import chosen_listings
+
+OWN, FAST = {"code": "authentic_brand", "text": None}, {"code": "ships_today", "text": "today"}
+
+
+def tracked(**amplitude):
+    names = ("is_authentic", "primary_category_name", "category_l1_name", "category_l2_name", "seller_type")
+    return {"amplitude": {n: amplitude.get(n) for n in names}}
+
+
+@pytest.mark.parametrize(
+    "given,expected",
+    [
+        # A real list price counts; 0 and NULL fall back to the price before the discount, then to 0.
+        ({"list_price": 72_000, "original_price": 81_000}, {"list_price": 72_000}),
+        ({"list_price": 0, "original_price": 81_000}, {"list_price": 81_000}),
+        ({"original_price": 81_000}, {"list_price": 81_000}),
+        ({}, {"list_price": 0}),
+        # Only the badge says that goods are authentic, whatever the tracking block says.
+        ({"badges_new": [FAST, OWN]}, {"is_authentic": True, "badge_count": 2}),
+        ({"badges_new": [FAST], "visible_impression_info": tracked(is_authentic=1)}, {"is_authentic": False, "badge_count": 1}),
+        ({"badges_new": [{"code": None, "text": None}]}, {"is_authentic": False, "badge_count": 1}),
+        ({"badges_new": []}, {"is_authentic": False, "badge_count": 0}),
+        ({}, {"is_authentic": False, "badge_count": 0}),
+        # A page address needs the product's text key.
+        ({"id": 88, "url_key": "am-dun"}, {"url": "https://shop.example.test/am-dun-p88.html"}),
+        ({"id": 88}, {"url": None}),
+        # Nested fields are lifted out; fields that listings lack are NULL.
+        ({"quantity_sold": {"text": "12 sold", "value": 12}}, {"quantity_sold": 12}),
+        ({"visible_impression_info": tracked(primary_category_name="Kettles")}, {"primary_category_name": "Kettles"}),
+        ({}, {"primary_category_name": None, "quantity_sold": None, "brand_id": None, "seller_name": None}),
+        # Prices of 0 mark stock-outs and stay; collection fields pass through.
+        ({"price": 0}, {"price": 0}),
+        ({"_category_id": 9, "_page": 17}, {"category_id": 9, "page": 17, "crawled_at": "2026-09-03T11:00:00+00:00"}),
+    ],
+)
+def test_rule(spark, given, expected):
+    (row,) = clean_listings(raw_frame(spark, [item(**given)])).collect()
+    assert {name: row[name] for name in expected} == expected
+
+
+def test_one_row_per_product_run_and_category(spark):
+    rows = [item(_page=9, price=31), item(_page=5, price=32), item(_page=5, price=32), item(hour="00"), item(category="pots")]
+    kept = clean_listings(raw_frame(spark, rows)).collect()
+    assert sorted((r["hour"], r["category"], r["page"], r["price"]) for r in kept) == [
+        ("00", "kettles", 4, None),
+        ("18", "kettles", 5, 32),
+        ("18", "pots", 4, None),
+    ]
+
+
+def test_types(spark):
+    (row,) = typed_listings(clean_listings(raw_frame(spark, [item()]))).collect()
+    assert (row["dt"], row["hour"], row["category_slug"]) == (dt.date(2026, 9, 3), 18, "kettles")
+    assert row["crawled_at"] == dt.datetime(2026, 9, 3, 11)
+
+
+def test_a_value_too_large_fails_only_in_a_row_that_is_used(spark):
+    too_many = {"text": None, "value": 1 << 40}
+    rows = [item(_page=1, price=5), item(_page=2, quantity_sold=too_many)]
+    (row,) = chosen_listings(cleaned_rows(raw_frame(spark, rows))).collect()
+    assert (row["page"], row["price"]) == (1, 5)

@@ -8,7 +8,7 @@ import os
 import tempfile
 
 import pytest
-from conftest import data_dir
+from datasets import data_dir
 from pyspark.sql import functions as F
 
 from pricelake.operators.cleaning import clean_listings

@@ -18,7 +18,7 @@ CASES = [
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_reference_sql(spark, scale, name, job, sql):
-    from conftest import data_dir
+    from datasets import data_dir
 
     root = data_dir(scale)
     n = assert_same_rows(job(spark, root), duck(root), sql)

@@ -84,7 +84,7 @@ SNAP_TIMES = st.lists(st.tuples(st.integers(1, 6), st.integers(0, 1)), min_size=
 def test_replay_equals_snapshot_loop(spark, listings, snaps):
     import datetime as dt
 
-    from rows import base_row, raw_frame
+    from rows import item, raw_frame
 
     from pricelake.operators.cleaning import clean_listings, typed_listings
     from pricelake.operators.history import apply_snapshot, replay_history
@@ -92,7 +92,7 @@ def test_replay_equals_snapshot_loop(spark, listings, snaps):
     from pricelake.schemas import HISTORY
 
     raw = [
-        base_row(
+        item(
             id=p,
             dt=f"2026-08-0{d}",
             hour=h,

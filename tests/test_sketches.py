@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import data_dir
+from datasets import data_dir
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 

@@ -7,7 +7,7 @@ import hashlib
 import tempfile
 
 import pandas as pd
-from conftest import data_dir
+from datasets import data_dir
 
 from pricelake.config import HISTORY_COLUMNS, STATE_COLUMNS, TRACKED_COLUMNS
 from pricelake.plans import base, snapshots

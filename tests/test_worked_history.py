@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import functions as F
-from rows import base_row, raw_frame
+from rows import item, raw_frame
 
 from pricelake.functions.keys import surrogate_key
 from pricelake.operators import quality as q
@@ -32,7 +32,7 @@ SNAPSHOTS = ["2026-08-21 23:59:59", "2026-08-22 23:59:59", "2026-08-24 23:59:59"
 
 def typed(spark):
     raw = [
-        base_row(
+        item(
             id=p,
             name=f"product {p}",
             url_key=f"product-{p}",
