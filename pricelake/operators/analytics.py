@@ -259,3 +259,86 @@ def category_price_index(readings: DataFrame, base: float = 100.0) -> DataFrame:
         F.exp("__avg_log").alias("day_change"),
         (F.lit(base) * F.exp(F.coalesce(F.sum("__avg_log").over(wc), F.lit(0.0)))).alias("price_index"),
     )
+
+
+def seller_share(cleaned: DataFrame) -> DataFrame:
+    """Each seller's share of a category's listings and of its discounted ones, per day.
+
+    Listings without a seller form one group. The shares of a category and day
+    add up to 1; without any discounted listing the discounted share is NULL.
+    """
+    per_seller = cleaned.groupBy("category_id", "dt", "seller_id").agg(
+        F.count(F.lit(1)).alias("listings"), F.count_if(F.col("discount_rate") > 0).alias("discounted")
+    )
+    whole = Window.partitionBy("category_id", "dt")
+    return per_seller.withColumn(
+        "listing_share", F.col("listings") / F.sum("listings").over(whole)
+    ).withColumn("discounted_share", F.try_divide(F.col("discounted").cast("double"), F.sum("discounted").over(whole)))
+
+
+def sales_estimate(readings: DataFrame) -> DataFrame:
+    """Units sold and revenue per category and day, from the growth of sold counters.
+
+    A counter that falls adds nothing, and a product's first counter only sets
+    the start. Units are priced at the product's latest price above 0.
+    """
+    by_product = Window.partitionBy("product_id").orderBy("dt", "hour")
+    so_far = by_product.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    unit_price = F.coalesce(F.last(F.when(F.col("price") > 0, F.col("price")), ignorenulls=True).over(so_far), F.lit(0))
+    before = F.lag("quantity_sold").over(by_product)
+    grown = F.when(before.isNotNull(), F.greatest(F.col("quantity_sold") - before, F.lit(0))).cast("long")
+    return (
+        readings.withColumn("unit_price", unit_price)
+        .where(F.col("quantity_sold").isNotNull())
+        .withColumn("units", grown)
+        .where(F.col("units").isNotNull())
+        .groupBy("category_id", "dt")
+        .agg(
+            F.count_distinct(F.when(F.col("units") > 0, F.col("product_id"))).alias("selling_products"),
+            F.sum("units").alias("units"),
+            F.sum(F.col("units") * F.col("unit_price")).alias("revenue"),
+        )
+    )
+
+
+def genuine_discounts(readings: DataFrame, days: int = 30) -> DataFrame:
+    """Every promotion with the lowest price of the ``days`` days before it.
+
+    A promotion is a run of readings with a discount rate. It is genuine if its
+    lowest price is below every price before it; readings at price 0 are
+    stock-outs and do not count.
+    """
+    by_product = Window.partitionBy("product_id").orderBy("dt", "hour")
+    by_day = Window.partitionBy("product_id").orderBy(F.unix_date("dt")).rangeBetween(-days, -1)
+    same_day = Window.partitionBy("product_id", "dt").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    priced = readings.where(F.col("price") > 0).withColumn("promoted", F.coalesce(F.col("discount_rate") > 0, F.lit(False)))
+    priced = priced.select(
+        "*",
+        F.count_if(~F.col("promoted")).over(by_product).alias("run"),
+        F.least(F.min("price").over(by_day), F.min("price").over(same_day)).alias("lowest_before"),
+    )
+    first = F.min(F.struct("dt", "hour", "lowest_before"))
+    last = F.max(F.struct("dt", "hour"))
+    return (
+        priced.where("promoted")
+        .groupBy("product_id", "run")
+        .agg(
+            first.alias("first"),
+            last.alias("last"),
+            F.count(F.lit(1)).alias("readings"),
+            F.max("discount_rate").alias("claimed_rate"),
+            F.min("price").alias("promo_price"),
+        )
+        .select(
+            "product_id",
+            F.col("first.dt").alias("start_dt"),
+            F.col("first.hour").alias("start_hour"),
+            F.col("last.dt").alias("end_dt"),
+            F.col("last.hour").alias("end_hour"),
+            "readings",
+            "claimed_rate",
+            "promo_price",
+            F.col("first.lowest_before").alias("prior_low"),
+            (F.col("promo_price") < F.col("first.lowest_before")).alias("genuine"),
+        )
+    )

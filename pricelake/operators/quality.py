@@ -91,3 +91,27 @@ def grade_checks(report: DataFrame, warn_over: int = 0, error_over: int = 0) ->
 def filtered(df: DataFrame, where: str | None) -> DataFrame:
     """A check's rows after its optional row filter (SQL text)."""
     return df.where(where) if where else df
+
+
+def failures_of(kind: str, df: DataFrame, column: str, against) -> tuple[DataFrame, DataFrame]:
+    """All failing rows of one check, and one row with its number of ``failures``.
+
+    ``kind`` is not_null, unique, accepted_values (``against``: the list) or
+    relationships (``against``: a one-column table of known values). Rows are
+    counted for not_null and relationships, distinct values for the others.
+    Except in not_null, NULLs pass.
+    """
+    value, known = F.col(column), F.col(column).isNotNull()
+    if kind == "not_null":
+        rows = df.where(value.isNull())
+    elif kind == "unique":
+        rows = df.join(duplicate_keys(df.select(column), [column]).select(column), column, "left_semi")
+    elif kind == "accepted_values":
+        rows = df.where(known & ~value.isin(list(against)))
+    elif kind == "relationships":
+        parent = against.select(F.col(against.columns[0]).alias(column)).distinct()
+        rows = df.where(known).join(parent, column, "left_anti")
+    else:
+        raise ValueError(f"unknown check {kind}")
+    count = F.count_distinct(value) if kind in ("unique", "accepted_values") else F.count(F.lit(1))
+    return rows, rows.agg(count.alias("failures"))

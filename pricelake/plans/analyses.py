@@ -122,3 +122,18 @@ def headline_counts(spark: SparkSession, root: str) -> DataFrame:
         stacked = stacked.unionByName(p)
     names = ["observations", "changes", "products", "categories", "days"]
     return stacked.agg(*[F.max(F.when(F.col("m") == n, F.col("v"))).cast("long").alias(n) for n in names])
+
+
+def seller_share(spark: SparkSession, root: str) -> DataFrame:
+    """Share of listings and of discounted listings per seller, category and day."""
+    return an.seller_share(base.cleaned(spark, root))
+
+
+def sales_estimate(spark: SparkSession, root: str) -> DataFrame:
+    """Units sold and revenue per category and day, estimated from sold counters."""
+    return an.sales_estimate(base.readings(spark, root, extra=("category_id",)))
+
+
+def genuine_discounts(spark: SparkSession, root: str) -> DataFrame:
+    """Every promotion compared with the lowest price of the 30 days before it."""
+    return an.genuine_discounts(base.readings(spark, root))

@@ -1,6 +1,6 @@
 """DuckDB reference SQL for the jobs in :mod:`pricelake.plans.analyses`."""
 
-from pricelake.plans.prices_sql import CHANGES_CTE, READINGS_CTE
+from pricelake.plans.prices_sql import CHANGES_CTE, CLEANED_CTE, READINGS_CTE
 from pricelake.plans.warehouse_sql import HISTORY_CTE
 
 PERIOD_BUCKETS_SQL = (
@@ -219,3 +219,65 @@ SELECT category_id, dt, products, pairs, exp(avg_log) AS day_change,
         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 0.0)) AS price_index
 FROM per_day"""
 )
+
+SELLER_SHARE_SQL = (
+    "WITH "
+    + CLEANED_CTE
+    + """,
+per_seller AS (
+    SELECT category_id, dt, seller_id, count(*) AS listings,
+        count(*) FILTER (discount_rate > 0) AS discounted
+    FROM cleaned GROUP BY ALL
+)
+SELECT *,
+    listings / sum(listings) OVER w AS listing_share,
+    discounted / nullif(sum(discounted) OVER w, 0) AS discounted_share
+FROM per_seller WINDOW w AS (PARTITION BY category_id, dt)"""
+)
+
+SALES_ESTIMATE_SQL = (
+    "WITH "
+    + READINGS_CTE
+    + """,
+priced AS (
+    SELECT *, coalesce(last_value(CASE WHEN price > 0 THEN price END IGNORE NULLS) OVER (
+        PARTITION BY product_id ORDER BY dt, hour ROWS UNBOUNDED PRECEDING), 0) AS unit_price
+    FROM readings
+),
+grown AS (
+    SELECT *, quantity_sold - lag(quantity_sold) OVER (PARTITION BY product_id ORDER BY dt, hour) AS growth
+    FROM priced WHERE quantity_sold IS NOT NULL
+)
+SELECT category_id, dt, count(DISTINCT product_id) FILTER (growth > 0) AS selling_products,
+    sum(greatest(growth, 0)) AS units, sum(greatest(growth, 0) * unit_price) AS revenue
+FROM grown WHERE growth IS NOT NULL GROUP BY ALL"""
+)
+
+GENUINE_DISCOUNTS_SQL = (
+    "WITH "
+    + READINGS_CTE
+    + """,
+priced AS (
+    SELECT product_id, dt, hour, price, discount_rate,
+        row_number() OVER (PARTITION BY product_id ORDER BY dt, hour) AS n
+    FROM readings WHERE price > 0
+),
+promoted AS (
+    SELECT *, n - row_number() OVER (PARTITION BY product_id ORDER BY n) AS run
+    FROM priced WHERE discount_rate > 0
+),
+promotions AS (
+    SELECT product_id, arg_min(dt, n) AS start_dt, arg_min(hour, n) AS start_hour,
+        arg_max(dt, n) AS end_dt, arg_max(hour, n) AS end_hour, count(*) AS readings,
+        max(discount_rate) AS claimed_rate, min(price) AS promo_price, min(n) AS first_n
+    FROM promoted GROUP BY product_id, run
+)
+SELECT * EXCLUDE (first_n), promo_price < prior_low AS genuine
+FROM (
+    SELECT p.*, (
+        SELECT min(r.price) FROM priced r
+        WHERE r.product_id = p.product_id AND r.n < p.first_n AND r.dt >= p.start_dt - 30
+    ) AS prior_low
+    FROM promotions p
+)"""
+)

@@ -154,3 +154,53 @@ def data_checks(spark: SparkSession, root: str) -> DataFrame:
     base = work_dir(spark, "data_checks")
     paths = build_warehouse(spark, root, os.path.join(base, "warehouse"))
     return run_suite(spark, paths, os.path.join(base, "failures"))
+
+
+class SourceChecksFailed(RuntimeError):
+    """A source check has more failures than a build may start with."""
+
+
+def graded_source_checks(
+    spark: SparkSession, root: str, warn_over: int = 0, error_over: int = 10, failures_dir: str | None = None
+) -> DataFrame:
+    """Check the source tables and grade each check by its number of failures.
+
+    All failing rows of a failed check are stored under ``failures_dir``.
+    """
+    failures_dir = failures_dir or os.path.join(work_dir(spark, "graded_source_checks"), "failures")
+    listings, categories = tables.listings(spark, root), tables.categories(spark, root)
+    history = tables.product_history(spark, root)
+    suite = [
+        ("listings", listings, "url_key", "not_null", None),
+        ("listings", listings, "seller_id", "not_null", None),
+        ("listings", listings, "inventory_status", "not_null", None),
+        ("categories", categories, "slug", "unique", None),
+        ("product_history", history.where(F.col("valid_to_ts").isNull()), "product_id", "unique", None),
+        ("listings", listings, "inventory_status", "accepted_values", INVENTORY_STATES),
+        ("page_responses", tables.page_responses(spark, root), "status", "accepted_values", (200,)),
+        ("listings", listings, "_category_id", "relationships", categories.select("category_id")),
+        ("listings", listings, "id", "relationships", history.select("product_id")),
+    ]
+    report = []
+    for relation, rows, column, kind, against in suite:
+        failing, counted = q.failures_of(kind, rows, column, against)
+        failures = counted.first()["failures"]
+        if failures:
+            failing.write.parquet(os.path.join(failures_dir, f"{relation}.{column}.{kind}"))
+        report.append((relation, column, kind, failures, failures > warn_over, failures > error_over))
+    return spark.createDataFrame(
+        report,
+        "relation string, column_name string, check_name string, failures bigint, "
+        "should_warn boolean, should_error boolean",
+    )
+
+
+def checked_build(
+    spark: SparkSession, root: str, out_dir: str, warn_over: int = 0, error_over: int = 10
+) -> dict[str, str]:
+    """Build the warehouse unless a source check is graded an error; warnings do not stop it."""
+    report = graded_source_checks(spark, root, warn_over, error_over)
+    errors = [f"{r['relation']}.{r['column_name']} {r['check_name']}: {r['failures']}" for r in report.where("should_error").collect()]
+    if errors:
+        raise SourceChecksFailed("; ".join(errors))
+    return build_warehouse(spark, root, out_dir)

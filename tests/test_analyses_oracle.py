@@ -24,6 +24,9 @@ CASES = [
     ("promotion_summary", analyses.promotion_summary, sql.PROMOTION_SUMMARY_SQL),
     ("headline_counts", analyses.headline_counts, sql.HEADLINE_COUNTS_SQL),
     ("category_price_index", analyses.category_price_index, sql.CATEGORY_PRICE_INDEX_SQL),
+    ("seller_share", analyses.seller_share, sql.SELLER_SHARE_SQL),
+    ("sales_estimate", analyses.sales_estimate, sql.SALES_ESTIMATE_SQL),
+    ("genuine_discounts", analyses.genuine_discounts, sql.GENUINE_DISCOUNTS_SQL),
 ]
 
 
