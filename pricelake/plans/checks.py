@@ -79,11 +79,13 @@ def build_warehouse(
     out_dir: str,
     until: str | None = None,
     history: DataFrame | None = None,
+    cleaned: DataFrame | None = None,
 ) -> dict[str, str]:
     """Build and publish every relation the suite checks; returns their paths.
 
     ``until`` limits the listings to days up to it; ``history`` replaces the
-    replayed product history (a daily run passes the history it maintains).
+    replayed product history (a daily run passes the history it maintains), and
+    ``cleaned`` the folder's listings and product details.
     Readings and history are written once and read back for the facts, so
     the raw listings are not recomputed for each consumer.
     """
@@ -93,21 +95,23 @@ def build_warehouse(
         swap_publish(spark, df, paths[name])
         return spark.read.parquet(paths[name])
 
-    raw = tables.listings(spark, root)
-    if until is not None:
-        raw = raw.where(F.col("dt") <= F.lit(until))
-    cleaned_path = os.path.join(out_dir, "cleaned")
-    swap_publish(spark, clean_listings(raw), cleaned_path)
-    cleaned = spark.read.parquet(cleaned_path)
+    if cleaned is not None:
+        enriched = cleaned
+    else:
+        raw = tables.listings(spark, root)
+        if until is not None:
+            raw = raw.where(F.col("dt") <= F.lit(until))
+        cleaned_path = os.path.join(out_dir, "cleaned")
+        swap_publish(spark, clean_listings(raw), cleaned_path)
+        cleaned = spark.read.parquet(cleaned_path)
+        enriched = enrich_from_detail(cleaned, tables.detail_responses(spark, root))
     typed = typed_listings(cleaned)
     readings = publish("price_readings", price_readings(typed))
     if history is None:
         history = replay_history(typed, tables.snapshot_runs(spark, root))
     history = publish("scd2_replay", history)
     dates = publish("dim_date", dim_date(spark))
-    enriched = enrich_from_detail(cleaned, tables.detail_responses(spark, root)).withColumn(
-        "crawled_at", F.substring("crawled_at", 1, 19).cast("timestamp_ntz")
-    )
+    enriched = enriched.withColumn("crawled_at", F.substring("crawled_at", 1, 19).cast("timestamp_ntz"))
     brands = publish("dim_brand", latest_name_dimension(enriched, "brand_id", "brand_name", "brand_key"))
     sellers = publish("dim_seller", latest_name_dimension(enriched, "seller_id", "seller_name", "seller_key"))
     cats = publish("dim_category", latest_name_dimension(typed, "category_id", "category_name", "category_key"))
