@@ -111,16 +111,18 @@ def _best(query: np.ndarray, vec: np.ndarray, score: np.ndarray, k: int) -> np.n
 
 def _top(query_ids: np.ndarray, queries: np.ndarray, vec_ids: np.ndarray, vectors: np.ndarray, k: int) -> pa.Table:
     """The ``k`` nearest of some vectors for each of some queries, without the query itself."""
-    # One product per pair, summed in a fixed order, so that equal vectors score alike in every task.
-    score = np.einsum("qd,vd->qv", queries, vectors)
-    score[query_ids[:, None] == vec_ids] = -np.inf
+    rough = queries @ vectors.T
+    rough[query_ids[:, None] == vec_ids] = -np.inf
     n = min(k, len(vec_ids))
-    # Everything that ties with the n-th best stays for the exact choice.
-    least = np.partition(score, len(vec_ids) - n, axis=1)[:, len(vec_ids) - n, None]
-    q, v = np.nonzero((score >= least) & (score > -np.inf))
-    keep = _best(q, vec_ids[v], score[q, v], k)
-    q, v = q[keep], v[keep]
-    return pa.table({"query_id": query_ids[q], "vec_id": vec_ids[v], "score": score[q, v]})
+    least = np.partition(rough, len(vec_ids) - n, axis=1)[:, len(vec_ids) - n, None]
+    # A matrix product rounds by its shape. All that may tie with the n-th best is scored
+    # again pair by pair, so that equal vectors score alike in every task.
+    slack = 1e-12 * np.linalg.norm(queries, axis=1).max() * np.linalg.norm(vectors, axis=1).max()
+    q, v = np.nonzero((rough >= least - slack) & (rough > -np.inf))
+    score = (queries[q] * vectors[v]).sum(1)
+    keep = _best(q, vec_ids[v], score, k)
+    q, v, score = q[keep], v[keep], score[keep]
+    return pa.table({"query_id": query_ids[q], "vec_id": vec_ids[v], "score": score})
 
 
 FOUND = "query_id long, vec_id long, score double"
@@ -155,12 +157,14 @@ def nearest_vectors(
     min_recall: float = 0.95,
     max_sample: int = 50_000,
     calibration_queries: int = 256,
-    leaf_size: int = 64,
+    leaf_size: int = 1024,
 ) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's ``k`` nearest vectors.
 
     ``rows`` has ``vec_id`` and ``embedding``; ``is_query`` chooses queries by
-    ``vec_id``. The tree is grown on at most about ``max_sample`` vectors.
+    ``vec_id``. The tree is grown on at most about ``max_sample`` vectors, with
+    leaves for about ``leaf_size`` of all vectors each: small enough to skip most
+    vectors, and large enough that a query is sent to few places.
     Of vectors that are equal in every number only the ``k + 1`` smallest ids are
     filed: no others can be among ``k`` nearest that prefer smaller ids.
     """
@@ -173,7 +177,7 @@ def nearest_vectors(
     total = lengths["count"]
     draw = F.pmod(F.xxhash64("vec_id", F.lit("tree")), F.lit(1 << 30)) / float(1 << 30)
     sample = _matrix(fit.where(draw < max_sample / total).select("vector").toArrow()["vector"])
-    tree = ClusterTree(sample, leaf_size)
+    tree = ClusterTree(sample, max(leaf_size * len(sample) // total, 16))
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
