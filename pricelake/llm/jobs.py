@@ -7,7 +7,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelake.llm import hidden_markov, kneser_ney, language, lines, near_duplicates, neighbours, packing, repeats, tiling, toxicity
+from pricelake.llm import (
+    hidden_markov,
+    kneser_ney,
+    language,
+    lines,
+    near_duplicates,
+    neighbours,
+    packing,
+    repeats,
+    tiling,
+    toxicity,
+)
 from pricelake.sources.tables import read_table
 
 WORD_TOKENIZER = "word_bpe_49k.json"

@@ -102,7 +102,8 @@ def model_table(counts: DataFrame) -> np.ndarray:
             shorter = (F.col("gram") % CLASSES ** (order - 1)).alias("shorter")
             joined = joined.select("*", shorter).join(lower.select(F.col("gram").alias("shorter"), "p"), "shorter")
             below = F.col("p")
-        lower = stored(joined.select("gram", (F.col("rest") / F.col("total") + F.col("freed") * below).alias("p")), "kneser_ney")
+        share = F.col("rest") / F.col("total") + F.col("freed") * below
+        lower = stored(joined.select("gram", share.alias("p")), "kneser_ney")
         # N-grams never seen have the lower order's probability times what their context frees.
         seen, contexts = lower.toArrow(), freed.toArrow()
         weight = np.zeros(CLASSES ** (order - 1))

@@ -62,7 +62,8 @@ def learn_languages(
         "lang", draw.alias("draw"), F.substring("text", at, F.lit(passage_chars)).alias("passage")
     )
     # Copies of a text are drawn together and would fill the dictionary with one passage.
-    chosen = drawn.groupBy("lang", F.pmod("draw", F.lit(passages)).alias("place")).agg(F.min_by("passage", "draw").alias("passage"))
+    place = F.pmod("draw", F.lit(passages)).alias("place")
+    chosen = drawn.groupBy("lang", place).agg(F.min_by("passage", "draw").alias("passage"))
     out: dict[str, list[str]] = {}
     for row in chosen.orderBy("lang", "place").collect():
         out.setdefault(row["lang"], []).append(plain_words(row["passage"]))
@@ -96,7 +97,8 @@ def identify_language(
             names.append(cache[0].languages[int(size.argmin())])
             scores.append(float(1 - (1 - margin) ** 10))
             sure.append(bool(margin >= min_margin))
-        arrays = [part["doc_id"], pa.array(names, pa.string()), pa.array(scores, pa.float64()), pa.array(sure, pa.bool_())]
+        types = (pa.string(), pa.float64(), pa.bool_())
+        arrays = [part["doc_id"], *map(pa.array, (names, scores, sure), types)]
         return pa.RecordBatch.from_arrays(arrays, names=["doc_id", "lang_pred", "score", "sure"])
 
     rows = docs.select(F.col("doc_id").cast("long"), "text")

@@ -111,7 +111,8 @@ def train_toxicity(
     drawn = marked.where("marked_toxic = 1").where(draw < max_examples / toxic).select("doc_id")
     examples = texts.join(F.broadcast(drawn), "doc_id", "left_semi")
     others = texts.where(draw < max_unlabelled / max(docs.count(), 1))
-    sample = examples.select("text", F.lit(1).alias("example")).unionByName(others.select("text", F.lit(0).alias("example")))
+    sample = examples.select("text", F.lit(1).alias("example"))
+    sample = sample.unionByName(others.select("text", F.lit(0).alias("example")))
 
     def count_words(part: pa.RecordBatch) -> pa.RecordBatch:
         found = words(part["text"], IS_PUNCTUATION)
