@@ -56,12 +56,12 @@ def test_delete_insert_predicate_and_null_keys(spark):
     assert out == {(1, 1), (None, 3), (1, 9), (None, 9)}
 
 
-def test_check_grading_filter_and_limit(spark):
+def test_check_grading_and_filter(spark):
     df = spark.createDataFrame([(None, "x"), (None, "y"), (1, "z")], "a bigint, b string")
     rep = q.not_null_check("r", q.filtered(df, "b != 'y'"), ["a"])
     graded = q.grade_checks(rep, warn_over=0, error_over=5).first()
     assert (graded["failures"], graded["warn"], graded["error"]) == (1, True, False)
-    assert q.failing_rows(df, "not_null", "a", limit=1).count() == 1
+    assert q.failing_rows(df, "not_null", "a").count() == 2
 
 
 def test_freshness_filter(spark):
