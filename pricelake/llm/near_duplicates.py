@@ -10,8 +10,9 @@ are counted for the pairs that met. What passes is confirmed on the full sets.
 A posting list of n near copies has n * n / 2 pairs. So every member is first
 compared with one hub, the member whose values are the most common, which
 usually is the text that the others were made from. The members that this joins
-need no further comparison with each other; the rest are compared in blocks
-that report links between still separate parts only.
+need no further comparison with each other; only the rest are compared with all
+that met the same hub, in blocks, and only links between still separate parts
+are reported.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelake.llm.components import connected_components
@@ -28,8 +29,8 @@ from pricelake.llm.frames import map_texts, stored
 from pricelake.llm.spans import BASE, mix, words
 
 COORDINATES = 64
-# Members of a posting list that one task compares with each other or with another block.
-BLOCK = 512
+# Members of a hub that one task compares with as many others.
+BLOCK = 1024
 
 SIGNATURES = "doc_id long, text_hash long, n_shingles long, set_a long, set_b long, signature array<int>"
 
@@ -89,7 +90,8 @@ def signatures(docs: DataFrame, shingle_words: int) -> DataFrame:
         signature = pa.ListArray.from_arrays(
             pa.array(np.arange(part.num_rows + 1) * COORDINATES, pa.int32()), pa.array(values.ravel().view(np.int32))
         )
-        arrays = [part["doc_id"], part["text_hash"], pa.array(count), *(pa.array(s.view(np.int64)) for s in sums), signature]
+        both = (pa.array(s.view(np.int64)) for s in sums)
+        arrays = [part["doc_id"], part["text_hash"], pa.array(count), *both, signature]
         return pa.RecordBatch.from_arrays(arrays, names=[c.split()[0] for c in SIGNATURES.split(", ")])
 
     rows = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
@@ -119,20 +121,20 @@ def _postings(classes: DataFrame, min_matches: int) -> DataFrame:
     prefix = shared.select(
         "*", rarest.alias("rarity"), own.alias("own"), F.sum("classes").over(by_class).alias("weight")
     ).where(F.col("rarity") + F.col("own") <= COORDINATES - min_matches + 1)
-    bits = F.bit_or(F.expr("shiftleft(1L, coordinate)")).over(by_class)
-    return prefix.select("coordinate", "value", "class", "weight", bits.alias("posted"))
+    return prefix.select("coordinate", "value", "class", "weight")
 
 
-def _confirm(pairs: DataFrame, classes: DataFrame, texts: DataFrame, shingle_words: int, percent: int, min_matches: int) -> DataFrame:
+def _confirm(
+    pairs: DataFrame, classes: DataFrame, texts: DataFrame, shingle_words: int, percent: int, min_matches: int
+) -> DataFrame:
     """The pairs that agree in enough coordinates and whose full sets are similar."""
 
     def side(name: str, rows: DataFrame, column: str) -> DataFrame:
         return rows.select(F.col("class").alias(name), F.col(column).alias(f"{column}_{name}"))
 
     agree = F.size(F.filter(F.zip_with("signature_a", "signature_b", lambda x, y: x == y), lambda x: x))
-    matched = (
-        pairs.join(side("a", classes, "signature"), "a").join(side("b", classes, "signature"), "b").where(agree >= min_matches)
-    )
+    signed = pairs.join(side("a", classes, "signature"), "a").join(side("b", classes, "signature"), "b")
+    matched = signed.where(agree >= min_matches)
 
     def run(part: pa.RecordBatch) -> pa.RecordBatch:
         (a, at_a), (b, at_b) = (shingle_sets(part[c], shingle_words) for c in ("text_a", "text_b"))
@@ -146,33 +148,32 @@ def _confirm(pairs: DataFrame, classes: DataFrame, texts: DataFrame, shingle_wor
     return map_texts(both, ["a", "b", "text_a", "text_b"], run, "a long, b long", text="text_a")
 
 
-def _compare_lists(lists: DataFrame, shingle_words: int, percent: int, min_matches: int) -> DataFrame:
-    """Links between members of a posting list that are in different parts so far."""
+def _compare_members(
+    members: DataFrame, classes: DataFrame, texts: DataFrame, shingle_words: int, percent: int, min_matches: int
+) -> DataFrame:
+    """Links between members of a hub that are in different parts so far.
+
+    ``members`` has ``hub``, ``second``, ``class``, ``part`` and ``joined``, whether the
+    member is in the hub's own part. Joined members are in one part, so every
+    pair to compare has one that is not.
+    """
 
     def compare(table: pa.Table) -> pa.Table:
-        ids, part = table["class"].to_numpy(), table["part"].to_numpy().copy()
-        side, coordinate = table["side"].to_numpy(), table["coordinate"][0].as_py()
-        posted = table["posted"].to_numpy().view(np.uint64)
+        ids, part, asks = (table[c].to_numpy() for c in ("class", "part", "asks"))
+        part, held = part.copy(), np.flatnonzero(~asks)
         signature = table["signature"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
         hashes, borders = shingle_sets(table["text"], shingle_words)
         size = np.diff(borders)
-        bit = np.uint64(1) << np.arange(signature.shape[1], dtype=np.uint64)
-        one_block = len(np.unique(side)) == 1
         links = []
-        for i in range(len(ids)):
-            if not one_block and side[i]:
-                continue
-            others = np.flatnonzero((part != part[i]) & ((np.arange(len(ids)) > i) if one_block else side == 1))
-            equal = signature[others] == signature[i]
-            met = np.where(equal, bit, np.uint64(0)).sum(axis=1, dtype=np.uint64) & posted[others] & posted[i]
-            # Of all lists where two classes meet, the first one compares them.
-            first = met & (~met + np.uint64(1)) == np.uint64(1) << np.uint64(coordinate)
-            others = others[first & (equal.sum(axis=1) >= min_matches)]
+        for i in np.flatnonzero(asks):
+            others = held[part[held] != part[i]]
+            others = others[(signature[others] == signature[i]).sum(axis=1) >= min_matches]
             if not len(others):
                 continue
+            before = np.cumsum(size[others]) - size[others]
+            flat = np.repeat(borders[others] - before, size[others]) + np.arange(size[others].sum())
             own = hashes[borders[i] : borders[i + 1]]
-            flat = np.repeat(borders[others] - np.cumsum(size[others]) + size[others], size[others]) + np.arange(size[others].sum())
-            shared = np.add.reduceat(_members(hashes[flat], own), np.cumsum(size[others]) - size[others], dtype=np.int64)
+            shared = np.add.reduceat(_members(hashes[flat], own), before, dtype=np.int64)
             for j in others[similar(shared, size[i], size[others], percent)].tolist():
                 if part[j] != part[i]:
                     links.append((ids[i], ids[j]))
@@ -180,23 +181,29 @@ def _compare_lists(lists: DataFrame, shingle_words: int, percent: int, min_match
         columns = np.array(links, np.int64).reshape(-1, 2)
         return pa.table({"a": columns[:, 0], "b": columns[:, 1]})
 
-    keys = ["coordinate", "value", "low", "high"]
-    return lists.groupBy(*keys).applyInArrow(compare, "a long, b long")
-
+    def blocks(of: str) -> Column:
+        return F.ceil(F.count_if(F.expr(of)) / BLOCK).cast("int")
 
-def _in_blocks(lists: DataFrame) -> DataFrame:
-    """Deal long lists out so that every two blocks of members meet once."""
-    size = lists.groupBy("coordinate", "value").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("class"), F.col("blocks")).cast("int")
-    return (
-        lists.join(size, ["coordinate", "value"])
-        .withColumn("own", own)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumn("low", F.least("own", "other"))
-        .withColumn("high", F.greatest("own", "other"))
-        .withColumn("side", (F.col("own") > F.col("other")).cast("int"))
-        .drop("own", "other", "blocks")
+    # Hubs that joined all their members, or have one member only, are done.
+    group = ["hub", "second"]
+    sizes = members.groupBy(*group).agg(
+        blocks("not joined").alias("asking"), blocks("true").alias("held"), F.count("*").alias("n")
     )
+    open_members = members.join(sizes.where("asking > 0 and n > 1"), group)
+
+    def side(rows: DataFrame, own: str, other: str) -> DataFrame:
+        return rows.select(
+            *group,
+            "class",
+            "part",
+            F.lit(own == "asking").alias("asks"),
+            F.pmod(F.xxhash64("class"), F.col(own)).cast("int").alias(f"{own}_block"),
+            F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(f"{other}_block"),
+        )
+
+    both = side(open_members.where("not joined"), "asking", "held").unionByName(side(open_members, "held", "asking"))
+    full = both.join(classes.select("class", "signature"), "class").join(texts, "class")
+    return full.groupBy(*group, "asking_block", "held_block").applyInArrow(compare, "a long, b long")
 
 
 def least_matches(percent: int, deviations: float = 6.0) -> int:
@@ -222,7 +229,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     classes = (
         signed.where("n_shingles > 0")
         .groupBy(*same_set)
-        .agg(F.min("doc_id").alias("first_id"), F.min("text_hash").alias("text_hash"), F.first("signature").alias("signature"))
+        .agg(
+            F.min("doc_id").alias("first_id"),
+            F.min("text_hash").alias("text_hash"),
+            F.first("signature").alias("signature"),
+        )
     )
     classes = stored(classes.withColumn("class", F.monotonically_increasing_id()), "near_duplicates")
     postings = stored(_postings(classes.select("class", "signature"), min_matches), "near_duplicates")
@@ -231,7 +242,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     hubs = postings.groupBy(*key).agg(
         F.max(F.struct("weight", "class"))["class"].alias("hub"), F.count("*").alias("members")
     )
-    met = stored(postings.join(hubs.where("members > 1"), key).where("class != hub"), "near_duplicates")
+    others = postings.join(hubs.where("members > 1"), key).where("class != hub")
+    # Lists of the same copies have the same two commonest members, and are then compared as one.
+    second = others.groupBy(*key).agg(F.max(F.struct("weight", "class"))["class"].alias("second"))
+    met = stored(others.join(second, key).select("hub", "second", "class").distinct(), "near_duplicates")
     pairs = met.select(F.col("hub").alias("a"), F.col("class").alias("b")).distinct()
 
     # One text of each class that met another.
@@ -247,14 +261,15 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     links = stored(_confirm(pairs, classes, texts, shingle_words, percent, min_matches), "near_duplicates")
     parts = connected_components(links)
 
-    # Members other than the hub have yet to be compared where they are in different parts.
-    placed = met.join(parts.withColumnRenamed("node", "class"), "class", "left").withColumn(
-        "part", F.coalesce("root", "class")
-    )
-    apart = placed.groupBy(*key).agg(F.min("part").alias("x"), F.max("part").alias("y")).where("x != y").select(*key)
-    lists = _in_blocks(placed.join(apart, key, "left_semi").select(*key, "class", "part", "posted"))
-    lists = lists.join(classes.select("class", "signature"), "class").join(texts, "class")
-    more = _compare_lists(lists, shingle_words, percent, min_matches)
+    # Members that the hub did not join have yet to be compared with the others.
+    def part_of(column: str, name: str) -> DataFrame:
+        return parts.select(F.col("node").alias(column), F.col("root").alias(name))
+
+    members = met.join(part_of("class", "root"), "class", "left").join(part_of("hub", "hub_root"), "hub", "left")
+    part = F.coalesce("root", "class")
+    joined = part == F.coalesce("hub_root", "hub")
+    members = members.select("hub", "second", "class", part.alias("part"), joined.alias("joined"))
+    more = _compare_members(members, classes, texts, shingle_words, percent, min_matches)
     parts = connected_components(
         parts.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(more)
     )
@@ -269,7 +284,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         signed.drop("signature")
         .join(named, same_set, "left")
         .withColumn("component_id", component)
-        .select("doc_id", "text_hash", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
+        .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+        .select("doc_id", "text_hash", "n_shingles", "component_id", "kept")
     )
 
 
