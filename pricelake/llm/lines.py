@@ -3,8 +3,9 @@
 A line's spread is the number of distinct sites it occurs on, estimated by one
 HyperLogLog sketch per line that aggregation merges; lines whose estimate lies
 near the threshold are counted exactly. Copies of one page on many sites would
-make every line of that page look like boilerplate. So a line must also be
-spread over documents that consist mostly of lines of their own.
+make every line of that page look like boilerplate. So a line must also occur
+in as many different pages, where documents with the same set of lines are one
+page.
 """
 
 from __future__ import annotations
@@ -23,59 +24,51 @@ def _line_keys(text: Column) -> Column:
     )
 
 
-def spread_lines(lines: DataFrame, min_sites: int, sketch_bits: int = 10, near: float = 0.25) -> DataFrame:
-    """``line`` keys that occur on at least ``min_sites`` distinct values of ``site``.
+def spread_lines(
+    lines: DataFrame, least: int, over: str = "site", sketch_bits: int = 10, near: float = 0.25
+) -> DataFrame:
+    """``line`` keys that occur with at least ``least`` distinct values of the column ``over``.
 
-    Estimates further than the share ``near`` from ``min_sites`` decide at
+    Estimates further than the share ``near`` from ``least`` decide at
     once (many times the sketch's error); the others are counted exactly.
     """
-    sketched = lines.groupBy("line").agg(F.hll_sketch_agg("site", sketch_bits).alias("sites"))
+    lines = lines.select("line", over)
+    sketched = lines.groupBy("line").agg(F.hll_sketch_agg(over, sketch_bits).alias("values"))
     spread = stored(
-        sketched.select("line", F.hll_sketch_estimate("sites").alias("sites")).where(
-            F.col("sites") >= min_sites * (1 - near)
+        sketched.select("line", F.hll_sketch_estimate("values").alias("values")).where(
+            F.col("values") >= least * (1 - near)
         ),
         "lines",
     )
-    sure = F.col("sites") > min_sites * (1 + near)
-    # Each line and site meet once before the count, so a frequent line is not gathered in one place.
+    sure = F.col("values") > least * (1 + near)
+    # Each line and value meet once before the count, so a frequent line is not gathered in one place.
     exact = (
         lines.join(spread.where(~sure).select("line"), "line", "left_semi")
         .distinct()
         .groupBy("line")
-        .agg(F.count("site").alias("sites"))
-        .where(F.col("sites") >= min_sites)
+        .agg(F.count(over).alias("values"))
+        .where(F.col("values") >= least)
     )
     return spread.where(sure).select("line").unionByName(exact.select("line"))
 
 
-def drop_boilerplate(
-    docs: DataFrame, min_sites: int = 10, max_share: float = 0.5, site: str = "source"
-) -> DataFrame:
+def drop_boilerplate(docs: DataFrame, min_sites: int = 10, site: str = "source") -> DataFrame:
     """``docs`` with boilerplate lines taken out of ``text``.
 
     Adds ``line_count`` and ``lines_removed`` (replacing columns of these
-    names). A line is boilerplate if it occurs on at least ``min_sites``
-    sites within documents of which at most ``max_share`` of the lines are
-    spread that far. Lines are compared without outer white space; blank lines
+    names). A line is boilerplate if it occurs on at least ``min_sites`` sites
+    and in at least as many documents with different sets of lines. Lines are compared without outer white space; blank lines
     and null texts stay as they are, and documents without a site count towards
     no site. Every row is returned, also rows with a repeated or null ``doc_id``.
     """
     keyed = docs.select("doc_id", F.col(site).alias("site"), _line_keys(F.col("text")).alias("lines"))
+    distinct = F.array_distinct("lines")
     occurrences = keyed.select(
-        "doc_id", "site", F.size("lines").alias("count"), F.explode(F.array_distinct("lines")).alias("line")
+        "doc_id", "site", F.xxhash64(F.sort_array(distinct)).alias("page"), F.explode(distinct).alias("line")
     ).where(F.col("line").isNotNull())
-    sited = occurrences.where(F.col("site").isNotNull())
-    spread = spread_lines(sited.select("line", "site"), min_sites)
+    spread = spread_lines(occurrences.where(F.col("site").isNotNull()), min_sites)
     found = stored(occurrences.join(spread, "line", "left_semi"), "lines")
-    copied = (
-        found.groupBy("doc_id", "count")
-        .agg(F.count("*").alias("spread"))
-        .where(F.col("spread") > max_share * F.col("count"))
-        .select("doc_id")
-        .distinct()
-    )
-    own = found.where(F.col("site").isNotNull()).join(copied, "doc_id", "left_anti").select("line", "site")
-    boilerplate = spread_lines(own, min_sites)
+    boilerplate = spread_lines(found.where(F.col("site").isNotNull()), min_sites, over="page")
     remove = (
         found.join(boilerplate, "line", "left_semi")
         .groupBy(F.col("doc_id").alias("boilerplate_doc"))

@@ -160,6 +160,13 @@ def test_boilerplate_goes_and_copied_pages_stay(spark):
     assert lines.drop_boilerplate(documents(spark, [])).count() == 0
 
 
+def test_boilerplate_of_pages_with_one_line_of_their_own_goes(spark):
+    texts = [f"Home | About\n{prose(i, 9)}\nAll rights reserved" for i in range(60)]
+    docs = documents(spark, texts, source=[f"site{i % 20}" for i in range(60)])
+    rows = lines.drop_boilerplate(docs, min_sites=10).orderBy("doc_id").collect()
+    assert [r["text"] for r in rows] == [prose(i, 9) for i in range(60)]
+
+
 # --- near duplicates
 
 
