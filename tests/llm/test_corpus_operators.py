@@ -347,12 +347,61 @@ def test_junk_is_less_likely_than_trusted_text(spark):
     assert unlearned.where("keep").count() == len(texts) - 2
 
 
-def test_character_model_sums_to_one():
-    rng = np.random.default_rng(0)
-    text = pa.array(["".join(rng.choice(list("abc. "), 3000))])
-    gram, n = np.unique(kneser_ney.grams(text)[0], return_counts=True)
-    from pricelake.session import build_session
-
-    counts = build_session().createDataFrame(list(zip(gram.tolist(), n.tolist())), "gram long, n long")
-    table = np.exp(kneser_ney.model_table(counts).reshape(-1, kneser_ney.CLASSES))
-    assert np.allclose(table.sum(1), 1, atol=1e-3)
+def plain_kneser_ney(texts: list[list[str]]):
+    """The probability of a word after three others, and all known words, straight from the definition."""
+    counts: list[dict] = [{} for _ in range(4)]
+    for words in texts:
+        row = ["<s>"] * 3 + words + ["</s>"]
+        for i in range(3, len(row)):
+            gram = tuple(row[i - 3 : i + 1])
+            counts[3][gram] = counts[3].get(gram, 0) + 1
+    for order in (2, 1, 0):
+        for gram in counts[order + 1]:
+            counts[order][gram[1:]] = counts[order].get(gram[1:], 0) + 1
+    off, contexts = [], []
+    for table in counts:
+        n = [max(sum(c == i for c in table.values()), 1) for i in range(1, 5)]
+        y = n[0] / (n[0] + 2 * n[1])
+        off.append([min(max(i + 1 - (i + 2) * y * n[i + 1] / n[i], 0.05), i + 0.95) for i in range(3)])
+        sums: dict = {}
+        for gram, c in table.items():
+            total, freed = sums.get(gram[:-1], (0, 0.0))
+            sums[gram[:-1]] = total + c, freed + off[-1][min(c, 3) - 1]
+        contexts.append(sums)
+
+    def probability(gram):
+        if not gram:
+            return 1 / (len(counts[0]) + 1)
+        total, freed = contexts[len(gram) - 1].get(gram[:-1], (0, 0))
+        if not total:
+            return probability(gram[1:])
+        c = counts[len(gram) - 1].get(gram, 0)
+        return (c - off[len(gram) - 1][min(c, 3) - 1] if c else 0) / total + freed / total * probability(gram[1:])
+
+    return probability, [gram[0] for gram in counts[0]]
+
+
+@pytest.mark.parametrize("in_place", [0, 20, 1_000_000])
+def test_perplexity_equals_the_plain_definition(spark, in_place):
+    texts = [" , ".join([" ".join(made_up_words(i, 12, 30)), " ".join(made_up_words(i + 50, 9, 40))]) for i in range(40)]
+    texts[30:34] = ["of of of of of", "", f"{texts[0]} {texts[0]}", "?!"]
+    probability, known = plain_kneser_ney([t.split() for t in texts[:30]])
+    assert sum(probability((*texts[0].split()[:3], w)) for w in [*known, "unknown"]) == pytest.approx(1)
+    docs = documents(spark, texts)
+    model, unknown = kneser_ney.learn_grams(kneser_ney.count_grams(docs.where("doc_id < 30")))
+    rows = kneser_ney.perplexities(docs, model, unknown, ["doc_id"], in_place).orderBy("doc_id").collect()
+    for r, text in zip(rows, texts, strict=True):
+        row = ["<s>"] * 3 + text.split() + ["</s>"]
+        logs = [np.log(probability(tuple(row[i - 3 : i + 1]))) for i in range(3, len(row))]
+        assert r["perplexity"] == (pytest.approx(np.exp(-np.mean(logs))) if text else None)
+
+
+def test_repeated_words_are_less_likely_than_trusted_text(spark):
+    # Made up: each word of the trusted texts is followed by one of three others, never by itself.
+    known, rng = sorted(set(made_up_words(0, 500, 60))), random.Random(0)
+    walks = [np.cumsum(rng.choices([1, 2, 3], k=200)) % len(known) for _ in range(200)]
+    texts = [" ".join(known[i] for i in walk) for walk in walks] + [" ".join([w] * 80) for w in known[:20]]
+    docs = documents(spark, texts)
+    rows = kneser_ney.judge_quality(docs, docs.where("doc_id < 150").select("doc_id")).orderBy("doc_id").collect()
+    assert np.mean([r["keep"] for r in rows[:200]]) > 0.9
+    assert not any(r["keep"] for r in rows[200:])
