@@ -16,16 +16,24 @@ from pricelake.llm import (
     neighbours,
     packing,
     repeats,
+    sentence_pieces,
     tiling,
+    token_alignment,
     toxicity,
 )
 from pricelake.sources.tables import read_table
 
 WORD_TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
+
+
+def tokenizer_path(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def word_tokenizer_path() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], WORD_TOKENIZER)
+    return tokenizer_path(WORD_TOKENIZER)
 
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -103,3 +111,14 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     """What stays of every document without passages of 200 bytes that occur twice."""
     return repeats.remove_repeats(read_table(spark, root, "documents"), keep_bytes=False).drop("kept")
+
+
+def sentence_piece_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's sentence pieces and the text they decode to, as digests."""
+    return sentence_pieces.round_trip(read_table(spark, root, "documents"), tokenizer_path(PIECE_TOKENIZER))
+
+
+def tokenizer_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """How well every document's tokens by two tokenizers match, judged by the whole corpus."""
+    docs = read_table(spark, root, "documents")
+    return token_alignment.align_tokens(docs, tokenizer_path(BYTE_TOKENIZER), tokenizer_path(PIECE_TOKENIZER))
