@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -98,6 +99,12 @@ class WordTable:
         return np.fromiter(map(self.row.__getitem__, words), np.int64, len(words))
 
 
+def flat(lists: Sequence[Sequence[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers of some lists in one array, and the sizes of the lists."""
+    size = np.fromiter(map(len, lists), np.int64, len(lists))
+    return np.fromiter(chain.from_iterable(lists), np.int64, int(size.sum())), size
+
+
 class Lists:
     """Number lists of different lengths in one array, growing at the end."""
 
@@ -105,9 +112,11 @@ class Lists:
         self.values, self.start = np.zeros(0, kind), np.zeros(1, np.int64)
 
     def extend(self, lists: Sequence[Sequence[int]]) -> None:
-        size = np.fromiter(map(len, lists), np.int64, len(lists))
-        new = np.fromiter((x for one in lists for x in one), self.values.dtype, int(size.sum()))
-        self.values = np.concatenate([self.values, new])
+        self.append(*flat(lists))
+
+    def append(self, values: np.ndarray, size: np.ndarray) -> None:
+        """Add lists of the given sizes, whose numbers come one after the other."""
+        self.values = np.concatenate([self.values, values.astype(self.values.dtype)])
         self.start = np.concatenate([self.start, self.start[-1] + np.cumsum(size)])
 
     def take(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -25,10 +25,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelake.llm.frames import slices, stored
-from pricelake.llm.marked_words import Lists, WordTable, marked_words, ranges
+from pricelake.llm.marked_words import Lists, WordTable, flat, marked_words, ranges
 from pricelake.llm.sentence_pieces import MARK, words_stand_alone
 
 
+# Words whose alignment a worker remembers, at roughly 300 bytes each.
+REMEMBERED = 400_000
+
+
 def byte_level_characters() -> dict[str, int]:
     """The character that stands for each byte in a byte-level vocabulary.
 
@@ -62,8 +66,13 @@ class Aligner:
         self.second_bytes = [self._piece_bytes(i) for i in range(self.second.vocab_size())]
         by_bytes = {b: i for i, b in reversed(list(enumerate(self.second_bytes))) if b and not self.second.is_byte(i)}
         self.same = np.array([by_bytes.get(b, -1) for b in self.first_bytes], np.int64)
+        self.first_length = np.array([len(b) for b in self.first_bytes], np.int64)
+        self.second_length = np.array([len(b) for b in self.second_bytes], np.int64)
+        # Every id followed by each of the signs that may come after it.
+        largest = max(len(self.first_bytes), len(self.second_bytes))
+        self.names = [b"%d%s" % (i, sign) for i in range(largest) for sign in (b",", b"|", b";")]
         self._forget()
-        self.table = WordTable(self._learn, self._forget)
+        self.table = WordTable(self._learn, self._forget, most=REMEMBERED)
 
     def _piece_bytes(self, i: int) -> bytes:
         if self.second.is_control(i) or self.second.is_unknown(i):
@@ -72,7 +81,8 @@ class Aligner:
         return bytes([int(piece[3:5], 16)]) if self.second.is_byte(i) else piece.replace(MARK, " ").encode()
 
     def _forget(self) -> None:
-        self.text: list[str] = []
+        # Each group's ids, closed by a semicolon.
+        self.text: list[bytes] = []
         # Per word: its tokens by either tokenizer and its groups, all 0 if the bytes do not add up to the word.
         self.sizes = np.zeros((0, 3), np.int64)
         # Ids of one-to-one groups, and the other links as ``first id << 32 | second id``.
@@ -80,48 +90,47 @@ class Aligner:
 
     def _learn(self, words: Sequence[bytes]) -> None:
         whole = [w.decode() for w in words]
-        first = self.first.encode_batch_fast(whole, add_special_tokens=False)
+        first = [x.ids for x in self.first.encode_batch_fast(whole, add_special_tokens=False)]
         # This tokenizer puts the first space before a text itself.
         second = self.second.encode([w[1:] for w in whole], num_threads=1)
-        sizes, plain, links = [], [], []
-        for word, a, b in zip(words, (x.ids for x in first), second):
-            one, other, text = [], [], ""
-            fits = b"".join(map(self.first_bytes.__getitem__, a)) == word == b"".join(map(self.second_bytes.__getitem__, b))
-            if fits:
-                groups = self._groups(a, b)
-                text = ";".join(f"{','.join(map(str, x))}|{','.join(map(str, y))}" for x, y, _ in groups)
-                for x, y, met in groups:
-                    if len(x) == len(y) == 1 and self.same[x[0]] == y[0]:
-                        one.append(x[0])
-                    else:
-                        other.extend(p << 32 | q for p, q in met)
-            self.text.append(text)
-            sizes.append((len(a), len(b), len(groups)) if fits else (0, 0, 0))
-            plain.append(one), links.append(other)
-        self.sizes = np.concatenate([self.sizes, np.array(sizes, np.int64).reshape(-1, 3)])
-        self.plain.extend(plain), self.links.extend(links)
-
-    def _groups(self, a: Sequence[int], b: Sequence[int]) -> list[tuple[list[int], list[int], list[tuple[int, int]]]]:
-        """Ids of either side and the links between them, from one common token end to the next."""
-        out, i, j, low = [], 0, 0, (0, 0)
-        met: list[tuple[int, int]] = []
-        end_a, end_b = len(self.first_bytes[a[0]]), len(self.second_bytes[b[0]])
-        while True:
-            met.append((a[i], b[j]))
-            ends = end_a - end_b
-            if ends <= 0:
-                i += 1
-            if ends >= 0:
-                j += 1
-            if ends == 0:
-                out.append((a[low[0] : i], b[low[1] : j], met))
-                low, met = (i, j), []
-                if i == len(a):
-                    return out
-            if ends <= 0:
-                end_a += len(self.first_bytes[a[i]])
-            if ends >= 0:
-                end_b += len(self.second_bytes[b[j]])
+        for ids, of in ((first, self.first_bytes), (second, self.second_bytes)):
+            if b"".join([of[i] for one in ids for i in one]) != b"".join(words):
+                for k, word in enumerate(words):
+                    if b"".join([of[i] for i in ids[k]]) != word:
+                        first[k], second[k] = [], []
+        self._align([len(w) if ids else 0 for w, ids in zip(words, first)], first, second)
+
+    def _align(self, size: list[int], first: list[list[int]], second: list[list[int]]) -> None:
+        """Add the groups and links of words of the given byte sizes.
+
+        Two tokens share bytes exactly if one stretch between neighbouring token
+        ends, of either side, lies in both. So each stretch is one link.
+        """
+        a, a_size = flat(first)
+        b, b_size = flat(second)
+        end_a, end_b = np.cumsum(self.first_length[a]), np.cumsum(self.second_length[b])
+        end = np.union1d(end_a, end_b)
+        at_a, at_b = np.searchsorted(end_a, end), np.searchsorted(end_b, end)
+        closes = (end_a[at_a] == end) & (end_b[at_b] == end)
+        group_end = end[closes]
+        word_end = np.cumsum(size)
+        # A group of one link holds one token of either side.
+        alone = closes & np.concatenate([[True], closes])[:-1]
+        plain = alone & (self.same[a[at_a]] == b[at_b])
+        word = np.searchsorted(word_end, end)
+        per_word = [np.bincount(word[chosen], minlength=len(size)) for chosen in (closes, plain, ~plain)]
+        self.sizes = np.concatenate([self.sizes, np.stack([a_size, b_size, per_word[0]], axis=1)])
+        self.plain.append(a[at_a[plain]], per_word[1])
+        self.links.append(a[at_a[~plain]] << 32 | b[at_b[~plain]], per_word[2])
+
+        group_a, group_b = np.searchsorted(group_end, end_a), np.searchsorted(group_end, end_b)
+        names = np.empty(len(a) + len(b), np.int64)
+        last_a, last_b = group_end[group_a] == end_a, group_end[group_b] == end_b
+        names[np.arange(len(a)) + np.searchsorted(group_b, group_a)] = 3 * a + last_a
+        names[np.arange(len(b)) + np.searchsorted(group_a, group_b, side="right")] = 3 * b + 2 * last_b
+        parts = [self.names[i] for i in names.tolist()]
+        border = np.concatenate([[0], np.cumsum(a_size + b_size)]).tolist()
+        self.text.extend(b"".join(parts[low:high]) for low, high in zip(border, border[1:]))
 
 
 _aligners: dict[tuple[str, str], Aligner] = {}
@@ -172,7 +181,7 @@ def _align_slice(tool: Aligner, part: pa.RecordBatch, block: int, vector: np.nda
     pairs, place, n = np.unique(links, return_inverse=True, return_counts=True)
     texts = [tool.text[r] for r in row.tolist()]
     digests = [
-        hashlib.sha256(";".join(texts[a:b]).encode()).hexdigest() if b > a else ""
+        hashlib.sha256(b"".join(texts[a:b])[:-1]).hexdigest() if b > a else ""
         for a, b in zip(first.tolist(), first[1:].tolist())
     ]
     rows = part.num_rows
