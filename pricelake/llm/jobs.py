@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelake.llm import (
+    collocations,
     hidden_markov,
     kneser_ney,
     language,
@@ -122,3 +123,8 @@ def tokenizer_alignment(spark: SparkSession, root: str) -> DataFrame:
     """How well every document's tokens by two tokenizers match, judged by the whole corpus."""
     docs = read_table(spark, root, "documents")
     return token_alignment.align_tokens(docs, tokenizer_path(BYTE_TOKENIZER), tokenizer_path(PIECE_TOKENIZER))
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words stay together most."""
+    return collocations.collocations(read_table(spark, root, "documents"))

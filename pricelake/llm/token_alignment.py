@@ -30,7 +30,7 @@ from pricelake.llm.sentence_pieces import MARK, words_stand_alone
 
 
 # Words whose alignment a worker remembers, at roughly 300 bytes each.
-REMEMBERED = 400_000
+REMEMBERED = 300_000
 
 
 def byte_level_characters() -> dict[str, int]:
