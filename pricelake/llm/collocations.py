@@ -13,7 +13,6 @@ some phrases in vain; no phrase is ever missed.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,45 +21,44 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelake.llm.frames import slices, stored
+from pricelake.llm.marked_words import ranges
 from pricelake.llm.spans import LOWER, byte_table, mix, pieces, text_bytes
 
 BREAK = byte_table(b".,;:!?\n\x0b\x0c\r")
 APART = BREAK | byte_table(b" \t")
 UNKNOWN = "und"
-_WORD = re.compile("[^ \t]+")
 
 # Counts that a task gathers before it hands them on.
 GATHERED = 2_000_000
-# A filter has 2**27 bits (16 MB) at most.
+# Bits of a filter, 16 MB in all. Filters of one size stay comparable: what one lets through, later ones do too.
 FILTER_BITS = 27
+KEY_SHIFTS = (1, 19, 64 - FILTER_BITS)
+# The last bit of a key tells the longest phrases from the others.
+LONGEST = np.uint64(1)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
 class KeyFilter:
     """A Bloom filter over 64-bit keys. A key sets three bits, each named by some of its own bits."""
 
-    def __init__(self, bits: int, words: np.ndarray, values: np.ndarray):
-        self.shifts, self.mask = key_shifts(bits), np.uint64((1 << bits) - 1)
-        self.words = np.zeros(1 << (bits - 6), np.uint64)
+    def __init__(self, words: np.ndarray, values: np.ndarray):
+        self.words = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
         self.words[words] = values
 
     def has(self, keys: np.ndarray) -> np.ndarray:
-        found = np.ones(len(keys), bool)
-        for shift in self.shifts:
-            place = (keys >> np.uint64(shift)) & self.mask
-            found &= (self.words[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1) > 0
-        return found
-
-
-def key_shifts(bits: int) -> list[int]:
-    return [0, (64 - bits) // 2, 64 - bits]
+        found = np.arange(len(keys))
+        for shift in KEY_SHIFTS:
+            place = (keys[found] >> np.uint64(shift)) & np.uint64((1 << FILTER_BITS) - 1)
+            found = found[(self.words[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1) > 0]
+        out = np.zeros(len(keys), bool)
+        out[found] = True
+        return out
 
 
-def key_filter(keys: DataFrame, count: int) -> KeyFilter:
+def key_filter(keys: DataFrame) -> KeyFilter:
     """A filter of the column ``key``, put together by Spark; only its bits reach the driver."""
-    bits = min(max(int(16 * count).bit_length(), 10), FILTER_BITS)
-    mask = (1 << bits) - 1
-    places = F.array(*(F.shiftrightunsigned("key", shift).bitwiseAND(F.lit(mask)) for shift in key_shifts(bits)))
+    mask = F.lit((1 << FILTER_BITS) - 1)
+    places = F.array(*(F.shiftrightunsigned("key", shift).bitwiseAND(mask) for shift in KEY_SHIFTS))
     bit = F.expr("shiftleft(1L, CAST(place & 63 AS INT))")
     words = (
         keys.select(F.explode(places).alias("place"))
@@ -68,7 +66,7 @@ def key_filter(keys: DataFrame, count: int) -> KeyFilter:
         .agg(F.bit_or(bit).alias("value"))
         .toArrow()
     )
-    return KeyFilter(bits, words["word"].to_numpy(), words["value"].to_numpy().view(np.uint64))
+    return KeyFilter(words["word"].to_numpy(), words["value"].to_numpy().view(np.uint64))
 
 
 class Phrases:
@@ -79,14 +77,15 @@ class Phrases:
         self.data = LOWER[raw]
         self.words = pieces(self.data, borders, APART)
         self.lang = lang_key.to_numpy().view(np.uint64)
-        word = mix(self.words.hash + mix(self.lang + _STEP)[self.words.text])
+        word = mix(self.words.hash + mix(self.lang + _STEP)[self.words.text]) & ~LONGEST
         # Two words are neighbours if neither a break nor the end of a text lies between them.
-        part = np.cumsum(BREAK[self.data])[self.words.start] + self.words.text
+        part = np.cumsum(BREAK[self.data], dtype=np.int32)[self.words.start] + self.words.text
         self.keys = [word]
         self.whole = [np.ones(len(word), bool)]
         for length in range(2, longest + 1):
             last = np.minimum(np.arange(len(word)) + length - 1, max(len(word) - 1, 0))
-            self.keys.append(mix(self.keys[-1] * _STEP + word[last]))
+            key = mix(self.keys[-1] * _STEP + word[last])
+            self.keys.append(key | LONGEST if length == longest else key & ~LONGEST)
             fits = np.arange(len(word)) + length <= len(word)
             self.whole.append(fits & (part == part[last]))
 
@@ -103,60 +102,65 @@ class Phrases:
         return out
 
 
-def _merged(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+def _merged(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct keys with their counts added up."""
-    key, n = np.concatenate(keys), np.concatenate(counts)
-    order = np.argsort(key)
-    key, n = key[order], n[order]
-    first = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]])) if len(key) else np.zeros(0, np.int64)
-    return key[first], np.add.reduceat(n, first) if len(first) else n
+    order = np.argsort(keys)
+    keys, counts = keys[order], counts[order]
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
+    return keys[first], np.add.reduceat(counts, first) if len(first) else counts
 
 
-def _count_shard(
-    texts: DataFrame, frequent: KeyFilter | None, earlier: list[KeyFilter | None], longest: int
-) -> DataFrame:
-    """Counts of all phrases that are active now and were not at any earlier visit to these texts.
+def _count_shard(texts: DataFrame, step: int, filters: list[KeyFilter | None], first_visit: bool, longest: int) -> DataFrame:
+    """Counts of all phrases that are active now and were not at the last visit to these texts.
 
-    The first visit also counts single words and, under the key of a language
-    itself, all its words together.
+    ``filters`` holds the frequent phrases as known at the last visit and at each
+    step since; ``since`` is the step at which a phrase became active. The first
+    visit also counts single words and, under the key of a language itself, all
+    its words together.
     """
 
-    def count(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    def count(part: pa.RecordBatch) -> list[np.ndarray]:
+        """For each step since the last visit: the keys that became active then."""
         found = Phrases(part["text"], part["lang_key"], longest)
-        chosen = found.active(frequent)
-        for before in earlier:
-            chosen = [now & ~then for now, then in zip(chosen, found.active(before))]
-        keys = [k[now] for k, now in zip(found.keys[1:], chosen)]
-        sizes = np.ones(sum(map(len, keys)), np.int64)
-        if not earlier:
-            keys += [found.keys[0], found.lang]
-            sizes = np.concatenate([sizes, np.ones(len(found.words), np.int64), np.diff(found.words.first)])
-        return _merged(keys, [sizes])
+        before, out = found.active(filters[0]), []
+        for later in filters[1:]:
+            now = before if later is None else found.active(later)
+            out.append(np.concatenate([k[a & ~b] for k, a, b in zip(found.keys[1:], now, before)]))
+            before = now
+        if first_visit:
+            # These have been active since the first step.
+            i = len(out) - 1 - step
+            out[i] = np.concatenate([out[i], found.keys[0], np.repeat(found.lang, np.diff(found.words.first))])
+        return out
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        gathered: list[tuple[np.ndarray, np.ndarray]] = []
-        for batch in batches:
-            for part in slices(batch, "text"):
-                gathered.append(count(part))
-                if sum(len(keys) for keys, _ in gathered) > GATHERED:
-                    gathered = [_merged(*map(list, zip(*gathered)))]
-                    if len(gathered[0][0]) > GATHERED // 2:
-                        yield _count_batch(*gathered.pop())
-        if gathered:
-            yield _count_batch(*_merged(*map(list, zip(*gathered))))
+        new: list[list[np.ndarray]] = [[] for _ in filters[1:]]
 
-    return texts.select("text", "lang_key").mapInArrow(run, "key long, n long")
+        def hand_on(i: int) -> pa.RecordBatch:
+            keys = np.concatenate(new[i])
+            new[i].clear()
+            keys, n = _merged(keys, np.ones(len(keys), np.int64))
+            since = np.full(len(keys), step - len(new) + 1 + i)
+            columns = [pa.array(keys.view(np.int64)), pa.array(n), pa.array(since, pa.int32())]
+            return pa.RecordBatch.from_arrays(columns, names=["key", "n", "since"])
 
+        for batch in batches:
+            for part in slices(batch, "text"):
+                for i, keys in enumerate(count(part)):
+                    new[i].append(keys)
+                    if sum(map(len, new[i])) > GATHERED:
+                        yield hand_on(i)
+        yield from (hand_on(i) for i in range(len(new)) if new[i])
 
-def _count_batch(keys: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], names=["key", "n"])
+    return texts.select("text", "lang_key").mapInArrow(run, "key long, n long, since int")
 
 
-def count_frequent(texts: DataFrame, least: int, longest: int = 4, shards: int = 4) -> DataFrame:
+def count_frequent(texts: DataFrame, least: int, longest: int = 4, shards: int = 2) -> DataFrame:
     """``key`` and ``n`` of every phrase of up to ``longest`` words that occurs ``least`` times in its language.
 
-    Each step reads one shard. A phrase seen first at step ``since`` has met all
-    shards ``shards`` steps later; if it is still rare then, its count is dropped.
+    Each step reads one shard. A phrase that is still rare after ``shards`` steps
+    has met them all, and its count is dropped. The search ends when no phrase
+    that could make a longer one active was found for a whole circle.
     """
     shard = F.pmod(F.xxhash64("doc_id"), F.lit(shards))
     totals: DataFrame | None = None
@@ -164,67 +168,75 @@ def count_frequent(texts: DataFrame, least: int, longest: int = 4, shards: int =
     found: list[int] = []
     while len(found) <= shards or found[-1] != found[-1 - shards]:
         step = len(found)
-        new = _count_shard(texts.where(shard == step % shards), filters[step], filters[step % shards : step : shards], longest)
-        new = new.withColumn("since", F.lit(step))
+        last = step - shards
+        known = [filters[max(i, 0)] for i in range(last, step + 1)]
+        new = _count_shard(texts.where(shard == step % shards), step, known, last < 0, longest)
         both = new if totals is None else new.unionByName(totals)
         summed = both.groupBy("key").agg(F.sum("n").alias("n"), F.min("since").alias("since"))
-        totals = stored(summed.where((F.col("n") >= least) | (F.col("since") > step - shards + 1)), "collocations")
-        frequent = totals.where(F.col("n") >= least)
+        totals = stored(summed.where((F.col("n") >= least) | (F.col("since") > last + 1)), "collocations")
+        frequent = totals.where((F.col("n") >= least) & (F.col("key") % 2 == 0))
         found.append(frequent.count())
         unchanged = step > 0 and found[-1] == found[-2]
-        filters.append(filters[-1] if unchanged else key_filter(frequent, found[-1]))
+        filters.append(filters[-1] if unchanged else key_filter(frequent))
     return totals.where(F.col("n") >= least).select("key", "n")
 
 
-def _phrase_texts(texts: DataFrame, frequent: KeyFilter, longest: int) -> DataFrame:
-    """The words behind keys that the filter knows; tasks name most keys once."""
+def _phrase_texts(texts: DataFrame, wanted: KeyFilter, longest: int) -> DataFrame:
+    """The words behind the wanted keys, as they stand in the text; a task names most keys once."""
 
     def name(part: pa.RecordBatch, known: np.ndarray) -> tuple[pa.RecordBatch, np.ndarray]:
         found = Phrases(part["text"], part["lang_key"], longest)
-        raw, langs = found.data.tobytes(), part["lang"].to_pylist()
-        rows: list[tuple[int, str, int, str]] = []
-        fresh = []
-        for length, (keys, whole) in enumerate(zip(found.keys, found.whole), 1):
+        keys, start, end, text, size = [found.lang], [], [], [np.arange(part.num_rows)], []
+        for length, (key, whole) in enumerate(zip(found.keys, found.whole), 1):
             at = np.flatnonzero(whole)
-            at = at[frequent.has(keys[at])]
-            key, first = np.unique(keys[at], return_index=True)
-            new = np.isin(key, known, invert=True)
-            key, at = key[new], at[first[new]]
-            fresh.append(key)
-            start, end, text = found.words.start[at], found.words.end[at + length - 1], found.words.text[at]
-            for k, low, high, t in zip(key.view(np.int64).tolist(), start.tolist(), end.tolist(), text.tolist()):
-                rows.append((k, langs[t], length, " ".join(_WORD.findall(raw[low:high].decode()))))
-        lang, first = np.unique(found.lang, return_index=True)
-        new = np.isin(lang, known, invert=True)
-        fresh.append(lang[new])
-        rows.extend((k, langs[t], 0, "") for k, t in zip(lang[new].view(np.int64).tolist(), first[new].tolist()))
-        columns = list(zip(*rows)) or [()] * 4
-        types = (pa.int64(), pa.string(), pa.int32(), pa.string())
-        batch = pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=["key", "lang", "words", "phrase"])
-        return batch, np.concatenate(fresh)
+            at = at[wanted.has(key[at])]
+            keys.append(key[at]), text.append(found.words.text[at]), size.append(np.full(len(at), length))
+            start.append(found.words.start[at]), end.append(found.words.end[at + length - 1])
+        # A language stands for the phrase of no words.
+        none = np.zeros(part.num_rows, np.int64)
+        key, first = np.unique(np.concatenate(keys), return_index=True)
+        new = np.isin(key, known, invert=True)
+        key, first = key[new], first[new]
+        start, end, size = (np.concatenate([none, *x])[first] for x in (start, end, size))
+        border = np.concatenate([[0], np.cumsum(end - start)])
+        phrase = pa.py_buffer(found.data[ranges(start, end - start)])
+        columns = [
+            pa.array(key.view(np.int64)),
+            part["lang"].take(pa.array(np.concatenate(text)[first])),
+            pa.array(size, pa.int32()),
+            pa.StringArray.from_buffers(len(key), pa.py_buffer(border.astype(np.int32)), phrase),
+        ]
+        return pa.RecordBatch.from_arrays(columns, names=["key", "lang", "words", "phrase"]), key
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = np.zeros(0, np.uint64)
         for batch in batches:
             for part in slices(batch, "text"):
-                out, fresh = name(part, known)
-                known = np.concatenate([known if len(known) < GATHERED else known[:0], fresh])
+                out, new = name(part, known)
+                known = np.concatenate([known if len(known) < GATHERED else known[:0], new])
                 yield out
 
-    return texts.select("text", "lang", "lang_key").mapInArrow(run, "key long, lang string, words int, phrase string")
+    named = texts.select("text", "lang", "lang_key").mapInArrow(run, "key long, lang string, words int, phrase string")
+    return named.groupBy("key").agg(F.min(F.struct("lang", "words", "phrase")).alias("of"))
 
 
-def frequent_phrases(docs: DataFrame, least: int = 30, longest: int = 4, shards: int = 4) -> DataFrame:
+def frequent_phrases(docs: DataFrame, least: int = 30, longest: int = 4, shards: int = 2) -> DataFrame:
     """``lang``, ``words``, ``phrase`` and ``n`` of all frequent phrases.
 
     The phrase of no words stands for the language: its ``n`` counts all words.
     """
     lang = F.coalesce(F.col("lang"), F.lit(UNKNOWN))
-    texts = docs.select("doc_id", "text", lang.alias("lang"), F.xxhash64(lang).alias("lang_key"))
+    lang_key = F.xxhash64(lang).bitwiseAND(F.lit(-2))
+    texts = docs.select("doc_id", "text", lang.alias("lang"), lang_key.alias("lang_key"))
     counts = count_frequent(texts, least, longest, shards)
-    named = _phrase_texts(texts, key_filter(counts, counts.count()), longest)
-    named = named.groupBy("key").agg(F.min(F.struct("lang", "words", "phrase")).alias("of"))
-    return stored(named.join(counts, "key").select("of.*", "n"), "collocations")
+    # Few documents name most phrases, so that the others need to look for the rest only.
+    few = F.pmod(F.xxhash64("doc_id"), F.lit(16)) == 0
+    early = stored(_phrase_texts(texts.where(few), key_filter(counts), longest).join(counts, "key"), "collocations")
+    rest = counts.join(early, "key", "left_anti")
+    late = _phrase_texts(texts.where(~few), key_filter(rest), longest).join(rest, "key")
+    phrase = F.regexp_replace("of.phrase", "[ \t]+", " ")
+    named = early.select("of", "n").unionByName(late.select("of", "n"))
+    return stored(named.select("of.lang", "of.words", phrase.alias("phrase"), "n"), "collocations")
 
 
 def _inner(words: Column, low: Column, size: Column) -> Column:
@@ -232,7 +244,7 @@ def _inner(words: Column, low: Column, size: Column) -> Column:
 
 
 def collocations(
-    docs: DataFrame, least: int = 30, longest: int = 4, shards: int = 4, most: int = 2000, cover: int = 80
+    docs: DataFrame, least: int = 30, longest: int = 4, shards: int = 2, most: int = 2000, cover: int = 80
 ) -> DataFrame:
     """The ``most`` phrases of each language whose parts are seldom apart.
 
