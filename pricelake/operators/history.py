@@ -441,6 +441,13 @@ def product_state_source(typed: DataFrame) -> DataFrame:
     return product_state(typed)
 
 
+def history_before(history: DataFrame, at) -> DataFrame:
+    """The history as it stood before the snapshot at ``at`` and all later ones were applied."""
+    end = F.col("valid_to_ts")
+    at_col = F.lit(at).cast("timestamp_ntz")
+    return history.where(F.col("valid_from_ts") < at_col).withColumn("valid_to_ts", F.when(end < at_col, end))
+
+
 def rename_history_columns(history: DataFrame, names: dict[str, str]) -> DataFrame:
     """Give the history's bookkeeping columns other names, e.g. ``{"valid_to_ts": "valid_to"}``."""
     out = history

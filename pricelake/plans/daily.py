@@ -18,10 +18,11 @@ from pricelake.operators.selection import chosen_listings, state_order
 from pricelake.plans import base
 from pricelake.plans.checks import build_warehouse, run_suite
 from pricelake.plans.cleaning import PARTITIONS, clean_batch, clean_day_into, compact_cleaned, read_cleaned
+from pricelake.plans.ingestion import keep_aside
 from pricelake.plans.snapshots import _start, run_loop, snapshot_times
 from pricelake.schemas import HISTORY, READING_COLUMNS
 from pricelake.sources import tables
-from pricelake.sources.files import path_exists, swap_publish, write_partitions
+from pricelake.sources.files import path_exists, swap_publish
 from pricelake.session import work_dir
 
 REPORT = (
@@ -112,20 +113,27 @@ def run_landed_days(
     """Run every landed day in order, each on the state that the days before it left.
 
     Returns one row per day. With the same ``state_dir``, days that are finished
-    are not run again. A day that fails its gate leaves no trace but its row.
+    are not run again, unless lines have landed for them since: such a day and all
+    days after it start again from the state before it. A day that fails its gate
+    leaves no trace but its row.
     """
     state_dir = state_dir or work_dir(spark, "run_landed_days")
     landed = tables.read_table(spark, root, "noon_landings")
     reports = os.path.join(state_dir, "reports")
     days = landed_gate(landed, tables.categories(spark, root)).orderBy("dt").collect()
-    before = None
+    # ``again`` is the first day whose later versions the stored history must forget.
+    before, current, again = None, True, None
     for day in days:
         report = os.path.join(reports, day["dt"])
+        current = current and finished_with(spark, report) == day["lines"]
         passed = day["lines"] >= min_rows and day["empty_categories"] <= max_empty
-        if not path_exists(spark, os.path.join(report, "_SUCCESS")):
+        if not current:
             results = (None,) * 5
+            again = again or day["dt"]
             if passed:
-                results = run_landed_day(spark, root, landed.where(F.col("dt") == day["dt"]), day, state_dir, before)
+                of_day = landed.where(F.col("dt") == day["dt"])
+                results = run_landed_day(spark, root, of_day, day, state_dir, before, again)
+                again = None
             row = (day["dt"], day["lines"], day["empty_categories"], passed, *results)
             spark.createDataFrame([row], LANDED_REPORT).coalesce(1).write.mode("overwrite").parquet(report)
         before = day["dt"] if passed else before
@@ -134,20 +142,27 @@ def run_landed_days(
     return spark.read.schema(LANDED_REPORT).parquet(*(os.path.join(reports, day["dt"]) for day in days))
 
 
+def finished_with(spark: SparkSession, report: str) -> int | None:
+    """How many lines a finished day had; None if the day was not finished."""
+    if not path_exists(spark, os.path.join(report, "_SUCCESS")):
+        return None
+    return spark.read.schema(LANDED_REPORT).parquet(report).first()["lines"]
+
+
 def run_landed_day(
-    spark: SparkSession, root: str, landed: DataFrame, gate: Row, state_dir: str, before: str | None
+    spark: SparkSession, root: str, landed: DataFrame, gate: Row, state_dir: str, before: str | None, again: str
 ) -> tuple[int, int, int, int, int]:
     """Clean one day's lines, carry the state on and publish the warehouse.
 
     What is known of each product after a day, the row that describes it and its
     last reading, is stored under that day. A day that is run again therefore
-    starts from the same state and stores the same.
+    starts from the same state and stores the same. The history forgets what
+    snapshots from the day ``again`` on had brought.
     """
     day = gate["dt"]
     as_of = dt.datetime.fromisoformat(f"{day} 23:59:59")
     lines = classify_lines(landed)
-    bad = lines.where(F.col("status") != "ok").withColumnRenamed("status", "reason").drop("__item")
-    write_partitions(bad, os.path.join(state_dir, "quarantine"), ["dt", "reason"])
+    keep_aside(lines, os.path.join(state_dir, "quarantine"))
     cleaned_dir = os.path.join(state_dir, "cleaned")
     report = clean_batch(lines.where(F.col("status") == "ok").select("__item.*", *PARTITIONS), cleaned_dir)
     cleaned = read_cleaned(spark, cleaned_dir).where(F.col("dt") <= day)
@@ -170,6 +185,7 @@ def run_landed_day(
 
     target = os.path.join(state_dir, "product_history")
     stored = spark.read.parquet(target) if path_exists(spark, target) else spark.createDataFrame([], HISTORY)
+    stored = hist.history_before(stored, dt.datetime.fromisoformat(again))
     swap_publish(spark, hist.apply_snapshot(stored, products.select(*STATE_COLUMNS), as_of), target)
     history = spark.read.parquet(target)
     at = F.lit(as_of).cast("timestamp_ntz")

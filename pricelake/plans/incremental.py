@@ -101,11 +101,10 @@ def incremental_schema_change(spark: SparkSession, root: str) -> DataFrame:
     out = os.path.join(work_dir(spark, "incremental_schema_change"), "price_readings")
     target = base.readings(spark, root, before=BATCH_DAY).drop("badge_count")
     target.write.parquet(out)
-    # The stored table no longer carries badge_count, so the drifted batch does not either.
     batch = (
         base.readings(spark, root, since=BATCH_DAY)
         .withColumn("effective_price", F.when(F.col("price") != 0, F.col("price")))
-        .drop("page", "badge_count")
+        .drop("page")
     )
     stored = spark.read.parquet(out)
     _, aligned = inc.align_schema(stored, batch, "append_new_columns")

@@ -29,11 +29,11 @@ INCREMENTAL_SCHEMA_CHANGE_SQL = (
     + READINGS_CTE
     + """
 SELECT product_id, dt, hour, price, list_price, discount, discount_rate, rating_average, review_count,
-    quantity_sold, inventory_status, page, crawled_at, CAST(NULL AS BIGINT) AS effective_price
+    quantity_sold, inventory_status, page, crawled_at, CAST(NULL AS INTEGER) AS badge_count, CAST(NULL AS BIGINT) AS effective_price
 FROM readings WHERE dt < DATE '2026-09-15'
 UNION ALL
 SELECT product_id, dt, hour, price, list_price, discount, discount_rate, rating_average, review_count,
-    quantity_sold, inventory_status, CAST(NULL AS INTEGER), crawled_at, CASE WHEN price <> 0 THEN price END
+    quantity_sold, inventory_status, CAST(NULL AS INTEGER), crawled_at, badge_count, CASE WHEN price <> 0 THEN price END
 FROM readings WHERE dt >= DATE '2026-09-15'"""
 )
 

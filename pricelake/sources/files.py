@@ -6,6 +6,9 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+from pricelake.session import work_dir
 
 
 def _fs(spark: SparkSession, path: str):
@@ -24,6 +27,13 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.getFileStatus(p).isDirectory())
 
 
+def stored(rows: DataFrame, job: str) -> DataFrame:
+    """Write ``rows`` to a new table in the shared work folder and read them back."""
+    path = work_dir(rows.sparkSession, job)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def write_partitions(
     df: DataFrame,
     path: str,
@@ -47,6 +57,24 @@ def write_partitions(
     writer.format(fmt).save(path)
 
 
+def empty_partitions(spark: SparkSession, path: str, schema: T.StructType, partitions: Sequence[dict[str, str]]) -> None:
+    """Leave each given partition of a stored table without rows.
+
+    Overwriting a table's partitions replaces only those that the new rows fall
+    into, so one that lost all its rows needs a file without rows of its own.
+    """
+    names = {name for partition in partitions for name in partition}
+    nothing = spark.createDataFrame([], T.StructType([f for f in schema if f.name not in names]))
+    for partition in partitions:
+        folder = "/".join(f"{name}={escaped_partition_value(spark, value)}" for name, value in partition.items())
+        nothing.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{folder}")
+
+
+def escaped_partition_value(spark: SparkSession, value: str) -> str:
+    """A partition value as it stands in folder names."""
+    return spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName(value)
+
+
 def swap_publish(spark: SparkSession, df: DataFrame, target: str, fmt: str = "parquet", partition_by=()) -> str:
     """Publish ``df`` at ``target`` by building it beside the old table, then swapping.
 

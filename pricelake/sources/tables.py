@@ -11,6 +11,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pricelake.schemas import RAW_LISTING_WITH_LABELS
+
 
 def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
@@ -22,8 +24,8 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def listings(spark: SparkSession, root: str) -> DataFrame:
-    """Raw listing items, one row per item on a page, with string path labels."""
-    return read_table(spark, root, "listings")
+    """Raw listing items, one row per item on a page, with the fixed fields and string path labels."""
+    return spark.read.schema(RAW_LISTING_WITH_LABELS).parquet(table_path(root, "listings"))
 
 
 def landed_lines(spark: SparkSession, root: str) -> DataFrame:

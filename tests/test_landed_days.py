@@ -48,3 +48,23 @@ def test_days_build_on_each_other(spark, tmp_path):
     assert run(all_days, "stopped") == expected
     history = spark.read.parquet(str(tmp_path / "stopped" / "product_history"))
     assert history.count() == 5 and history.where(F.col("valid_to_ts").isNull()).count() == 3
+
+
+def test_late_lines_run_their_day_and_later_ones_again(spark, tmp_path):
+    landed = spark.createDataFrame(list(lines()), LANDED_LINES)
+    # On the second day the line of product 12, which changes hands then, lands late.
+    late = (F.col("dt") == "2026-09-02") & F.col("line").contains('"id": 12')
+    roots = [str(tmp_path / name) for name in ("part", "all")]
+    for root, rows in zip(roots, (landed.where(~late), landed)):
+        rows.write.parquet(f"{root}/noon_landings.parquet")
+        spark.createDataFrame([(3, "pans")], "category_id long, slug string").write.parquet(f"{root}/categories.parquet")
+        spark.createDataFrame([], "snapshot_id long, as_of timestamp_ntz").write.parquet(f"{root}/snapshot_runs.parquet")
+
+    def run(root, state):
+        report = daily.run_landed_days(spark, root, str(tmp_path / state), min_rows=2)
+        stored = [spark.read.parquet(str(tmp_path / state / name)) for name in ("product_history", "marts/fact_price_change")]
+        return [sorted(map(str, rows.collect())) for rows in (report, *stored)]
+
+    first = run(roots[0], "late")
+    again, fresh = run(roots[1], "late"), run(roots[1], "fresh")
+    assert again == fresh and again[0] != first[0] and again[1] != first[1]
