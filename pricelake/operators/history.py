@@ -16,6 +16,7 @@ snapshots, not by how many raw rows the key has.
 from __future__ import annotations
 
 import datetime as dt
+from bisect import bisect_left
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -378,6 +379,60 @@ def latest_state_at(events: DataFrame, at, key: Sequence[str] = ("product_id",))
     return e.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn", VIS)
 
 
+def presence_changes(product_days: DataFrame, times: Sequence[dt.datetime], window_days: int) -> DataFrame:
+    """Snapshot times at which a product comes into view or leaves it (``present``).
+
+    A product is in view at a time if one of its days is among the
+    ``window_days`` days that end on the time's day.
+    """
+    dates = [t.date() for t in times]
+
+    def first_from(day: dt.date) -> dt.datetime | None:
+        i = bisect_left(dates, day)
+        return times[i] if i < len(times) else None
+
+    # One row per calendar day.
+    days = [r["dt"] for r in product_days.select("dt").distinct().collect()]
+    seen = [(d, first_from(d), first_from(d + dt.timedelta(days=window_days))) for d in days if d is not None]
+    views = product_days.sparkSession.createDataFrame(seen, "dt date, enters timestamp_ntz, leaves timestamp_ntz")
+    # Between some days and their end no snapshot was taken.
+    views = views.where(F.col("enters").isNotNull() & ~F.col("enters").eqNullSafe(F.col("leaves")))
+    w = Window.partitionBy("product_id").orderBy("dt")
+    previous, following = F.lag("leaves").over(w), F.lead("enters").over(w)
+    enters = F.when(F.lag("enters").over(w).isNull() | (previous < F.col("enters")), F.struct(F.col("enters").alias(VIS), F.lit(True).alias("present")))
+    leaves = F.when(
+        F.col("leaves").isNotNull() & (following.isNull() | (following > F.col("leaves"))),
+        F.struct(F.col("leaves").alias(VIS), F.lit(False).alias("present")),
+    )
+    return (
+        product_days.join(views, "dt")
+        .select("product_id", enters.alias("enters"), leaves.alias("leaves"))
+        .select("product_id", F.explode(F.array("enters", "leaves")).alias("change"))
+        .where(F.col("change").isNotNull())
+        .select("product_id", "change.*")
+    )
+
+
+def with_presence(
+    events: DataFrame, product_days: DataFrame, times: Sequence[dt.datetime], window_days: int
+) -> DataFrame:
+    """State changes, with ``present`` and with further rows where only that changes."""
+    columns = [c for c in events.columns if c not in ("product_id", VIS)]
+    changes = presence_changes(product_days, times, window_days)
+    both = (
+        events.select("product_id", VIS, F.struct(*columns).alias("state"))
+        .unionByName(changes, allowMissingColumns=True)
+        .groupBy("product_id", VIS)
+        .agg(F.max("state").alias("state"), F.max("present").alias("present"))
+    )
+    so_far = Window.partitionBy("product_id").orderBy(VIS)
+    state = F.last("state", ignorenulls=True).over(so_far)
+    present = F.coalesce(F.last("present", ignorenulls=True).over(so_far), F.lit(False))
+    return both.select("product_id", VIS, state.alias("state"), present.alias("present")).select(
+        "product_id", VIS, "state.*", "present"
+    )
+
+
 def apply_snapshot_tombstones(
     history: DataFrame,
     source: DataFrame,

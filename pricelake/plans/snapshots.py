@@ -1,11 +1,13 @@
 """Snapshot loops: bring a stored history up to date one recorded snapshot time at a time.
 
-Each applied snapshot writes its change rows (the versions it closed or
-opened) to the shared folder before the next one starts, so the lineage of
-the loop never grows, a step costs its changes rather than a copy of the
-history, and a stopped loop resumes from its last finished snapshot. The
-per-snapshot sources are derived once: a key's state changes only at the
-snapshot times computed by :func:`pricelake.operators.history.state_changes`.
+The versions that are open lie in buckets by product. A step reads the buckets
+in which some product changes at its time, and writes them anew into its own
+folder, together with the versions it closed. Closed versions are never read
+again by later steps. So a step costs its changed buckets, however long the
+history and however many steps came before, and a stopped loop resumes from its
+last finished step. The per-snapshot sources are derived once: a key's state
+changes only at the snapshot times computed by
+:func:`pricelake.operators.history.state_changes`.
 """
 
 from __future__ import annotations
@@ -14,31 +16,31 @@ import datetime as dt
 import hashlib
 import os
 import uuid
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelake.config import HISTORY_COLUMNS
 from pricelake.operators import history as hist
-from pricelake.operators.dedupe import first_per_key
 from pricelake.plans import base
 from pricelake.sources import tables
-from pricelake.sources.files import path_exists
+from pricelake.sources.files import partition_folders, path_exists
 from pricelake.session import work_dir
 
 DONE = "_SUCCESS"
 
 
-def step_dirs(loop_dir: str, times: list[dt.datetime]) -> list[str]:
-    """A folder per snapshot time, named for the time and for all times before it.
+def step_dirs(loop_dir: str, times: list[dt.datetime], buckets: int) -> list[str]:
+    """A folder per snapshot time, named for the time, for all times before it and for the number of buckets.
 
     A snapshot builds on those before it. One that is recorded late therefore
     gives every later step a new folder, and they are applied again.
     """
-    out, chain = [], ""
+    out, chain = [], str(buckets)
     for t in times:
         chain = hashlib.md5(f"{chain}|{t.isoformat()}".encode()).hexdigest()
-        out.append(os.path.join(loop_dir, "steps", f"{t:%Y%m%dT%H%M%S}-{chain[:12]}"))
+        out.append(os.path.join(loop_dir, "steps", f"step={t:%Y%m%dT%H%M%S}-{chain[:12]}"))
     return out
 
 
@@ -55,6 +57,15 @@ def snapshot_times(snapshot_runs: DataFrame) -> list[dt.datetime]:
     return [r[0] for r in snapshot_runs.select(F.col("as_of").cast("timestamp_ntz")).where(F.col("as_of").isNotNull()).distinct().orderBy(1).collect()]
 
 
+def _bucket(buckets: int) -> Column:
+    return F.pmod(F.xxhash64("product_id"), F.lit(buckets)).cast("int")
+
+
+def _write_buckets(versions: DataFrame, path: str, buckets: int) -> None:
+    bucketed = versions.withColumn("bucket", _bucket(buckets)).hint("rebalance", "bucket")
+    bucketed.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("bucket").parquet(path)
+
+
 def run_loop(
     spark: SparkSession,
     start: DataFrame,
@@ -64,77 +75,66 @@ def run_loop(
     tombstones: bool = False,
     window_days: int = 7,
     times: list | None = None,
+    buckets: int = 8,
 ) -> DataFrame:
     """Apply the snapshot at every recorded time in order, persisting after each one.
 
     Called again with the same ``loop_dir``, it continues after the last
-    finished snapshot, on the listings given now. With ``tombstones`` a key
-    counts as absent at time t when it has no listing in the ``window_days``
-    days ending on t's day. Returns the history after the last time.
+    finished snapshot, on the listings given now; its first step then compares
+    every open version with them, later steps only those that change. With
+    ``tombstones`` a key counts as absent at time t when it has no listing in the
+    ``window_days`` days ending on t's day. More ``buckets`` make steps with few
+    changes cheaper. Returns the history after the last time.
     """
     times = times if times is not None else snapshot_times(snapshot_runs)
-    steps = step_dirs(loop_dir, times)
+    steps = step_dirs(loop_dir, times, buckets)
     done = finished_steps(spark, steps)
-    if done == len(times):
-        return current_history(spark, start, steps)
-    # What the listings given now say about each snapshot time, stored for this call only.
-    inputs = os.path.join(loop_dir, "inputs", uuid.uuid4().hex)
-    events_path = os.path.join(inputs, "state_changes")
-    (
-        hist.state_changes(typed, hist.snapshot_schedule(snapshot_runs))
-        .hint("rebalance", hist.VIS)
-        .write.partitionBy(hist.VIS)
-        .parquet(events_path)
-    )
-    events = spark.read.parquet(events_path).withColumn(hist.VIS, F.col(hist.VIS).cast("timestamp_ntz"))
-    if tombstones:
-        days_path = os.path.join(inputs, "product_days")
-        typed.select("product_id", "dt").distinct().write.parquet(days_path)
-        product_days = spark.read.parquet(days_path)
+    # Where each bucket's open versions lie after the finished steps.
+    opened_at: dict[str, str] = {}
+    first = os.path.join(loop_dir, f"start-{buckets}")
+    if not path_exists(spark, os.path.join(first, DONE)):
+        _write_buckets(start.where(F.col("valid_to_ts").isNull()), first, buckets)
+    for folder in (first, *steps[:done]):
+        opened_at |= partition_folders(spark, folder, "bucket")
+
+    def opened(names: Iterable[str]) -> DataFrame:
+        paths = [opened_at[name] for name in names if name in opened_at]
+        rows = spark.read.schema(start.schema).parquet(*paths) if paths else start.limit(0)
+        return rows.where(F.col("valid_to_ts").isNull())
+
+    if done < len(times):
+        # What the listings given now say about each snapshot time, stored for this call only.
+        events = hist.state_changes(typed, hist.snapshot_schedule(snapshot_runs))
+        if tombstones:
+            events = hist.with_presence(events, typed.select("product_id", "dt").distinct(), times, window_days)
+        path = os.path.join(loop_dir, "inputs", uuid.uuid4().hex)
+        events.hint("rebalance", hist.VIS).write.partitionBy(hist.VIS).parquet(path)
+        events = spark.read.parquet(path).withColumn(hist.VIS, F.col(hist.VIS).cast("timestamp_ntz"))
     for i in range(done, len(times)):
-        t = times[i]
-        at = F.lit(t).cast("timestamp_ntz")
+        if i == done:
+            changing, names = hist.latest_state_at(events, times[i]), list(opened_at)
+        else:
+            changing = events.where(F.col(hist.VIS) == F.lit(times[i]).cast("timestamp_ntz")).drop(hist.VIS)
+            names = [str(r[0]) for r in changing.select(_bucket(buckets)).distinct().collect()]
+        before, others = opened(names), None
         if tombstones:
-            source = hist.latest_state_at(events, t)
-            day = F.lit(t.date())
-            present = product_days.where((F.col("dt") <= day) & (F.col("dt") > F.date_sub(day, window_days))).select("product_id").distinct()
-            source = source.join(present, "product_id", "left_semi")
-            # Any open live version may depart, so the step sees every open version.
-            opened = current_history(spark, start, steps[:i]).where(F.col("valid_to_ts").isNull())
-            nxt = hist.apply_snapshot_tombstones(opened, source, t)
+            if i > done:
+                keys = changing.select("product_id")
+                before, others = before.join(keys, "product_id", "left_semi"), before.join(keys, "product_id", "left_anti")
+            after = hist.apply_snapshot_tombstones(before, changing.where("present").drop("present"), times[i])
         else:
-            # A key's state changes only at its state-change times, so the keys
-            # changing at t are the whole effective source of this step, and
-            # only their open versions can change.
-            source = events.where(F.col(hist.VIS) == at).drop(hist.VIS)
-            touched = current_history(spark, start, steps[:i], keys=source.select("product_id"))
-            nxt = hist.apply_snapshot(touched.where(F.col("valid_to_ts").isNull()), source, t, check_as_of=False)
-        # The step's change rows: versions it closed or opened.
-        delta = nxt.where((F.col("valid_to_ts") == at) | (F.col("valid_from_ts") == at))
-        delta.write.mode("overwrite").parquet(steps[i])
-    return current_history(spark, start, steps)
-
-
-def current_history(
-    spark: SparkSession, start: DataFrame, steps: list[str], keys: DataFrame | None = None
-) -> DataFrame:
-    """The stored history with the change rows of the given steps, which are in order.
+            after = hist.apply_snapshot(before, changing, times[i], check_as_of=False)
+        _write_buckets(after if others is None else after.unionByName(others), steps[i], buckets)
+        opened_at |= partition_folders(spark, steps[i], "bucket")
 
-    Each step writes only the versions it closed or opened, so a step costs
-    its changes, not a copy of the whole history. A version's current row is
-    its row from the latest step that wrote it. ``keys`` restricts the result
-    to some products (a semi-join applied before the fold).
-    """
-    rows = start.withColumn("__step", F.lit(""))
+    closed = start.where(F.col("valid_to_ts").isNotNull())
     if steps:
-        written = spark.read.schema(start.schema).parquet(*steps)
-        # Folder names start with the snapshot time, so they sort by it.
-        step = F.element_at(F.split(F.col("_metadata.file_path"), "/"), -2)
-        rows = rows.unionByName(written.withColumn("__step", step))
-    if keys is not None:
-        rows = rows.join(keys.distinct(), "product_id", "left_semi")
-    latest = first_per_key(rows, ["scd_id"], [F.col("__step").desc()])
-    return latest.drop("__step")
+        # A version closes once, so it stands closed in one step only.
+        written = (
+            spark.read.schema(start.schema).option("basePath", os.path.join(loop_dir, "steps")).parquet(*steps).select(*start.columns)
+        )
+        closed = closed.unionByName(written.where(F.col("valid_to_ts").isNotNull()))
+    return closed.unionByName(opened(opened_at))
 
 
 def _start(spark: SparkSession, root: str, tombstones: bool) -> DataFrame:

@@ -27,6 +27,13 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.getFileStatus(p).isDirectory())
 
 
+def partition_folders(spark: SparkSession, path: str, column: str) -> dict[str, str]:
+    """The folder of each value of a stored table's first partition column."""
+    fs, p = _fs(spark, path)
+    names = [status.getPath().getName() for status in fs.listStatus(p)]
+    return {name.split("=", 1)[1]: f"{path}/{name}" for name in names if name.startswith(f"{column}=")}
+
+
 def stored(rows: DataFrame, job: str) -> DataFrame:
     """Write ``rows`` to a new table in the shared work folder and read them back."""
     path = work_dir(rows.sparkSession, job)
