@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelake.functions.listing import utc_instant
@@ -14,7 +15,7 @@ from pricelake.operators.enrich import parse_details
 from pricelake.operators.selection import product_state
 from pricelake.plans import base
 from pricelake.sources import tables
-from pricelake.sources.files import path_exists, swap_publish
+from pricelake.sources.files import path_exists, stored, swap_publish, write_partitions
 from pricelake.session import work_dir
 
 BATCH_DAY = "2026-09-15"
@@ -65,15 +66,43 @@ def incremental_delete_insert(spark: SparkSession, root: str) -> DataFrame:
     return inc.delete_insert(d.where(F.col("fetched_at") < cut), d.where(F.col("fetched_at") >= cut), ["product_id"])
 
 
-def incremental_merge(spark: SparkSession, root: str) -> DataFrame:
+def write_buckets(rows: DataFrame, path: str, key: Sequence[str], buckets: int) -> None:
+    """Write rows under ``bucket=``, by a hash of their key, replacing only the buckets that they fall into."""
+    write_partitions(rows.withColumn("bucket", _bucket(key, buckets)), path, ["bucket"])
+
+
+def _bucket(key: Sequence[str], buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("int")
+
+
+def merge_into(
+    spark: SparkSession,
+    path: str,
+    batch: DataFrame,
+    key: Sequence[str],
+    buckets: int,
+    update_columns: Sequence[str] | None = None,
+) -> None:
+    """Merge a batch into a table that :func:`write_buckets` wrote, by the rules of :func:`inc.merge`.
+
+    Only buckets that hold a key of the batch are read and written; all other
+    files stay. The merged rows are stored first, so a write that fails can be
+    repeated: merging the same batch again gives the same table.
+    """
+    touched = [r[0] for r in batch.select(_bucket(key, buckets)).distinct().collect()]
+    target = spark.read.parquet(path).where(F.col("bucket").isin(touched)).drop("bucket")
+    merged = stored(inc.merge(target, batch, key, update_columns=update_columns), "merge_into")
+    write_buckets(merged, path, key, buckets)
+
+
+def incremental_merge(spark: SparkSession, root: str, buckets: int = 8) -> DataFrame:
     """Upsert product state: known products take the batch's name, seller and thumbnail."""
-    out = os.path.join(work_dir(spark, "incremental_merge"), "product_state")
+    out, key = os.path.join(work_dir(spark, "incremental_merge"), "product_state"), ["product_id"]
     target = product_state(base.wide_readings(spark, root, before=MERGE_DAY))
-    target.write.parquet(out)
+    write_buckets(target, out, key, buckets)
     batch = product_state(base.wide_readings(spark, root, since=MERGE_DAY))
-    merged = inc.merge(spark.read.parquet(out), batch, ["product_id"], update_columns=["name", "seller_id", "thumbnail_url"])
-    swap_publish(spark, merged, out)
-    return spark.read.parquet(out)
+    merge_into(spark, out, batch, key, buckets, update_columns=["name", "seller_id", "thumbnail_url"])
+    return spark.read.schema(target.schema).parquet(out).select(*target.columns)
 
 
 def incremental_overwrite(spark: SparkSession, root: str) -> DataFrame:
@@ -92,8 +121,7 @@ def incremental_overwrite(spark: SparkSession, root: str) -> DataFrame:
         .partitionBy("dt")
         .parquet(out)
     )
-    stored = spark.read.schema(readings.schema).option("basePath", out).parquet(out)
-    return stored.select(*readings.columns)
+    return spark.read.schema(readings.schema).option("basePath", out).parquet(out).select(*readings.columns)
 
 
 def incremental_schema_change(spark: SparkSession, root: str) -> DataFrame:
@@ -106,8 +134,7 @@ def incremental_schema_change(spark: SparkSession, root: str) -> DataFrame:
         .withColumn("effective_price", F.when(F.col("price") != 0, F.col("price")))
         .drop("page")
     )
-    stored = spark.read.parquet(out)
-    _, aligned = inc.align_schema(stored, batch, "append_new_columns")
+    _, aligned = inc.align_schema(spark.read.parquet(out), batch, "append_new_columns")
     aligned.write.mode("append").parquet(out)
     cols = aligned.columns
     return spark.read.option("mergeSchema", "true").parquet(out).select(*cols)
@@ -133,7 +160,6 @@ def late_reading_repair(spark: SparkSession, root: str) -> DataFrame:
     late_batch = base.readings(spark, root, since=LATE_DAY, before=base.next_day(LATE_DAY))
     affected = late_batch.select("product_id").distinct()
     repaired = price_changes(readings.join(affected, "product_id", "left_semi"))
-    stored = spark.read.parquet(out)
-    patched = stored.join(affected, "product_id", "left_anti").unionByName(repaired)
+    patched = spark.read.parquet(out).join(affected, "product_id", "left_anti").unionByName(repaired)
     swap_publish(spark, patched, out)
     return repaired
