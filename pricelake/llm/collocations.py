@@ -30,35 +30,47 @@ UNKNOWN = "und"
 
 # Counts that a task gathers before it hands them on.
 GATHERED = 2_000_000
-# Bits of a filter, 16 MB in all. Filters of one size stay comparable: what one lets through, later ones do too.
+# A filter has 2**27 bits (16 MB) at most.
 FILTER_BITS = 27
-KEY_SHIFTS = (1, 19, 64 - FILTER_BITS)
 # The last bit of a key tells the longest phrases from the others.
 LONGEST = np.uint64(1)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
 class KeyFilter:
-    """A Bloom filter over 64-bit keys. A key sets three bits, each named by some of its own bits."""
+    """A Bloom filter over 64-bit keys. A key sets three bits, each named by some of its own bits.
 
-    def __init__(self, words: np.ndarray, values: np.ndarray):
-        self.words = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
+    What a filter lets through, a later one of the same size with more keys does too.
+    """
+
+    def __init__(self, bits: int, words: np.ndarray, values: np.ndarray):
+        self.bits = bits
+        self.words = np.zeros(1 << (bits - 6), np.uint64)
         self.words[words] = values
 
     def has(self, keys: np.ndarray) -> np.ndarray:
         found = np.arange(len(keys))
-        for shift in KEY_SHIFTS:
-            place = (keys[found] >> np.uint64(shift)) & np.uint64((1 << FILTER_BITS) - 1)
+        for shift in key_shifts(self.bits):
+            place = (keys[found] >> np.uint64(shift)) & np.uint64((1 << self.bits) - 1)
             found = found[(self.words[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1) > 0]
         out = np.zeros(len(keys), bool)
         out[found] = True
         return out
 
 
-def key_filter(keys: DataFrame) -> KeyFilter:
+def key_shifts(bits: int) -> tuple[int, ...]:
+    return 1, 19, 64 - bits
+
+
+def filter_bits(texts: int) -> int:
+    """The size of all filters for a number of texts: 128 bits for each, within bounds."""
+    return min(max(texts.bit_length() + 7, 16), FILTER_BITS)
+
+
+def key_filter(keys: DataFrame, bits: int) -> KeyFilter:
     """A filter of the column ``key``, put together by Spark; only its bits reach the driver."""
-    mask = F.lit((1 << FILTER_BITS) - 1)
-    places = F.array(*(F.shiftrightunsigned("key", shift).bitwiseAND(mask) for shift in KEY_SHIFTS))
+    mask = F.lit((1 << bits) - 1)
+    places = F.array(*(F.shiftrightunsigned("key", shift).bitwiseAND(mask) for shift in key_shifts(bits)))
     bit = F.expr("shiftleft(1L, CAST(place & 63 AS INT))")
     words = (
         keys.select(F.explode(places).alias("place"))
@@ -66,7 +78,7 @@ def key_filter(keys: DataFrame) -> KeyFilter:
         .agg(F.bit_or(bit).alias("value"))
         .toArrow()
     )
-    return KeyFilter(words["word"].to_numpy(), words["value"].to_numpy().view(np.uint64))
+    return KeyFilter(bits, words["word"].to_numpy(), words["value"].to_numpy().view(np.uint64))
 
 
 class Phrases:
@@ -163,6 +175,7 @@ def count_frequent(texts: DataFrame, least: int, longest: int = 4, shards: int =
     that could make a longer one active was found for a whole circle.
     """
     shard = F.pmod(F.xxhash64("doc_id"), F.lit(shards))
+    bits = filter_bits(texts.count())
     totals: DataFrame | None = None
     filters: list[KeyFilter | None] = [None]
     found: list[int] = []
@@ -177,7 +190,7 @@ def count_frequent(texts: DataFrame, least: int, longest: int = 4, shards: int =
         frequent = totals.where((F.col("n") >= least) & (F.col("key") % 2 == 0))
         found.append(frequent.count())
         unchanged = step > 0 and found[-1] == found[-2]
-        filters.append(filters[-1] if unchanged else key_filter(frequent))
+        filters.append(filters[-1] if unchanged else key_filter(frequent, bits))
     return totals.where(F.col("n") >= least).select("key", "n")
 
 
@@ -230,10 +243,11 @@ def frequent_phrases(docs: DataFrame, least: int = 30, longest: int = 4, shards:
     texts = docs.select("doc_id", "text", lang.alias("lang"), lang_key.alias("lang_key"))
     counts = count_frequent(texts, least, longest, shards)
     # Few documents name most phrases, so that the others need to look for the rest only.
+    bits = filter_bits(docs.count())
     few = F.pmod(F.xxhash64("doc_id"), F.lit(16)) == 0
-    early = stored(_phrase_texts(texts.where(few), key_filter(counts), longest).join(counts, "key"), "collocations")
+    early = stored(_phrase_texts(texts.where(few), key_filter(counts, bits), longest).join(counts, "key"), "collocations")
     rest = counts.join(early, "key", "left_anti")
-    late = _phrase_texts(texts.where(~few), key_filter(rest), longest).join(rest, "key")
+    late = _phrase_texts(texts.where(~few), key_filter(rest, bits), longest).join(rest, "key")
     phrase = F.regexp_replace("of.phrase", "[ \t]+", " ")
     named = early.select("of", "n").unionByName(late.select("of", "n"))
     return stored(named.select("of.lang", "of.words", phrase.alias("phrase"), "n"), "collocations")
