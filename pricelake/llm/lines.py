@@ -69,25 +69,34 @@ def drop_boilerplate(docs: DataFrame, min_sites: int = 10, site: str = "source")
     spread = spread_lines(occurrences.where(F.col("site").isNotNull()), min_sites)
     found = stored(occurrences.join(spread, "line", "left_semi"), "lines")
     boilerplate = spread_lines(found.where(F.col("site").isNotNull()), min_sites, over="page")
+    # Names that no column of ``docs`` has.
+    doc, found_lines, left = (_unused(name, docs.columns) for name in ("doc", "lines", "left"))
     remove = (
         found.join(boilerplate, "line", "left_semi")
-        .groupBy(F.col("doc_id").alias("boilerplate_doc"))
-        .agg(F.collect_set("line").alias("boilerplate_lines"))
+        .groupBy(F.col("doc_id").alias(doc))
+        .agg(F.collect_set("line").alias(found_lines))
         # These documents are a share of the corpus, so they are never few enough to broadcast.
         .hint("merge")
     )
     kept = F.filter(
         F.arrays_zip(F.split("text", "\n").alias("line"), _line_keys(F.col("text")).alias("key")),
-        lambda x: x["key"].isNull() | ~F.array_contains("boilerplate_lines", x["key"]),
+        lambda x: x["key"].isNull() | ~F.array_contains(found_lines, x["key"]),
     )
     columns = [c for c in docs.columns if c not in ("line_count", "lines_removed", "text")]
-    touched = F.col("boilerplate_lines").isNotNull()
+    touched = F.col(found_lines).isNotNull()
     return (
         docs.select(*columns, "text")
-        .join(remove, F.col("doc_id").eqNullSafe(F.col("boilerplate_doc")), "left")
+        .join(remove, F.col("doc_id").eqNullSafe(F.col(doc)), "left")
         .withColumn("line_count", F.coalesce(F.size(F.split("text", "\n")), F.lit(0)))
-        .withColumn("kept", F.when(touched, kept["line"]))
-        .withColumn("lines_removed", F.when(touched, F.col("line_count") - F.size("kept")).otherwise(0))
-        .withColumn("text", F.when(touched, F.array_join("kept", "\n")).otherwise(F.col("text")))
+        .withColumn(left, F.when(touched, kept["line"]))
+        .withColumn("lines_removed", F.when(touched, F.col("line_count") - F.size(left)).otherwise(0))
+        .withColumn("text", F.when(touched, F.array_join(left, "\n")).otherwise(F.col("text")))
         .select(*docs.columns, *(c for c in ("line_count", "lines_removed") if c not in docs.columns))
     )
+
+
+def _unused(name: str, columns: list[str]) -> str:
+    taken = {c.lower() for c in columns}
+    while name in taken:
+        name += "_"
+    return name

@@ -1,11 +1,12 @@
 """Groups of near-duplicate documents by MinHash signatures posted in an inverted index.
 
 Documents with equal sets of shingles form one class, and classes are what is
-compared. A class is posted under each coordinate of its signature together
-with the value there. Similar classes agree in at least ``min_matches``
-coordinates, so they also meet among the rarest few postings of both; only
-that prefix of each class's postings is joined, and the remaining coordinates
-are counted for the pairs that met. What passes is confirmed on the full sets.
+compared. A class is posted under pairs of neighbouring coordinates of its
+signature together with the values there; texts that share little but common
+words often agree in one coordinate, but seldom in two. Similar classes agree in
+a least number of postings, so they also meet among the rarest few of both; only
+that prefix of each class's postings is joined, and all coordinates are counted
+for the pairs that met. What passes is confirmed on the full sets.
 
 A posting list of n near copies has n * n / 2 pairs. So every member is first
 compared with one hub, the member whose values are the most common, which
@@ -29,6 +30,8 @@ from pricelake.llm.frames import map_texts, stored
 from pricelake.llm.spans import BASE, mix, words
 
 COORDINATES = 64
+# Coordinates that one posting holds.
+POSTED = 2
 # Members of a hub that one task compares with as many others.
 BLOCK = 1024
 
@@ -107,20 +110,23 @@ def _members(values: np.ndarray, of: np.ndarray) -> np.ndarray:
     return of[np.minimum(np.searchsorted(of, values), len(of) - 1)] == values
 
 
-def _postings(classes: DataFrame, min_matches: int) -> DataFrame:
+def _postings(classes: DataFrame, percent: int) -> DataFrame:
     """The rarest postings of each class, with how common all its values are (``weight``).
 
     Values that no other class has are rarest of all and need no row.
     """
-    every = classes.select("class", F.posexplode("signature").alias("coordinate", "value"))
+    count = COORDINATES // POSTED
+    least = least_matches(percent / 100, count, POSTED)
+    values = F.array(*(F.xxhash64(*(F.col("signature")[POSTED * i + j] for j in range(POSTED))) for i in range(count)))
+    every = classes.select("class", F.posexplode(values).alias("coordinate", "value"))
     common = every.groupBy("coordinate", "value").agg(F.count("*").alias("classes")).where("classes > 1")
     shared = every.join(common, ["coordinate", "value"])
     by_class = Window.partitionBy("class")
     rarest = F.row_number().over(by_class.orderBy("classes", "coordinate"))
-    own = COORDINATES - F.count("*").over(by_class)
+    own = count - F.count("*").over(by_class)
     prefix = shared.select(
         "*", rarest.alias("rarity"), own.alias("own"), F.sum("classes").over(by_class).alias("weight")
-    ).where(F.col("rarity") + F.col("own") <= COORDINATES - min_matches + 1)
+    ).where(F.col("rarity") + F.col("own") <= count - least + 1)
     return prefix.select("coordinate", "value", "class", "weight")
 
 
@@ -206,10 +212,10 @@ def _compare_members(
     return full.groupBy(*group, "asking_block", "held_block").applyInArrow(compare, "a long, b long")
 
 
-def least_matches(percent: int, deviations: float = 6.0) -> int:
-    """Agreeing coordinates that sets of the least similarity miss only by that many standard deviations."""
-    p = percent / 100
-    return max(1, math.floor(COORDINATES * p - deviations * math.sqrt(COORDINATES * p * (1 - p))))
+def least_matches(similarity: float, count: int, coordinates: int = 1, deviations: float = 6.0) -> int:
+    """How many of ``count`` postings sets of this similarity share, but for a chance of that many standard deviations."""
+    p = similarity**coordinates
+    return max(1, math.floor(count * p - deviations * math.sqrt(count * p * (1 - p))))
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -223,7 +229,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     without words and null texts are linked with nothing. Rows with a null id
     join groups but never name one, and are kept only if alone.
     """
-    min_matches = least_matches(percent)
+    min_matches = least_matches(percent / 100, COORDINATES)
     signed = stored(signatures(docs, shingle_words), "near_duplicates")
     same_set = ["n_shingles", "set_a", "set_b"]
     classes = (
@@ -236,7 +242,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         )
     )
     classes = stored(classes.withColumn("class", F.monotonically_increasing_id()), "near_duplicates")
-    postings = stored(_postings(classes.select("class", "signature"), min_matches), "near_duplicates")
+    postings = stored(_postings(classes.select("class", "signature"), percent), "near_duplicates")
 
     key = ["coordinate", "value"]
     hubs = postings.groupBy(*key).agg(
@@ -296,8 +302,7 @@ def one_of_each_group(docs: DataFrame, shingle_words: int = 5, percent: int = 80
     the same id and text one stays.
     """
     groups = near_duplicates(docs, shingle_words, percent).where("kept").select("doc_id", "text_hash").distinct()
-    groups = groups.select(F.col("doc_id").alias("kept_id"), F.col("text_hash").alias("kept_hash"))
-    same = F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.xxhash64("text") == F.col("kept_hash"))
+    same = F.col("d.doc_id").eqNullSafe(F.col("g.doc_id")) & (F.xxhash64("d.text") == F.col("g.text_hash"))
     # Most documents are kept, so their ids are never few enough to broadcast.
-    kept = docs.join(groups.hint("merge"), same, "left_semi")
+    kept = docs.alias("d").join(groups.alias("g").hint("merge"), same, "left_semi")
     return kept.dropDuplicates(["doc_id", "text"])

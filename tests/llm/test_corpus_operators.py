@@ -405,3 +405,14 @@ def test_repeated_words_are_less_likely_than_trusted_text(spark):
     rows = kneser_ney.judge_quality(docs, docs.where("doc_id < 150").select("doc_id")).orderBy("doc_id").collect()
     assert np.mean([r["keep"] for r in rows[:200]]) > 0.9
     assert not any(r["keep"] for r in rows[200:])
+
+
+def test_columns_of_any_name_pass_through(spark):
+    names = ["kept", "kept_id", "boilerplate_lines", "doc", "lines", "left", "class", "text_hash"]
+    rows = [(i, f"{prose(i, 30)}\nSign up for our letter", f"site{i % 12}", *names) for i in range(24)]
+    docs = spark.createDataFrame([*rows, rows[0]], ["doc_id", "text", "source", *names])
+    cleaned = lines.drop_boilerplate(docs)
+    assert cleaned.where("lines_removed = 1").count() == 25
+    kept = near_duplicates.one_of_each_group(cleaned.select(*docs.columns))
+    assert kept.columns == docs.columns and kept.count() == 24
+    assert kept.select(*names).distinct().collect() == [tuple(names)]
