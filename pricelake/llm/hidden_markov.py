@@ -2,10 +2,12 @@
 
 Every word is emitted by one of a few hidden states, which follow each other by
 fixed probabilities; the states come to stand for languages and kinds of text.
-A state chooses among a fixed number of word groups (by hash), and a group
-chooses its word by how often the corpus has it. The states' table is therefore
-bounded, while counts of single words, which are not, stay in a Spark table:
-the most frequent words are looked up in place, all others by a join.
+A state chooses among a fixed number of word groups, and a group chooses its
+word by how often the corpus has it. Words are grouped by hash. The frequent ones
+have most of the groups; all others share a few with the words never seen, which
+count as one word in each. The states' table is therefore bounded, while counts
+of single words, which are not, stay in a Spark table: the most frequent words
+are looked up in place, all others by a join.
 
 Training repeats Baum-Welch steps. Each task adds up how often each state is
 expected to emit each group and to follow each other state, and the sums over
@@ -27,6 +29,8 @@ from pricelake.llm.frames import slices, stored
 from pricelake.llm.spans import mix, words
 
 GROUPS = 1 << 16
+# The last groups hold all words but the frequent ones.
+OTHERS = 1 << 8
 # The hash of the token that closes every text.
 END = np.uint64(0x5DEECE66D)
 # Words between two points where stretches of a text are joined.
@@ -44,8 +48,18 @@ def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return out, np.concatenate([[0], np.cumsum(count + 1)])
 
 
-def group(word: np.ndarray) -> np.ndarray:
-    return (mix(word) >> np.uint64(48)).astype(np.int64)
+def look_up(word: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which words are among the sorted ``known`` ones, and where."""
+    if not len(known):
+        return np.zeros(len(word), bool), np.zeros(len(word), np.int64)
+    at = np.minimum(np.searchsorted(known, word), len(known) - 1)
+    return known[at] == word, at
+
+
+def group(word: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+    """Each word's group, ``frequent`` being whether it is a frequent word."""
+    own = (mix(word) >> np.uint64(48)).astype(np.int64) % (GROUPS - OTHERS)
+    return np.where(frequent, own, GROUPS - OTHERS + (word % np.uint64(OTHERS)).astype(np.int64))
 
 
 @dataclass
@@ -65,10 +79,16 @@ class Expected:
     move: np.ndarray
     emit: np.ndarray
 
-    def model(self, strength: float = 500.0) -> StateModel:
-        """Probabilities; each state's groups are smoothed by the corpus's with the weight of ``strength`` words."""
-        corpus = (self.emit.sum(1) + 1e-3) / (self.emit.sum() + 1e-3 * len(self.emit))
-        emit = (self.emit + strength * corpus[:, None]) / (self.emit.sum(0) + strength)
+    def model(self, unseen: float, strength: float = 500.0) -> StateModel:
+        """Probabilities; each state's groups are smoothed by the corpus's with the weight of ``strength`` words.
+
+        Words never seen get the weight of ``unseen`` words in each of their
+        groups, dealt to the states by their size.
+        """
+        counts = self.emit.astype(float)
+        counts[-OTHERS:] += unseen * (self.emit.sum(0) + 1) / (self.emit.sum() + len(self.start))
+        corpus = (counts.sum(1) + 1e-3) / (counts.sum() + 1e-3 * len(counts))
+        emit = (counts + strength * corpus[:, None]) / (counts.sum(0) + strength)
         move = self.move + 1.0
         start = self.start + 1.0
         return StateModel(start / start.sum(), move / move.sum(1, keepdims=True), emit)
@@ -84,16 +104,32 @@ def stretches(borders: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def expected_counts(model: StateModel, groups: np.ndarray, borders: np.ndarray) -> Expected:
-    """One Baum-Welch step over stretches of text, all stretches side by side."""
-    _, first, length = stretches(borders)
+    """One Baum-Welch step over whole texts, all their stretches side by side.
+
+    A first forward pass finds the states in which each stretch leaves its text
+    to the next one, which begins in them. Looking back ends with the stretch.
+    """
+    text, first, length = stretches(borders)
     order = np.argsort(-length, kind="stable")
+    place = np.empty(len(order), np.int64)
+    place[order] = np.arange(len(order))
+    # Stretches that go on in another one are full, so they come first in this order.
+    next_ones = np.flatnonzero(text[1:] == text[:-1]) + 1
+    before, after_cut = place[next_ones - 1], place[next_ones]
     first, length = first[order], length[order]
     steps = int(length[0]) if len(length) else 0
     active = [int(np.searchsorted(-length, -t)) for t in range(steps)]
+    enter = np.tile(model.start, (len(first), 1))
+    if len(before):
+        state = np.tile(model.start, (len(before), 1))
+        for t in range(STRETCH):
+            state = (state @ model.move if t else state) * model.emit[groups[first[before] + t]]
+            state /= state.sum(1, keepdims=True)
+        enter[after_cut] = state @ model.move
     forward, emitted, scale = [], [], []
     for t, n in enumerate(active):
         emit = model.emit[groups[first[:n] + t]]
-        here = (forward[-1][:n] @ model.move if t else model.start) * emit
+        here = (forward[-1][:n] @ model.move if t else enter) * emit
         total = here.sum(1, keepdims=True)
         forward.append(here / total), emitted.append(emit), scale.append(total)
     out = Expected(np.zeros(len(model.start)), np.zeros_like(model.move), np.zeros_like(model.emit))
@@ -105,11 +141,15 @@ def expected_counts(model: StateModel, groups: np.ndarray, borders: np.ndarray)
         at = groups[first[: active[t]] + t]
         for s in range(len(model.start)):
             out.emit[:, s] += np.bincount(at, share[:, s], len(out.emit))
+        after = emitted[t] * backward / scale[t]
         if t:
-            after = emitted[t] * backward / scale[t]
             out.move += model.move * (forward[t - 1][: active[t]].T @ after)
         else:
-            out.start += share.sum(0)
+            begins = np.ones(len(first), bool)
+            begins[after_cut] = False
+            out.start += share[begins].sum(0)
+            if len(before):
+                out.move += model.move * (state.T @ after[after_cut])
     return out
 
 
@@ -178,30 +218,43 @@ def count_words(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def first_model(texts: list[pa.Array], states: int, rounds: int, seed: int = 0) -> StateModel:
+def first_model(
+    texts: pa.Array, frequent: np.ndarray, unseen: float, states: int, rounds: int, seed: int = 0
+) -> StateModel:
     """Starting values from some texts: states begin with a random share of each text."""
     random = np.random.default_rng(seed)
-    parts = [tokens(t) for t in texts]
-    groups = np.concatenate([group(t) for t, _ in parts])
-    size = np.concatenate([np.diff(b) for _, b in parts])
-    borders = np.concatenate([[0], np.cumsum(size)])
-    share = np.repeat(random.dirichlet(np.full(states, 0.3), len(size)), size, axis=0)
+    word, borders = tokens(texts)
+    groups = group(word, look_up(word, frequent)[0])
+    share = np.repeat(random.dirichlet(np.full(states, 0.3), len(texts)), np.diff(borders), axis=0)
     emit = np.stack([np.bincount(groups, share[:, s], GROUPS) for s in range(states)], axis=1)
-    model = Expected(np.ones(states), np.eye(states) * 50.0 * states + 1, emit).model()
+    model = Expected(np.ones(states), np.eye(states) * 50.0 * states + 1, emit).model(unseen)
     for _ in range(rounds):
-        model = expected_counts(model, groups, borders).model()
+        model = expected_counts(model, groups, borders).model(unseen)
     return model
 
 
 def train_states(
-    docs: DataFrame, states: int = 6, rounds: int = 3, first_texts: int = 2000, first_rounds: int = 15
+    docs: DataFrame,
+    frequent: np.ndarray,
+    unseen: float,
+    states: int = 6,
+    rounds: int = 3,
+    first_texts: int = 2000,
+    first_chars: int = 20_000,
+    first_rounds: int = 15,
 ) -> StateModel:
-    """Train on every text; only the starting values come from about ``first_texts`` of them."""
+    """Train on every text, whole.
+
+    Only the starting values come from a sample: about ``first_texts`` rows
+    drawn from those with texts of at most ``first_chars`` characters, so that
+    it has a bound. ``frequent`` are the sorted frequent words, and ``unseen``
+    the weight of words never seen in each of their groups.
+    """
     spark = docs.sparkSession
-    total = docs.count()
-    draw = F.pmod(F.xxhash64("text", F.lit("states")), F.lit(1 << 30)) / float(1 << 30)
-    few = docs.where(draw < first_texts / max(total, 1)).select(F.substring("text", 1, 20_000).alias("text")).toArrow()
-    model = first_model([few["text"]], states, first_rounds)
+    short = docs.select("text").where(F.coalesce(F.length("text"), F.lit(0)) <= first_chars)
+    few = short.where(F.rand(1) < first_texts / max(short.count(), 1)).toArrow()
+    model = first_model(few["text"].combine_chunks(), frequent, unseen, states, first_rounds)
+    known = spark.sparkContext.broadcast(frequent)
     for _ in range(rounds):
         shared = spark.sparkContext.broadcast(model)
 
@@ -210,7 +263,7 @@ def train_states(
             for batch in batches:
                 for part in slices(batch, "text"):
                     word, borders = tokens(part["text"])
-                    found = expected_counts(model, group(word), borders)
+                    found = expected_counts(model, group(word, look_up(word, known.value)[0]), borders)
                     if total is None:
                         total = found
                     else:
@@ -245,7 +298,7 @@ def train_states(
         last = rows[-1]
         model = Expected(
             last[:states], last[states : states * (states + 1)].reshape(states, states), rows[:-1].reshape(GROUPS, states)
-        ).model()
+        ).model(unseen)
         shared.unpersist()
     return model
 
@@ -262,14 +315,16 @@ def score_texts(docs: DataFrame, learnable: Column, states: int = 6, frequent_wo
     the model are learned from the rows for which ``learnable`` holds. Returns
     ``doc_id``, ``n_tokens``, ``n_known`` (tokens seen in training),
     ``train_tokens``, ``base_score`` (sum of log10 of add-one word
-    probabilities) and ``score``. Without training rows every word is unknown.
+    probabilities) and ``score``. Words that training never saw count as one
+    word in ``base_score`` and as ``OTHERS`` words by hash in ``score``, which
+    together are as frequent as all words seen once, if not more. Without training rows
+    every word is unknown.
     At most ``frequent_words`` words are looked up in place; the others, of
     which each text has few, are joined.
     """
     spark = docs.sparkSession
     learned = docs.where(learnable)
     counts = stored(count_words(learned), "hidden_markov")
-    model = train_states(learned, states)
 
     by_count = counts.groupBy("n").agg(F.count("*").alias("words"))
     sizes = by_count.orderBy(F.desc("n")).toArrow()
@@ -277,29 +332,31 @@ def score_texts(docs: DataFrame, learnable: Column, states: int = 6, frequent_wo
     train_tokens, vocabulary = int((n * many).sum()), int(many.sum())
     fits = np.flatnonzero(np.cumsum(many) <= frequent_words)
     least = int(n[fits[-1]]) if len(fits) else 1 << 62
-    frequent = counts.where(F.col("n") >= least).orderBy("word").toArrow()
-    in_group = counts.select("word", "n").mapInArrow(_group_totals, "part long, totals array<long>").toArrow()
-    totals = np.sum(in_group["totals"].to_pylist(), axis=0) if in_group.num_rows else np.zeros(GROUPS)
-    # Words seen once tell how much room words never seen need.
-    once = int(many[n == 1].sum())
-    unseen = max(once / GROUPS, 0.5)
-    known_words = frequent["word"].to_numpy().view(np.uint64)
-    known_order = np.argsort(known_words)
-    shared = spark.sparkContext.broadcast(
-        (model, known_words[known_order], frequent["n"].to_numpy()[known_order], np.log10(totals + unseen))
-    )
+    frequent = counts.where(F.col("n") >= least).toArrow()
+    words_known, words_n = frequent["word"].to_numpy().view(np.uint64), frequent["n"].to_numpy()
+    order = np.argsort(words_known)
+    words_known, words_n = words_known[order], words_n[order]
+    # Words seen once tell how much room words never seen need; a group of them weighs at least one word.
+    unseen = max(many[n == 1].sum() / OTHERS, 1.0)
+    totals = np.bincount(group(words_known, np.ones(len(words_known), bool)), words_n, GROUPS).astype(float)
+    totals[-OTHERS:] += unseen
+    part = F.col("word").bitwiseAND(OTHERS - 1).alias("part")
+    for r in counts.where(F.col("n") < least).groupBy(part).agg(F.sum("n").alias("n")).collect():
+        totals[GROUPS - OTHERS + r["part"]] += r["n"]
+    model = train_states(learned, words_known, unseen, states)
+    # Groups without words are never looked up.
+    shared = spark.sparkContext.broadcast((model, words_known, words_n, np.log10(np.where(totals > 0, totals, 1))))
     base_total = float(np.log10(train_tokens + vocabulary + 1))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, known, known_n, group_log = shared.value
-        known, known_n = (known, known_n) if len(known) else (np.zeros(1, np.uint64), np.zeros(1, np.int64))
         for batch in batches:
             for part in slices(batch, "text"):
                 word, borders = tokens(part["text"])
-                groups, size = group(word), np.diff(borders)
-                at = np.minimum(np.searchsorted(known, word), len(known) - 1)
-                found = (known[at] == word) & (known_n[at] > 0)
-                count = np.where(found, known_n[at], 1)
+                found, at = look_up(word, known)
+                groups, size = group(word, found), np.diff(borders)
+                count = np.ones(len(word), np.int64)
+                count[found] = known_n[at[found]]
                 first = borders[:-1]
                 base = np.add.reduceat(np.where(found, np.log10(count + 1.0), 0.0), first)
                 own = np.add.reduceat(np.where(found, np.log10(count), 0.0), first)
@@ -319,7 +376,7 @@ def score_texts(docs: DataFrame, learnable: Column, states: int = 6, frequent_wo
         .agg(
             F.count("n").alias("rare_known"),
             F.sum(F.log10(F.coalesce("n", F.lit(0)) + 1)).alias("rare_base"),
-            F.sum(F.log10(F.coalesce(F.col("n").cast("double"), F.lit(unseen)))).alias("rare_own"),
+            F.sum(F.log10(F.coalesce(F.col("n").cast("double"), F.lit(float(unseen))))).alias("rare_own"),
         )
     )
     none = F.lit(0.0)
@@ -331,13 +388,3 @@ def score_texts(docs: DataFrame, learnable: Column, states: int = 6, frequent_wo
         (F.col("base_log") + F.coalesce("rare_base", none) - F.col("n_tokens") * base_total).alias("base_score"),
         (F.col("word_log") + F.coalesce("rare_own", none) + F.col("rest_log")).alias("score"),
     )
-
-
-def _group_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many training tokens each word group has, per task."""
-    total = np.zeros(GROUPS, np.int64)
-    for batch in batches:
-        total += np.bincount(group(batch["word"].to_numpy().view(np.uint64)), batch["n"].to_numpy(), GROUPS).astype(np.int64)
-    yield pa.RecordBatch.from_arrays(
-        [pa.array([0]), pa.array([total], pa.list_(pa.int64()))], names=["part", "totals"]
-    )

@@ -316,6 +316,43 @@ def test_likelihood_equals_the_plain_forward_recursion():
         assert got == pytest.approx(log + np.log(state.sum()))
 
 
+def test_expected_counts_run_through_whole_texts():
+    rng = np.random.default_rng(5)
+    move, start = np.array([[0.9, 0.1], [0.2, 0.8]]), np.array([0.7, 0.3])
+    model = hidden_markov.StateModel(start, move, rng.dirichlet(np.ones(50), 2).T)
+    size = [1, 64, 65, 150]
+    groups, borders = rng.integers(0, 50, sum(size)), np.concatenate([[0], np.cumsum(size)])
+    starts, moves = np.zeros(2), np.zeros((2, 2))
+    for low, high in zip(borders[:-1], borders[1:]):
+        emit = model.emit[groups[low:high]]
+        forward, backward = [start * emit[0]], [np.ones(2)]
+        for e in emit[1:]:
+            forward.append(forward[-1] @ move * e)
+        for e in emit[:0:-1]:
+            backward.append(move @ (e * backward[-1]))
+        backward.reverse()
+        total = forward[-1].sum()
+        starts += forward[0] * backward[0] / total
+        for f, e, b in zip(forward, emit[1:], backward[1:]):
+            moves += move * np.outer(f, e * b) / total
+    found = hidden_markov.expected_counts(model, groups, borders)
+    # What follows a cut after 64 words does not change the states before it.
+    assert found.start == pytest.approx(starts, abs=0.05)
+    assert found.move == pytest.approx(moves, rel=0.03)
+    assert found.start.sum() == pytest.approx(len(size))
+    assert found.move.sum() == pytest.approx(sum(size) - len(size))
+    assert found.emit.sum() == pytest.approx(sum(size))
+
+
+def test_unseen_words_get_a_fair_share(spark):
+    # Half of the words of the held-out texts are new.
+    texts = [" ".join(made_up_words(i % 7, 60, 400) + made_up_words(1000 + i, 30 * (i % 3 == 0), 5000)) for i in range(240)]
+    rows = hidden_markov.score_texts(documents(spark, texts), F.col("doc_id") % 3 != 0, states=2).collect()
+    held_out = [r for r in rows if r["doc_id"] % 3 == 0]
+    assert sum(r["n_tokens"] - r["n_known"] for r in held_out) > 0
+    assert sum(r["score"] for r in held_out) > sum(r["base_score"] for r in held_out)
+
+
 def test_text_scores_beat_single_word_counts(spark):
     # Two made-up languages: the states have to tell them apart.
     texts = [" ".join(f"{'xy'[i % 2]}{w}" for w in made_up_words(i, 80, 60)) for i in range(300)] + ODD[:-1]
