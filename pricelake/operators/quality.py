@@ -64,14 +64,20 @@ def not_null_check(relation: str, df: DataFrame, columns: Sequence[str]) -> Data
     return agg.select(F.inline(items))
 
 
-def unique_check(relation: str, df: DataFrame, column: str) -> DataFrame:
-    """One row: relation, column_name, 'unique', failures = non-NULL values seen more than once."""
-    dup = duplicate_keys(df.select(column), [column])
-    return dup.agg(F.count(F.lit(1)).cast("long").alias("failures")).select(
-        F.lit(relation).alias("relation"),
-        F.lit(column).alias("column_name"),
-        F.lit("unique").alias("check_name"),
-        "failures",
+def column_counts(relation: str, df: DataFrame, not_null: Sequence[str], unique: Sequence[str]) -> DataFrame:
+    """NULLs and repeated values of all named columns from one scan and one shuffle.
+
+    Returns relation, column_name, ``nulls`` (rows) and ``repeated`` (distinct
+    values seen more than once); columns of an empty relation have no row.
+    Values are compared as text. Where only NULLs count, they are not looked at.
+    """
+    columns = list(dict.fromkeys([*not_null, *unique]))
+    values = [F.col(c).cast("string") if c in unique else F.when(F.col(c).isNotNull(), "") for c in columns]
+    cells = F.array(*(F.struct(F.lit(c).alias("column_name"), v.alias("value")) for c, v in zip(columns, values)))
+    seen = df.select(F.inline(cells)).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    return seen.groupBy(F.lit(relation).alias("relation"), "column_name").agg(
+        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("nulls"),
+        F.count_if(F.col("value").isNotNull() & (F.col("n") > 1)).alias("repeated"),
     )
 
 

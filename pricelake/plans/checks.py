@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from pricelake.operators.history import replay_history
 from pricelake.operators.selection import price_readings
 from pricelake.sources import tables
 from pricelake.sources.files import swap_publish
+from pricelake.sources.versions import new_version, publish_version
 from pricelake.session import work_dir
 
 LISTING_KEY = ["id", "dt", "hour", "category"]
@@ -132,22 +134,24 @@ def run_suite(
     ``where`` gives a relation's checks a row filter (SQL text).
     """
     where = where or {}
-    parts = []
-    for name, not_null, unique in SUITE:
-        rel = q.filtered(spark.read.parquet(paths[name]), where.get(name))
-        parts.append(q.not_null_check(name, rel, not_null))
-        for c in unique:
-            parts.append(q.unique_check(name, rel, c))
-    report = parts[0]
-    for p in parts[1:]:
-        report = report.unionByName(p)
-    report = report.withColumn("passed", F.col("failures") == 0)
+    rows = {name: q.filtered(spark.read.parquet(paths[name]), where.get(name)) for name, _, _ in SUITE}
+    counts = reduce(DataFrame.unionByName, (q.column_counts(name, rows[name], *columns) for name, *columns in SUITE))
+    # One row per checked column.
+    found = {(r["relation"], r["column_name"]): r for r in counts.collect()}
+    report = []
+    for name, *columns in SUITE:
+        for kind, measure, checked in zip(("not_null", "unique"), ("nulls", "repeated"), columns):
+            for c in checked:
+                failures = found[name, c][measure] if (name, c) in found else 0
+                report.append((name, c, kind, failures, failures == 0))
+    report = spark.createDataFrame(
+        report, "relation string, column_name string, check_name string, failures bigint, passed boolean"
+    )
     report_path = os.path.join(failures_dir, "_report")
     report.write.mode("overwrite").parquet(report_path)
     report = spark.read.parquet(report_path)
     for r in report.where(~F.col("passed")).collect():
-        rel = q.filtered(spark.read.parquet(paths[r["relation"]]), where.get(r["relation"]))
-        q.failing_rows(rel, r["check_name"], r["column_name"]).write.mode("overwrite").parquet(
+        q.failing_rows(rows[r["relation"]], r["check_name"], r["column_name"]).write.mode("overwrite").parquet(
             os.path.join(failures_dir, f"{r['relation']}.{r['column_name']}.{r['check_name']}")
         )
     return report
@@ -160,6 +164,28 @@ def data_checks(spark: SparkSession, root: str) -> DataFrame:
     return run_suite(spark, paths, os.path.join(base, "failures"))
 
 
+def audited_publish(
+    spark: SparkSession, root: str, target: str | None = None, warn_over: int = 0, error_over: int = 10
+) -> DataFrame:
+    """Build the whole warehouse beside the published one, check it, and publish it unless a check is an error.
+
+    Returns the 32 checks with their grades and whether the build was
+    published. All tables change at once, or none; see
+    :mod:`pricelake.sources.versions`. Failing rows of failed checks are stored
+    under ``failures`` in ``target``, in a folder named like the version.
+    """
+    target = target or work_dir(spark, "audited_publish")
+    version = new_version(target)
+    paths = build_warehouse(spark, root, version)
+    report = run_suite(spark, paths, os.path.join(target, "failures", os.path.basename(version)))
+    failures = F.col("failures")
+    graded = report.withColumn("should_warn", failures > warn_over).withColumn("should_error", failures > error_over)
+    published = graded.where("should_error").isEmpty()
+    if published:
+        publish_version(spark, target, version)
+    return graded.drop("passed").withColumn("published", F.lit(published))
+
+
 class SourceChecksFailed(RuntimeError):
     """A source check has more failures than a build may start with."""
 

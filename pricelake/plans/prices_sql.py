@@ -105,3 +105,23 @@ WHERE rn = 1"""
 )
 
 CLEANED_LISTINGS_SQL = "WITH " + CLEANED_CTE + "\nSELECT * FROM cleaned"
+
+PRICE_CUT_EFFECT_SQL = (
+    "WITH "
+    + CHANGES_CTE
+    + """,
+counted AS (SELECT product_id, dt, hour, quantity_sold AS sold FROM readings WHERE quantity_sold IS NOT NULL),
+cuts AS (
+    SELECT c.product_id, c.dt, c.hour, old_price, new_price, own.sold,
+        (SELECT min({'dt': e.dt, 'hour': e.hour, 'sold': e.sold}) FROM counted e
+         WHERE e.product_id = c.product_id AND e.dt BETWEEN c.dt - 7 AND c.dt - 1) AS before,
+        (SELECT max({'dt': e.dt, 'hour': e.hour, 'sold': e.sold}) FROM counted e
+         WHERE e.product_id = c.product_id AND e.dt BETWEEN c.dt + 1 AND c.dt + 7) AS later
+    FROM changes c LEFT JOIN counted own USING (product_id, dt, hour)
+    WHERE new_price > 0 AND new_price < old_price
+)
+SELECT product_id, dt, hour, old_price, new_price,
+    CASE WHEN sold >= before.sold THEN (sold - before.sold) / (dt - before.dt) END AS daily_before,
+    CASE WHEN later.sold >= sold THEN (later.sold - sold) / (later.dt - dt) END AS daily_after
+FROM cuts"""
+)

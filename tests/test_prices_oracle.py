@@ -12,6 +12,7 @@ CASES = [
     ("price_readings", prices.price_readings, prices_sql.PRICE_READINGS_SQL),
     ("price_changes", prices.price_changes, prices_sql.PRICE_CHANGES_SQL),
     ("product_state", prices.product_state, prices_sql.PRODUCT_STATE_SQL),
+    ("price_cut_effect", prices.price_cut_effect, prices_sql.PRICE_CUT_EFFECT_SQL),
 ]
 
 
