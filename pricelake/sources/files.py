@@ -90,7 +90,9 @@ def swap_publish(spark: SparkSession, df: DataFrame, target: str, fmt: str = "pa
     until the new table is in place.
     """
     staging = f"{target}.__building-{uuid.uuid4().hex}"
-    writer = df.write.mode("errorifexists").format(fmt)
+    # Clustered rows make few files for each partition, whatever the number of tasks.
+    clustered = df.hint("rebalance", *partition_by) if partition_by else df
+    writer = clustered.write.mode("errorifexists").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(staging)
