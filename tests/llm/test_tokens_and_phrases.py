@@ -56,6 +56,13 @@ def test_a_full_word_table_starts_anew():
     assert table.rows([b"c", b"d"]).tolist() == [0, 1] and learned == [b"c", b"d"]
 
 
+def test_pieces_stay_right_when_the_word_table_starts_anew():
+    coder = sentence_pieces.PieceCoder(PIECES)
+    coder.table.most = 3
+    for text in ("one two three four five", "six seven", "eight nine ten eleven", "one"):
+        assert coder.encode(pa.array([text])).to_pylist() == [coder.model.encode(text, add_bos=True, add_eos=True)]
+
+
 def test_pieces_are_the_librarys(spark):
     from sentencepiece import SentencePieceProcessor
 
