@@ -31,6 +31,16 @@ def latest_details(detail_responses: DataFrame) -> DataFrame:
     )
 
 
+def latest_per_name(cleaned: DataFrame) -> DataFrame:
+    """When each product was last listed with each seller and brand name.
+
+    These few rows, enriched, give the same latest names as all listings.
+    """
+    crawled_at = F.substring("crawled_at", 1, 19).cast("timestamp_ntz")
+    others = [F.max(c).alias(c) for c in ("dt", "hour", "category", "is_authentic")]
+    return cleaned.groupBy("product_id", "seller_id", "brand_name").agg(F.max(crawled_at).alias("crawled_at"), *others)
+
+
 def enrich_from_detail(cleaned: DataFrame, detail_responses: DataFrame) -> DataFrame:
     """Fill brand ids and seller names from details and set both authenticity flags side by side.
 

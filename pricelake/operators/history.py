@@ -96,7 +96,8 @@ def state_changes(
     """
     key = list(key)
     payload = [c for c in payload if c not in key]
-    rows = visible_from(typed, schedule, days=days)
+    # Placed by key once, the rows serve the grouping and all windows of the history without moving again.
+    rows = visible_from(typed, schedule, days=days).repartition(*key)
     per_group = rows.groupBy(*key, "category_slug", VIS).agg(
         F.max(latest_in_category(payload)).alias("best")
     )

@@ -14,6 +14,7 @@ from pricelake.operators import facts
 from pricelake.operators import history as hist
 from pricelake.operators.cleaning import typed_listings
 from pricelake.operators.enrich import enrich_from_detail as enrich
+from pricelake.operators.enrich import latest_per_name
 from pricelake.operators.selection import product_state
 from pricelake.plans import base
 from pricelake.sources import tables
@@ -67,9 +68,7 @@ def dim_product(spark: SparkSession, root: str) -> DataFrame:
     base.cleaned(spark, root).write.parquet(path)
     cleaned = spark.read.parquet(path)
     typed = typed_listings(cleaned)
-    details = enrich(cleaned, tables.detail_responses(spark, root)).withColumn(
-        "crawled_at", F.substring("crawled_at", 1, 19).cast("timestamp_ntz")
-    )
+    details = enrich(latest_per_name(cleaned), tables.detail_responses(spark, root))
     return dims.dim_product(
         hist.replay_history(typed, tables.snapshot_runs(spark, root), days=base.listing_days(spark, root)),
         dims.latest_name_dimension(details, "brand_id", "brand_name", "brand_key"),
