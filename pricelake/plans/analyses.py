@@ -5,14 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricelake.config import TRACKED_COLUMNS
 from pricelake.functions import calendar as cal
 from pricelake.operators import analytics as an
 from pricelake.operators.changes import price_changes as detect_price_changes
+from pricelake.operators.cleaning import clean_with_readings, typed_listings
 from pricelake.operators.dimensions import dim_date
 from pricelake.operators.facts import fact_price_change, readings_in_force
+from pricelake.operators.history import replay_history
 from pricelake.plans import base
 from pricelake.plans.warehouse import scd2_replay
+from pricelake.schemas import READING_COLUMNS
 from pricelake.sources import tables
+from pricelake.sources.files import stored
 
 
 def _daily_with_category(spark: SparkSession, root: str) -> DataFrame:
@@ -107,14 +112,20 @@ def headline_counts(spark: SparkSession, root: str) -> DataFrame:
     Each figure is one aggregate; they are stacked as (metric, value) rows and
     folded into one row, so no cross join is needed.
     """
-    readings = base.readings(spark, root)
+    # All figures start from the cleaned listings, which are made once.
+    cleaned = stored(clean_with_readings(tables.listings(spark, root)), "headline_counts")
+    wide = typed_listings(cleaned.where("is_reading"))
+    readings = wide.select(*READING_COLUMNS)
     dates = dim_date(spark)
-    history = scd2_replay(spark, root)
+    # Only tracked columns decide when versions begin and end.
+    history = replay_history(
+        wide, tables.snapshot_runs(spark, root), columns=("product_id", *TRACKED_COLUMNS), days=base.listing_days(spark, root)
+    )
     parts = [
         readings_in_force(readings, dates, history).agg(F.count(F.lit(1)).alias("v")).select(F.lit("observations").alias("m"), "v"),
         fact_price_change(readings, dates, history).agg(F.count(F.lit(1)).alias("v")).select(F.lit("changes").alias("m"), "v"),
         readings.agg(F.count_distinct("product_id").alias("v")).select(F.lit("products").alias("m"), "v"),
-        base.typed(spark, root).agg(F.count_distinct("category_id").alias("v")).select(F.lit("categories").alias("m"), "v"),
+        cleaned.agg(F.count_distinct("category_id").alias("v")).select(F.lit("categories").alias("m"), "v"),
         readings.agg(F.count_distinct("dt").alias("v")).select(F.lit("days").alias("m"), "v"),
     ]
     stacked = parts[0]
