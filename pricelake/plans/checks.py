@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from pricelake.config import INVENTORY_STATES
 from pricelake.operators import quality as q
-from pricelake.operators.cleaning import clean_listings, typed_listings
+from pricelake.operators.cleaning import clean_listings, clean_with_readings, typed_listings
 from pricelake.operators.dimensions import dim_date, dim_product, latest_name_dimension
-from pricelake.operators.enrich import enrich_from_detail
+from pricelake.operators.enrich import enrich_from_detail, latest_per_name
 from pricelake.operators.facts import fact_price_change, fact_price_daily
 from pricelake.operators.history import replay_history
 from pricelake.operators.selection import price_readings
+from pricelake.schemas import READING_COLUMNS
 from pricelake.sources import tables
 from pricelake.sources.files import swap_publish
 from pricelake.sources.versions import new_version, publish_version
@@ -98,22 +99,23 @@ def build_warehouse(
         return spark.read.parquet(paths[name])
 
     if cleaned is not None:
-        enriched = cleaned
+        enriched = cleaned.withColumn("crawled_at", F.substring("crawled_at", 1, 19).cast("timestamp_ntz"))
+        readings = price_readings(typed_listings(cleaned))
     else:
         raw = tables.listings(spark, root)
         if until is not None:
             raw = raw.where(F.col("dt") <= F.lit(until))
         cleaned_path = os.path.join(out_dir, "cleaned")
-        swap_publish(spark, clean_listings(raw), cleaned_path)
+        swap_publish(spark, clean_with_readings(raw), cleaned_path)
         cleaned = spark.read.parquet(cleaned_path)
-        enriched = enrich_from_detail(cleaned, tables.detail_responses(spark, root))
+        enriched = enrich_from_detail(latest_per_name(cleaned), tables.detail_responses(spark, root))
+        readings = typed_listings(cleaned.where("is_reading")).select(*READING_COLUMNS)
     typed = typed_listings(cleaned)
-    readings = publish("price_readings", price_readings(typed))
+    readings = publish("price_readings", readings)
     if history is None:
         history = replay_history(typed, tables.snapshot_runs(spark, root))
     history = publish("scd2_replay", history)
     dates = publish("dim_date", dim_date(spark))
-    enriched = enriched.withColumn("crawled_at", F.substring("crawled_at", 1, 19).cast("timestamp_ntz"))
     brands = publish("dim_brand", latest_name_dimension(enriched, "brand_id", "brand_name", "brand_key"))
     sellers = publish("dim_seller", latest_name_dimension(enriched, "seller_id", "seller_name", "seller_key"))
     cats = publish("dim_category", latest_name_dimension(typed, "category_id", "category_name", "category_key"))

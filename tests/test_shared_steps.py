@@ -15,7 +15,7 @@ from pricelake.schemas import READING_COLUMNS
 
 def listings(spark):
     rows = [
-        item(id=p, category=c, _page=page, price=10 * p + page, seller_id=s, brand_name=b, dt=f"2026-09-0{d}", _crawled_at=f"2026-09-0{d}T11:00:00+00:00")
+        item(id=p, category=c, _page=page, price=10 * (p or 0) + page, seller_id=s, brand_name=b, dt=f"2026-09-0{d}", _crawled_at=f"2026-09-0{d}T11:00:00+00:00")
         for p, c, page, s, b, d in [
             (1, "pots", 2, 7, "Ada", 1),
             (1, "pots", 1, 7, "Ada", 1),
