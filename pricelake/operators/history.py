@@ -26,6 +26,8 @@ from pricelake.config import HISTORY_META_COLUMNS, STATE_COLUMNS, TRACKED_COLUMN
 from pricelake.functions.keys import differs_from_previous, ts_text, version_id
 
 VIS = "__visible_at"
+# The time of a key's next change, as text, which file statistics can be compared with.
+NEXT = "__next_change"
 
 
 def snapshot_schedule(snapshot_runs: DataFrame, as_of: str = "as_of") -> DataFrame:
@@ -373,11 +375,37 @@ def history_violations(history: DataFrame, key: str = "product_id") -> DataFrame
     return many_open.unionByName(overlap).unionByName(bad).unionByName(null_key)
 
 
-def latest_state_at(events: DataFrame, at, key: Sequence[str] = ("product_id",)) -> DataFrame:
-    """Each key's state as of time ``at``: its latest state change at or before it."""
-    w = Window.partitionBy(*key).orderBy(F.col(VIS).desc())
-    e = events.where(F.col(VIS) <= F.lit(at).cast("timestamp_ntz"))
-    return e.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn", VIS)
+def time_text(at) -> Column:
+    """A time as text that sorts like the times."""
+    return F.lit(at).cast("timestamp_ntz").cast("string")
+
+
+def changes_between(
+    events: DataFrame,
+    times: Sequence[dt.datetime],
+    tracked: Sequence[str] = TRACKED_COLUMNS,
+    key: Sequence[str] = ("product_id",),
+) -> DataFrame:
+    """The state changes that snapshots at ``times`` act on, each with the time of its key's ``NEXT`` one.
+
+    A key's latest state up to the first time counts as a change at that time.
+    Later states that equal the one before them in all ``tracked`` columns
+    would leave every version as it is, so they are left out.
+    """
+    first, *later = [F.lit(t).cast("timestamp_ntz") for t in times]
+    w = Window.partitionBy(*key).orderBy(VIS)
+    after = F.lead(VIS).over(w)
+    due = (
+        events.where((F.col(VIS) <= first) | F.col(VIS).isin(later))
+        .withColumn("__due", (F.col(VIS) > first) | after.isNull() | (after > first))
+        .where("__due")
+    )
+    changed = due.withColumn("__changed", (F.row_number().over(w) == 1) | differs_from_previous(tracked, w)).where("__changed")
+    return (
+        changed.withColumn(NEXT, F.lead(VIS).over(w).cast("string"))
+        .withColumn(VIS, F.greatest(VIS, first))
+        .drop("__due", "__changed")
+    )
 
 
 def presence_changes(product_days: DataFrame, times: Sequence[dt.datetime], window_days: int) -> DataFrame:
@@ -423,6 +451,8 @@ def with_presence(
     both = (
         events.select("product_id", VIS, F.struct(*columns).alias("state"))
         .unionByName(changes, allowMissingColumns=True)
+        # Placed by product once, the rows serve the grouping and the windows.
+        .repartition("product_id")
         .groupBy("product_id", VIS)
         .agg(F.max("state").alias("state"), F.max("present").alias("present"))
     )

@@ -1,13 +1,12 @@
 """Snapshot loops: bring a stored history up to date one recorded snapshot time at a time.
 
-The versions that are open lie in buckets by product. A step reads the buckets
-in which some product changes at its time, and writes them anew into its own
-folder, together with the versions it closed. Closed versions are never read
-again by later steps. So a step costs its changed buckets, however long the
-history and however many steps came before, and a stopped loop resumes from its
-last finished step. The per-snapshot sources are derived once: a key's state
-changes only at the snapshot times computed by
-:func:`pricelake.operators.history.state_changes`.
+What the listings say about each snapshot time is derived once, so it is known
+when each product changes next. An open version is stored with that time. A step
+reads the versions that wait for its time and writes them anew into its own
+folder, closed or still open, with those it opened. All other versions stay where
+they are. So a step writes what it changes, however many products and steps there
+are, and a stopped loop resumes from its last finished step. Only the first step
+of a call writes all open versions, as it compares them with listings that may be new.
 """
 
 from __future__ import annotations
@@ -16,12 +15,12 @@ import datetime as dt
 import hashlib
 import os
 import uuid
-from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from pricelake.config import HISTORY_COLUMNS
+from pricelake.config import HISTORY_COLUMNS, STATE_COLUMNS, TRACKED_COLUMNS
 from pricelake.operators import history as hist
 from pricelake.plans import base
 from pricelake.sources import tables
@@ -29,15 +28,17 @@ from pricelake.sources.files import partition_folders, path_exists
 from pricelake.session import work_dir
 
 DONE = "_SUCCESS"
+# Whether a step wrote all versions that were open after it.
+WHOLE = "whole"
 
 
-def step_dirs(loop_dir: str, times: list[dt.datetime], buckets: int) -> list[str]:
-    """A folder per snapshot time, named for the time, for all times before it and for the number of buckets.
+def step_dirs(loop_dir: str, times: list[dt.datetime]) -> list[str]:
+    """A folder per snapshot time, named for the time and for all times before it.
 
     A snapshot builds on those before it. One that is recorded late therefore
     gives every later step a new folder, and they are applied again.
     """
-    out, chain = [], str(buckets)
+    out, chain = [], "by next change"
     for t in times:
         chain = hashlib.md5(f"{chain}|{t.isoformat()}".encode()).hexdigest()
         out.append(os.path.join(loop_dir, "steps", f"step={t:%Y%m%dT%H%M%S}-{chain[:12]}"))
@@ -57,15 +58,6 @@ def snapshot_times(snapshot_runs: DataFrame) -> list[dt.datetime]:
     return [r[0] for r in snapshot_runs.select(F.col("as_of").cast("timestamp_ntz")).where(F.col("as_of").isNotNull()).distinct().orderBy(1).collect()]
 
 
-def _bucket(buckets: int) -> Column:
-    return F.pmod(F.xxhash64("product_id"), F.lit(buckets)).cast("int")
-
-
-def _write_buckets(versions: DataFrame, path: str, buckets: int) -> None:
-    bucketed = versions.withColumn("bucket", _bucket(buckets)).hint("rebalance", "bucket")
-    bucketed.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("bucket").parquet(path)
-
-
 def run_loop(
     spark: SparkSession,
     start: DataFrame,
@@ -75,7 +67,6 @@ def run_loop(
     tombstones: bool = False,
     window_days: int = 7,
     times: list | None = None,
-    buckets: int = 8,
 ) -> DataFrame:
     """Apply the snapshot at every recorded time in order, persisting after each one.
 
@@ -83,58 +74,63 @@ def run_loop(
     finished snapshot, on the listings given now; its first step then compares
     every open version with them, later steps only those that change. With
     ``tombstones`` a key counts as absent at time t when it has no listing in the
-    ``window_days`` days ending on t's day. More ``buckets`` make steps with few
-    changes cheaper. Returns the history after the last time.
+    ``window_days`` days ending on t's day. Returns the history after the last time.
     """
     times = times if times is not None else snapshot_times(snapshot_runs)
-    steps = step_dirs(loop_dir, times, buckets)
+    if not times:
+        return start
+    steps = step_dirs(loop_dir, times)
     done = finished_steps(spark, steps)
-    # Where each bucket's open versions lie after the finished steps.
-    opened_at: dict[str, str] = {}
-    first = os.path.join(loop_dir, f"start-{buckets}")
-    if not path_exists(spark, os.path.join(first, DONE)):
-        _write_buckets(start.where(F.col("valid_to_ts").isNull()), first, buckets)
-    for folder in (first, *steps[:done]):
-        opened_at |= partition_folders(spark, folder, "bucket")
-
-    def opened(names: Iterable[str]) -> DataFrame:
-        paths = [opened_at[name] for name in names if name in opened_at]
-        rows = spark.read.schema(start.schema).parquet(*paths) if paths else start.limit(0)
-        return rows.where(F.col("valid_to_ts").isNull())
+    schema = T.StructType([*start.schema, T.StructField(hist.NEXT, T.StringType()), T.StructField(WHOLE, T.BooleanType())])
+
+    def written(first: int, end: int) -> DataFrame:
+        return spark.read.schema(schema).option("basePath", os.path.join(loop_dir, "steps")).parquet(*steps[first:end])
+
+    def opened(first: int, end: int) -> DataFrame:
+        """The versions that are open after step ``end - 1``, if step ``first`` wrote all that were open after it."""
+        waiting = F.col(hist.NEXT).isNull() | (F.col(hist.NEXT) > hist.time_text(times[end - 1]))
+        return written(first, end).where(F.col("valid_to_ts").isNull() & waiting).select(*start.columns)
+
+    def last_whole(end: int) -> int:
+        return next((i for i in reversed(range(end)) if partition_folders(spark, steps[i], WHOLE).get("true")), 0)
 
     if done < len(times):
         # What the listings given now say about each snapshot time, stored for this call only.
-        events = hist.state_changes(typed, hist.snapshot_schedule(snapshot_runs))
+        inputs = os.path.join(loop_dir, "inputs", uuid.uuid4().hex)
+        needed = dict.fromkeys(["product_id", *STATE_COLUMNS, "category_slug", "crawled_at", "dt", "hour"])
+        typed.select(*needed).write.parquet(os.path.join(inputs, "listings"))
+        typed = spark.read.parquet(os.path.join(inputs, "listings"))
+        events, compared = hist.state_changes(typed, hist.snapshot_schedule(snapshot_runs)), TRACKED_COLUMNS
         if tombstones:
             events = hist.with_presence(events, typed.select("product_id", "dt").distinct(), times, window_days)
-        path = os.path.join(loop_dir, "inputs", uuid.uuid4().hex)
-        events.hint("rebalance", hist.VIS).write.partitionBy(hist.VIS).parquet(path)
-        events = spark.read.parquet(path).withColumn(hist.VIS, F.col(hist.VIS).cast("timestamp_ntz"))
+            compared = (*TRACKED_COLUMNS, "present")
+        path = os.path.join(inputs, "changes")
+        changes = hist.changes_between(events, times[done:], compared)
+        changes.hint("rebalance", hist.VIS).write.partitionBy(hist.VIS).parquet(path)
+        changes = spark.read.schema(changes.schema).parquet(path)
     for i in range(done, len(times)):
+        at = F.lit(times[i]).cast("timestamp_ntz")
+        changing = changes.where(F.col(hist.VIS) == at).drop(hist.VIS)
         if i == done:
-            changing, names = hist.latest_state_at(events, times[i]), list(opened_at)
+            before = opened(last_whole(done), done) if done else start.where(F.col("valid_to_ts").isNull())
+            coming = changes.where(F.col(hist.VIS) > at).groupBy("product_id").agg(F.min(F.col(hist.VIS).cast("string")).alias(hist.NEXT))
+            before = before.join(coming, "product_id", "left")
         else:
-            changing = events.where(F.col(hist.VIS) == F.lit(times[i]).cast("timestamp_ntz")).drop(hist.VIS)
-            names = [str(r[0]) for r in changing.select(_bucket(buckets)).distinct().collect()]
-        before, others = opened(names), None
+            due = F.col("valid_to_ts").isNull() & (F.col(hist.NEXT) == hist.time_text(times[i]))
+            before = written(done, i).where(due).select(*start.columns)
+            before = before.join(changing.select("product_id", hist.NEXT), "product_id")
+        before = before.select(*start.columns, hist.NEXT)
         if tombstones:
-            if i > done:
-                keys = changing.select("product_id")
-                before, others = before.join(keys, "product_id", "left_semi"), before.join(keys, "product_id", "left_anti")
             after = hist.apply_snapshot_tombstones(before, changing.where("present").drop("present"), times[i])
         else:
             after = hist.apply_snapshot(before, changing, times[i], check_as_of=False)
-        _write_buckets(after if others is None else after.unionByName(others), steps[i], buckets)
-        opened_at |= partition_folders(spark, steps[i], "bucket")
-
-    closed = start.where(F.col("valid_to_ts").isNotNull())
-    if steps:
-        # A version closes once, so it stands closed in one step only.
-        written = (
-            spark.read.schema(start.schema).option("basePath", os.path.join(loop_dir, "steps")).parquet(*steps).select(*start.columns)
-        )
-        closed = closed.unionByName(written.where(F.col("valid_to_ts").isNotNull()))
-    return closed.unionByName(opened(opened_at))
+        # Sorted by the time of their next change, versions are found by the statistics of their files.
+        after = after.withColumn(WHOLE, F.lit(i == done)).sortWithinPartitions(WHOLE, hist.NEXT)
+        after.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(WHOLE).parquet(steps[i])
+
+    # A version closes once, so it stands closed in one step only.
+    closed = start.unionByName(written(0, len(steps)).select(*start.columns)).where(F.col("valid_to_ts").isNotNull())
+    return closed.unionByName(opened(last_whole(len(steps)), len(steps)))
 
 
 def _start(spark: SparkSession, root: str, tombstones: bool) -> DataFrame:

@@ -82,3 +82,11 @@ def test_a_daily_snapshot_replaces_its_target_or_leaves_it(spark, small, tmp_pat
     with pytest.raises(ValueError, match="earlier"):
         warehouse.daily_snapshot(spark, small, "2026-08-10 23:59:59", target=target)
     assert sorted(map(repr, spark.read.parquet(target).select(*HISTORY_COLUMNS).collect())) == rows
+
+
+def test_a_step_writes_only_the_products_that_change(spark, tmp_path):
+    loop(spark, str(tmp_path), TIMES, False)
+    steps = sorted((tmp_path / "steps").iterdir())
+    written = [{r["product_id"] for r in spark.read.parquet(str(s)).select("product_id").collect()} for s in steps[:4]]
+    # Products 1, 3 and 5 change their seller between snapshots; product 3 comes on the sixth day.
+    assert written == [{1, 2, 4, 5}, {5}, {1, 3}, {3}]
