@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 from rows import item, raw_frame
 
-from pricelake.operators.cleaning import clean_listings, clean_with_readings, typed_listings
+from pricelake.operators.cleaning import clean_listings, clean_partitions, clean_with_readings, typed_listings
 from pricelake.operators.dimensions import latest_name_dimension
 from pricelake.operators.enrich import enrich_from_detail, latest_per_name
 from pricelake.operators.selection import price_readings
@@ -40,6 +40,14 @@ def test_marked_rows_are_the_readings(spark):
     assert sorted_rows(readings) == sorted_rows(price_readings(typed_listings(cleaned)))
 
 
+def test_rows_move_once_to_be_cleaned_and_stored(spark):
+    raw = listings(spark)
+    placed = clean_partitions(raw)
+    assert sorted_rows(placed) == sorted_rows(clean_listings(raw))
+    stored_by = placed.groupBy("dt", "hour", "category").count()
+    assert stored_by._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+
+
 @pytest.mark.parametrize("kind", ["brand", "seller"])
 def test_latest_names_need_one_row_per_name(spark, kind):
     # Product details made up for this test.
