@@ -84,9 +84,11 @@ def test_a_daily_snapshot_replaces_its_target_or_leaves_it(spark, small, tmp_pat
     assert sorted(map(repr, spark.read.parquet(target).select(*HISTORY_COLUMNS).collect())) == rows
 
 
-def test_a_step_writes_only_the_products_that_change(spark, tmp_path):
-    loop(spark, str(tmp_path), TIMES, False)
+@pytest.mark.parametrize("tombstones", [False, True])
+def test_a_step_writes_only_the_products_that_change(spark, tmp_path, tombstones):
+    loop(spark, str(tmp_path), TIMES, tombstones)
     steps = sorted((tmp_path / "steps").iterdir())
     written = [{r["product_id"] for r in spark.read.parquet(str(s)).select("product_id").collect()} for s in steps[:4]]
     # Products 1, 3 and 5 change their seller between snapshots; product 3 comes on the sixth day.
-    assert written == [{1, 2, 4, 5}, {5}, {1, 3}, {3}]
+    # Product 2 has left by the third snapshot, which only tombstones record.
+    assert written == [{1, 2, 4, 5}, {5}, {1, 2, 3} if tombstones else {1, 3}, {3}]
