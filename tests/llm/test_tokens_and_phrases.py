@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricelake.llm import collocations, sentence_pieces, token_alignment
-from pricelake.llm.marked_words import WordTable, marked_words
+from pricelake.llm.marked_words import LEARNED_AT_ONCE, WordTable, marked_words
 
 BYTES = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 PIECES = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -56,6 +56,14 @@ def test_a_full_word_table_starts_anew():
     assert table.rows([b"c", b"d"]).tolist() == [0, 1] and learned == [b"c", b"d"]
 
 
+def test_a_word_table_learns_a_bounded_number_of_words_at_once():
+    groups = []
+    table = WordTable(groups.append, groups.clear)
+    words = [b"%d" % i for i in range(2 * LEARNED_AT_ONCE + 5)]
+    assert table.rows(words).tolist() == list(range(len(words)))
+    assert [len(g) for g in groups] == [LEARNED_AT_ONCE, LEARNED_AT_ONCE, 5]
+
+
 def test_pieces_stay_right_when_the_word_table_starts_anew():
     coder = sentence_pieces.PieceCoder(PIECES)
     coder.table.most = 3
