@@ -7,8 +7,10 @@ import os
 import random
 import re
 import string
+import tracemalloc
 from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -150,6 +152,18 @@ def plain_collocations(docs, least, most):
     return sorted(out)
 
 
+def test_keys_are_counted_without_a_copy():
+    keys = np.tile(np.arange(1000, dtype=np.uint64), 1000)
+    tracemalloc.start()
+    try:
+        found, n = collocations.count_keys(keys)
+        assert tracemalloc.get_traced_memory()[1] < keys.nbytes / 2
+    finally:
+        tracemalloc.stop()
+    assert found.tolist() == list(range(1000)) and set(n.tolist()) == {1000}
+    assert [len(x) for x in collocations.count_keys(keys[:0])] == [0, 0]
+
+
 @pytest.mark.parametrize("shards", [1, 3])
 def test_collocations_equal_the_plain_version(spark, shards):
     # A set phrase in capitals, cut by a tab once, and a text of one repeated word.
