@@ -8,6 +8,7 @@ import random
 import re
 import zlib
 from math import log10
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,7 @@ from pricelake.llm import (
     tiling,
     toxicity,
 )
+from pricelake.session import work_dir
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 DOCS = "doc_id long, text string, lang string, source string, score string, hash string"
@@ -444,6 +446,15 @@ def test_repeated_words_are_less_likely_than_trusted_text(spark):
     assert not any(r["keep"] for r in rows[200:])
 
 
+def test_judging_quality_leaves_only_its_result_on_disk(spark):
+    docs = documents(spark, [prose(i, 40) for i in range(20)])
+    folder = Path(work_dir(spark, "kneser_ney").removeprefix("file:")).parent
+    before = set(folder.glob("*"))
+    rows = kneser_ney.judge_quality(docs, docs.select("doc_id"))
+    (left,) = set(folder.glob("*")) - before
+    assert rows.count() == spark.read.parquet(str(left)).count() == 20
+
+
 def test_columns_of_any_name_pass_through(spark):
     names = ["kept", "kept_id", "boilerplate_lines", "doc", "lines", "left", "class", "text_hash"]
     rows = [(i, f"{prose(i, 30)}\nSign up for our letter", f"site{i % 12}", *names) for i in range(24)]
